@@ -85,7 +85,9 @@ def ingest_bronze(store: Store, landing: str, run_ts: _dt.datetime,
     ``fail_before_ledger`` stops after the data write, as a crash would.
     """
     spark = store.spark
-    listing = scan_landing(spark, landing) if listing is None else listing
+    if listing is None:
+        # A target may name a file in a subfolder, so scan recursively then.
+        listing = scan_landing(spark, landing, recursive=bool((target or "").strip()))
     files = select_target_files(listing, target, landing)
     pending = files.join(pending_names(files, store.read_ledger("bronze")), "file_name", "left_semi")
     pending_rows = pending.select("file_name", "source_path", "file_size").collect()
