@@ -106,13 +106,15 @@ def ingest_bronze(store: Store, landing: str, run_ts: _dt.datetime,
 
 
 def refine_silver(store: Store, run_ts: _dt.datetime, max_files: int = 0,
-                  sample_rows: int = 0, fail_before_ledger: bool = False) -> LoadResult:
+                  sample_rows: int = 0, fail_before_ledger: bool = False,
+                  bronze: DataFrame | None = None) -> LoadResult:
     """Type every pending bronze file into silver and log it.
 
     A file holding a value silver typing rejects loads nothing, is reported
     in ``rejected`` and stays pending. With ``sample_rows`` only that many
     rows per file are written, replacing an earlier sample, and the file is
-    not logged.
+    not logged. ``bronze`` reads bronze rows from another source than the
+    store (such as an exported snapshot).
     """
     spark = store.spark
     bronze_ledger = store.read_ledger("bronze")
@@ -121,7 +123,10 @@ def refine_silver(store: Store, run_ts: _dt.datetime, max_files: int = 0,
     result = LoadResult(files=names)
     if not names:
         return result
-    rows = store.files_in("bronze", names)
+    if bronze is None:
+        rows = store.files_in("bronze", names)
+    else:
+        rows = bronze.where(F.col(SOURCE_FILE).isin(names))
     if rows is not None:
         result.rejected = sorted(r[SOURCE_FILE] for r in files_with_malformed_values(rows).collect())
         good = rows.where(~F.col(SOURCE_FILE).isin(result.rejected)) if result.rejected else rows
@@ -143,15 +148,19 @@ def refine_silver(store: Store, run_ts: _dt.datetime, max_files: int = 0,
     return result
 
 
-def silver_rows(store: Store) -> DataFrame | None:
-    df = store.read_flights("silver")
-    return None if df is None else df
+def silver_rows(store: Store, silver: DataFrame | None = None) -> DataFrame | None:
+    """Silver rows from the store, or the given ones with their flight year."""
+    if silver is not None:
+        return silver if "flight_year" in silver.columns else silver.withColumn(
+            "flight_year", F.year("FL_DATE"))
+    return store.read_flights("silver")
 
 
-def build_mart(store: Store, mart: str, run_ts: _dt.datetime) -> DataFrame:
+def build_mart(store: Store, mart: str, run_ts: _dt.datetime,
+               silver: DataFrame | None = None) -> DataFrame:
     """Full build of one mart from all silver rows, replacing it."""
     spec = MARTS[mart]
-    silver = silver_rows(store)
+    silver = silver_rows(store, silver)
     if silver is None:
         raise RuntimeError("silver is empty; nothing to build")
     store.write_mart(mart, aggregate_mart(silver, spec, run_ts), full=True)
@@ -159,23 +168,24 @@ def build_mart(store: Store, mart: str, run_ts: _dt.datetime) -> DataFrame:
     return store.read_mart(mart)
 
 
-def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime) -> DataFrame:
+def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime,
+                 silver: DataFrame | None = None) -> DataFrame:
     """Recompute the groups touched by silver rows newer than the mark.
 
     The mark is the one stored after the previous refresh, or the mart's own
     latest stamp when none was stored. Touched groups are recomputed from
     their whole silver history and upserted; only their flight years are
     rewritten, and rows of other keys in those years are carried over with
-    their stamps. The mark is written after the data.
+    their stamps. The mark is written after the data. ``silver`` reads
+    silver rows from another source than the store.
     """
-    spark = store.spark
     spec = MARTS[mart]
-    silver = silver_rows(store)
+    silver = silver_rows(store, silver)
     target = store.read_mart(mart)
     if silver is None:
         return target
     if target is None:
-        return build_mart(store, mart, run_ts)
+        return build_mart(store, mart, run_ts, silver)
     mark = store.read_mark(mart)
     bound = utc_ts(mark) if mark is not None else high_water_mark(target).scalar()
     keys = changed_keys(changed_since(silver, bound), spec)
@@ -193,7 +203,8 @@ def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime) -> DataFrame:
 
 
 def append_per_file_marts(store: Store, run_ts: _dt.datetime, max_files: int = 0,
-                          use_silver_files: bool = False) -> LoadResult:
+                          use_silver_files: bool = False,
+                          silver: DataFrame | None = None) -> LoadResult:
     """Older gold step: per-file carrier and route aggregates appended for
     each pending silver file, then the files are logged in the gold ledger.
 
@@ -201,7 +212,7 @@ def append_per_file_marts(store: Store, run_ts: _dt.datetime, max_files: int = 0
     ``use_silver_files`` present in silver rows (as when files were sampled).
     """
     spark = store.spark
-    silver = silver_rows(store)
+    silver = silver_rows(store, silver)
     if use_silver_files and silver is not None:
         upstream = silver.select(F.col(SOURCE_FILE).alias("file_name")).distinct()
     else:

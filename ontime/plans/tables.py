@@ -188,9 +188,9 @@ def init_layers(spark, tables_dir):
 
 def refine_silver(spark, tables_dir, run_ts=RUN_TS, sample_rows=0):
     """Rows a silver load appends for every pending bronze file."""
-    store = restore_store(_snap(spark, tables_dir), _fresh_store(spark, "silver"),
-                          layers=("bronze",))
-    jobs.refine_silver(store, run_ts, sample_rows=sample_rows)
+    snap = _snap(spark, tables_dir)
+    store = restore_store(snap, _fresh_store(spark, "silver"), layers=())
+    jobs.refine_silver(store, run_ts, sample_rows=sample_rows, bronze=snap.bronze())
     written = store.read_flights("silver")
     if written is None:
         return _snap(spark, tables_dir).silver().where(F.lit(False))
@@ -226,9 +226,9 @@ def per_file_route_reliability(spark, tables_dir):
 
 
 def _build(spark, tables_dir, mart, run_ts):
-    store = restore_store(_snap(spark, tables_dir), _fresh_store(spark, f"build-{mart}"),
-                          layers=("silver",), ledgers=())
-    return jobs.build_mart(store, mart, run_ts)
+    snap = _snap(spark, tables_dir)
+    store = restore_store(snap, _fresh_store(spark, f"build-{mart}"), layers=(), ledgers=())
+    return jobs.build_mart(store, mart, run_ts, silver=snap.silver())
 
 
 def build_carrier_mart(spark, tables_dir, run_ts=RUN_TS):
@@ -242,9 +242,10 @@ def build_route_mart(spark, tables_dir, run_ts=RUN_TS):
 
 
 def _refresh(spark, tables_dir, mart, run_ts):
-    store = restore_store(_snap(spark, tables_dir), _fresh_store(spark, f"refresh-{mart}"),
-                          layers=("silver",), ledgers=(), marts=(mart,))
-    return jobs.refresh_mart(store, mart, run_ts)
+    snap = _snap(spark, tables_dir)
+    store = restore_store(snap, _fresh_store(spark, f"refresh-{mart}"),
+                          layers=(), ledgers=(), marts=(mart,))
+    return jobs.refresh_mart(store, mart, run_ts, silver=snap.silver())
 
 
 def refresh_carrier_mart(spark, tables_dir, run_ts=RUN_TS):
@@ -259,9 +260,9 @@ def refresh_route_mart(spark, tables_dir, run_ts=RUN_TS):
 
 def append_per_file_marts(spark, tables_dir, run_ts=RUN_TS, max_files=0):
     """Carrier rows the older per-file gold step appends."""
-    store = restore_store(_snap(spark, tables_dir), _fresh_store(spark, "perfile"),
-                          layers=("silver",))
-    jobs.append_per_file_marts(store, run_ts, max_files=max_files)
+    snap = _snap(spark, tables_dir)
+    store = restore_store(snap, _fresh_store(spark, "perfile"), layers=())
+    jobs.append_per_file_marts(store, run_ts, max_files=max_files, silver=snap.silver())
     path = store.path("gold", "per_file_carrier")
     if not store.exists(path):
         return marts.per_file_carrier_performance(_snap(spark, tables_dir).silver(), run_ts).drop(
