@@ -105,12 +105,20 @@ def cross_file_duplicate_rows(records: DataFrame) -> DataFrame:
     """Lines occurring in at least two distinct files, with the file count
     and total copies.
 
-    Two-level aggregation: lines are first counted per (line, file), then
-    per line. Both levels combine map-side, so a line with very many copies
-    costs one partial row per task.
+    Candidate lines are found by shuffling only a 96-bit hash of each line
+    with its file name (combined map-side), so the full rows of lines that
+    occur in one file never cross the network. Candidates are then grouped
+    exactly on every column, first per (line, file), then per line, so a
+    hash collision can never merge two different lines.
     """
     line_cols = [c for c in records.columns if c != SOURCE_FILE]
-    per_file = records.groupBy(*line_cols, SOURCE_FILE).agg(F.count(F.lit(1)).alias("_n"))
+    cols = [F.col(c) for c in line_cols]
+    hashed = records.withColumns({"_h1": F.xxhash64(*cols), "_h2": F.hash(*cols)})
+    candidates = (hashed.groupBy("_h1", "_h2", SOURCE_FILE).agg(F.count(F.lit(1)).alias("_n"))
+                  .groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_files"))
+                  .where(F.col("_files") >= 2).select("_h1", "_h2"))
+    repeated = hashed.join(candidates, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
+    per_file = repeated.groupBy(*line_cols, SOURCE_FILE).agg(F.count(F.lit(1)).alias("_n"))
     per_line = (per_file.groupBy(*line_cols)
                 .agg(F.count(F.lit(1)).alias("files"), F.sum("_n").alias("copies"))
                 .where(F.col("files") >= 2))
