@@ -188,9 +188,13 @@ def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime,
         return build_mart(store, mart, run_ts, silver)
     mark = store.read_mark(mart)
     bound = utc_ts(mark) if mark is not None else high_water_mark(target).scalar()
-    keys = changed_keys(changed_since(silver, bound), spec)
+    # The touched keys (one row per touched group) are read twice: for the
+    # touched years and for the recompute. Cached, they are computed once;
+    # a lost block is recomputed from lineage.
+    keys = changed_keys(changed_since(silver, bound), spec).cache()
     years = sorted(r["flight_year"] for r in keys.select("flight_year").distinct().collect())
     if not years:
+        keys.unpersist()
         return target
     # Both scans below are pruned to the touched flight years.
     history = rows_for_keys(silver.where(F.col("flight_year").isin(years)), keys, spec)
@@ -198,6 +202,7 @@ def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime,
     touched_target = target.where(F.col("flight_year").isin(years))
     merged = upsert_by_key(touched_target, delta, spec.keys)
     store.write_mart(mart, merged)
+    keys.unpersist()
     store.write_mark(mart, run_ts)
     return store.read_mart(mart)
 
