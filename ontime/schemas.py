@@ -93,7 +93,7 @@ ROUTE_MART_SCHEMA = T.StructType([
     T.StructField(AGGREGATED_AT, T.TimestampType()),
 ])
 
-# The eight columns the carrier mart's data contract promises.
+# The eight columns, with types, that the carrier mart's data product contract promises to consumers.
 CONTRACT_COLUMNS = [
     ("flight_year", "int"), ("flight_month", "int"), ("op_carrier", "string"),
     ("total_flights", "bigint"), ("cancelled_flights", "bigint"),
