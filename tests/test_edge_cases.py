@@ -181,3 +181,22 @@ def test_file_events_round_trip(spark):
                                            F.col("msg_value").cast("binary").alias("msg_value"))
     back = ev.consume_file_events(msgs).first()
     assert (back.event_id, back.file_name, back.file_size) == ("a.csv:1700000000:42", "a.csv", 42)
+
+
+def test_landing_stream_announces_each_file_once(spark, tmp_path):
+    root = tmp_path / "watch"
+    _file(root, "a.csv", STD + "\n")
+    baseline = spark.createDataFrame([], "file_name string")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = ev.new_files_after_baseline(ev.landing_stream(spark, str(root)), baseline)
+        q = (ev.announce(stream).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run()
+    _file(root, "b.csv", STD + "\n")
+    run()
+    names = sorted(r.file_name for r in spark.read.parquet(out).collect())
+    assert names == ["a.csv", "b.csv"]
