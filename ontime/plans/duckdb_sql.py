@@ -453,3 +453,12 @@ last AS (SELECT CAST(year(FL_DATE) AS INTEGER) AS flight_year, CAST(month(FL_DAT
            OP_CARRIER AS op_carrier, max(_transformed_at) AS _aggregated_at
          FROM silver WHERE FL_DATE IS NOT NULL AND OP_CARRIER IS NOT NULL GROUP BY 1, 2, 3)
 SELECT m.*, last._aggregated_at FROM m JOIN last USING (flight_year, flight_month, op_carrier)"""
+
+APPEND_PER_FILE_MARTS = _WITH + """
+, pend AS (SELECT file_name FROM sl EXCEPT SELECT file_name FROM gl)
+SELECT CAST(year(FL_DATE) AS INTEGER) AS flight_year, CAST(month(FL_DATE) AS INTEGER) AS flight_month,
+       OP_CARRIER, CAST(count(*) AS BIGINT) AS total_flights, sum(CANCELLED) AS cancelled_flights,
+       avg(DEP_DELAY) AS avg_departure_delay, sum(WEATHER_DELAY) AS total_weather_delay_mins,
+       TIMESTAMPTZ '2020-07-01 00:00:00+00' AS _aggregated_at
+FROM silver WHERE _source_file IN (SELECT file_name FROM pend)
+GROUP BY _source_file, 1, 2, 3"""
