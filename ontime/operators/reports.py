@@ -74,6 +74,23 @@ def carrier_delay_trend(mart: DataFrame) -> DataFrame:
         F.try_divide(F.col("cancelled_flights").cast("double"), F.col("total_flights")).alias("cancel_rate"))
 
 
+def route_delay_trend(mart: DataFrame) -> DataFrame:
+    """Each directed route-year against the same route's previous calendar
+    year: worst arrival delay, mean air time and flight count, with changes.
+    Windows run per route over route-year rows only."""
+    prev = Window.partitionBy("origin", "dest").orderBy("flight_year").rangeBetween(-1, -1)
+    out = mart.select(
+        "flight_year", "origin", "dest", "max_arrival_delay", "avg_air_time", "total_flights_on_route",
+        F.first("max_arrival_delay").over(prev).alias("prev_max_arrival_delay"),
+        F.first("avg_air_time").over(prev).alias("prev_avg_air_time"),
+        F.first("total_flights_on_route").over(prev).alias("prev_total_flights_on_route"))
+    return out.select(
+        "flight_year", "origin", "dest", "max_arrival_delay", "prev_max_arrival_delay",
+        (F.col("max_arrival_delay") - F.col("prev_max_arrival_delay")).alias("arrival_delay_change"),
+        "avg_air_time", "prev_avg_air_time",
+        (F.col("total_flights_on_route") - F.col("prev_total_flights_on_route")).alias("flights_change"))
+
+
 def delay_cause_breakdown(silver: DataFrame) -> DataFrame:
     """Delay minutes per cause for each carrier-month, with each cause's
     share of the month's total (NULL when that total is zero)."""

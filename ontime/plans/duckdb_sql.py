@@ -462,3 +462,10 @@ SELECT CAST(year(FL_DATE) AS INTEGER) AS flight_year, CAST(month(FL_DATE) AS INT
        TIMESTAMPTZ '2020-07-01 00:00:00+00' AS _aggregated_at
 FROM silver WHERE _source_file IN (SELECT file_name FROM pend)
 GROUP BY _source_file, 1, 2, 3"""
+
+ROUTE_DELAY_TREND = _WITH + ", rows AS (SELECT * FROM silver), mart AS (" + _ROUTE_AGG + """)
+SELECT m.flight_year, m.origin, m.dest, m.max_arrival_delay, p.max_arrival_delay AS prev_max_arrival_delay,
+       m.max_arrival_delay - p.max_arrival_delay AS arrival_delay_change,
+       m.avg_air_time, p.avg_air_time AS prev_avg_air_time,
+       m.total_flights_on_route - p.total_flights_on_route AS flights_change
+FROM mart m LEFT JOIN mart p ON p.origin = m.origin AND p.dest = m.dest AND p.flight_year = m.flight_year - 1"""

@@ -368,6 +368,11 @@ def carrier_rank_each_month(spark, tables_dir):
         marts.monthly_carrier_performance(_snap(spark, tables_dir).silver()))
 
 
+def route_delay_trend(spark, tables_dir):
+    """Year-over-year change of each directed route's reliability, over silver."""
+    return reports.route_delay_trend(marts.yearly_route_reliability(_snap(spark, tables_dir).silver()))
+
+
 def delay_cause_breakdown(spark, tables_dir):
     """Delay minutes and shares per cause, carrier and month."""
     return reports.delay_cause_breakdown(_snap(spark, tables_dir).silver())

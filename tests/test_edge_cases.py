@@ -14,7 +14,6 @@ from ontime.operators import clean, incremental
 from ontime.operators.marts import yearly_route_reliability
 from ontime.plans import jobs
 from ontime.sources.listing import scan_landing, select_target_files
-from ontime.sources.raw_csv import read_raw_csv
 from ontime.sources.store import Store
 from ontime.streaming import events as ev
 
