@@ -101,3 +101,9 @@ def ntz_ts(ts: _dt.datetime) -> Column:
     if ts.tzinfo is not None:
         ts = ts.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def ntz_as_utc(col: Column) -> Column:
+    """A zone-less timestamp column read as a UTC wall time, whatever the
+    session time zone."""
+    return F.from_utc_timestamp(col.cast("timestamp"), F.current_timezone())

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.functions.typing import ntz_ts, parse_date, utc_ts
+from ontime.functions.typing import ntz_as_utc, ntz_ts, parse_date, utc_ts
 from ontime.operators import clean, incremental, marts, quality, reports
 from ontime.operators.marts import CARRIER_MART
 from ontime.plans import jobs
@@ -275,7 +275,7 @@ def incremental_matches_full(spark, tables_dir, mart="carrier"):
     order of its silver load time, each run stamped with that time."""
     s = _snap(spark, tables_dir)
     order = (s.ledger("silver")
-             .select("file_name", F.unix_micros(F.col("processed_at").cast("timestamp")).alias("us"))
+             .select("file_name", F.unix_micros(ntz_as_utc(F.col("processed_at"))).alias("us"))
              .orderBy("us", "file_name").collect())
     epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
     runs = [(r["file_name"], epoch + _dt.timedelta(microseconds=r["us"])) for r in order]

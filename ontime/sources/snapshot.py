@@ -20,6 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ontime.functions.typing import ntz_as_utc
 from ontime.operators.clean import to_silver
 from ontime.schemas import (
     BRONZE_COLUMNS,
@@ -97,7 +98,7 @@ class Snapshot:
         """Archived lines of the files logged in bronze, with their load time."""
         logged = self.ledger("bronze").select(
             F.col("file_name").alias(SOURCE_FILE),
-            F.col("processed_at").cast("timestamp").alias(INGESTED_AT))
+            ntz_as_utc(F.col("processed_at")).alias(INGESTED_AT))
         rows = self.records().join(logged, SOURCE_FILE, "inner")
         return rows.select(*[c for c in BRONZE_COLUMNS if c in rows.columns])
 
@@ -105,7 +106,7 @@ class Snapshot:
         """Typed lines of the files logged in silver, stamped when they were."""
         logged = self.ledger("silver").select(
             F.col("file_name").alias(SOURCE_FILE),
-            F.col("processed_at").cast("timestamp").alias(TRANSFORMED_AT))
+            ntz_as_utc(F.col("processed_at")).alias(TRANSFORMED_AT))
         rows = to_silver(self.bronze().join(logged, SOURCE_FILE, "inner"), on_error=on_error,
                          guard=F.col(TRANSFORMED_AT).isNotNull())
         return rows.select(*[c for c in SILVER_COLUMNS if c in rows.columns])

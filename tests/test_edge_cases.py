@@ -199,3 +199,20 @@ def test_landing_stream_announces_each_file_once(spark, tmp_path):
     run()
     names = sorted(r.file_name for r in spark.read.parquet(out).collect())
     assert names == ["a.csv", "b.csv"]
+
+
+def test_ledger_times_read_as_utc_in_any_session_zone(spark, data_dir):
+    from ontime.sources.snapshot import Snapshot
+
+    snap = Snapshot(spark, os.path.join(data_dir, "sf0.001"))
+    expected = (snap.ledger("silver").where(F.col("file_name") == "flights_2009_01_00_0000.csv")
+                .select(F.date_format("processed_at", "yyyy-MM-dd HH:mm:ss")).first()[0])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = (snap.silver().where(F.col("_source_file") == "flights_2009_01_00_0000.csv")
+               .select(F.unix_micros("_transformed_at")).first()[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    want = dt.datetime.fromisoformat(expected).replace(tzinfo=dt.timezone.utc)
+    assert got == int(want.timestamp()) * 1_000_000
