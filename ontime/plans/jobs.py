@@ -169,7 +169,7 @@ def build_mart(store: Store, mart: str, run_ts: _dt.datetime,
 
 
 def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime,
-                 silver: DataFrame | None = None) -> DataFrame:
+                 silver: DataFrame | None = None, fail_before_mark: bool = False) -> DataFrame:
     """Recompute the groups touched by silver rows newer than the mark.
 
     The mark is the one stored after the previous refresh, or the mart's own
@@ -177,7 +177,9 @@ def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime,
     their whole silver history and upserted; only their flight years are
     rewritten, and rows of other keys in those years are carried over with
     their stamps. The mark is written after the data. ``silver`` reads
-    silver rows from another source than the store.
+    silver rows from another source than the store. ``fail_before_mark``
+    stops after the data write, as a crash would; a rerun recomputes the
+    same groups from the old mark and gives the same mart.
     """
     spec = MARTS[mart]
     silver = silver_rows(store, silver)
@@ -203,6 +205,8 @@ def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime,
     merged = upsert_by_key(touched_target, delta, spec.keys)
     store.write_mart(mart, merged)
     keys.unpersist()
+    if fail_before_mark:
+        raise RuntimeError("refresh stopped before the mark write")
     store.write_mark(mart, run_ts)
     return store.read_mart(mart)
 

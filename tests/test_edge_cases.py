@@ -216,3 +216,25 @@ def test_ledger_times_read_as_utc_in_any_session_zone(spark, data_dir):
         spark.conf.set("spark.sql.session.timeZone", old)
     want = dt.datetime.fromisoformat(expected).replace(tzinfo=dt.timezone.utc)
     assert got == int(want.timestamp()) * 1_000_000
+
+
+def test_crash_before_mark_then_rerun(spark, tmp_path):
+    root = tmp_path / "landing"
+    _file(root, "one.csv", STD + "\n2018-06-01,AA,JFK,LAX,10.0,2.0,0.0,0.0,100.0\n")
+    store = Store(spark, str(tmp_path / "store"))
+    jobs.run_pipeline(store, str(root), T0)
+    _file(root, "two.csv", STD + "\n2018-06-02,AA,JFK,LAX,20.0,2.0,0.0,0.0,100.0\n")
+    jobs.ingest_bronze(store, str(root), T0 + dt.timedelta(days=1))
+    jobs.refine_silver(store, T0 + dt.timedelta(days=1))
+    with pytest.raises(RuntimeError):
+        jobs.refresh_mart(store, "carrier", T0 + dt.timedelta(days=1), fail_before_mark=True)
+    after = jobs.refresh_mart(store, "carrier", T0 + dt.timedelta(days=2)).collect()
+    assert [(r.total_flights, r.avg_departure_delay) for r in after] == [(2, 15.0)]
+
+
+def test_baseline_is_kept_even_when_empty(spark, tmp_path):
+    path = str(tmp_path / "baseline")
+    empty = spark.createDataFrame([], "file_name string")
+    assert ev.ensure_baseline(spark, path, empty).count() == 0
+    later = spark.createDataFrame([("a.csv",)], "file_name string")
+    assert ev.ensure_baseline(spark, path, later).count() == 0
