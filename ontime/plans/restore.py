@@ -22,7 +22,8 @@ from ontime.sources.store import Store
 def restore_store(snapshot: Snapshot, store: Store, layers=("bronze", "silver"),
                   ledgers=tuple(LAYERS), marts=()) -> Store:
     """Copy the chosen layers, ledgers and marts of ``snapshot`` into ``store``."""
-    store.init_layers()
+    if ledgers:
+        store.init_layers()
     for layer in ledgers:
         store.append_ledger(layer, snapshot.ledger(layer))
     if "bronze" in layers:
