@@ -32,8 +32,12 @@ def top_delayed_carriers(mart: DataFrame, year: int = 2018, month: int = 6, k: i
     a NULL carrier last. Planned as a top-k (``TakeOrderedAndProject``).
     """
     delay = F.col("avg_departure_delay")
+    # After the carrier, the remaining columns only order repeated keys, so
+    # ranks are reproducible.
     order = [delay.desc_nulls_first() if nulls_first else delay.desc_nulls_last(),
-             F.col("op_carrier").asc_nulls_last()]
+             F.col("op_carrier").asc_nulls_last(),
+             F.col("total_flights").desc_nulls_last(), F.col("cancelled_flights").desc_nulls_last(),
+             F.col("total_weather_delay_mins").desc_nulls_last()]
     top = carrier_month_slice(mart, year, month).orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("rank", *SLICE_COLUMNS)

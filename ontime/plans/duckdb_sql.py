@@ -275,8 +275,9 @@ SELECT op_carrier, flight_month, total_flights, cancelled_flights, avg_departure
 FROM carrier_month_state WHERE flight_year = 2018 AND flight_month = 6"""
 
 TOP_DELAYED_CARRIERS = """
-SELECT CAST(row_number() OVER (ORDER BY avg_departure_delay DESC NULLS FIRST, op_carrier ASC NULLS LAST)
-            AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY avg_departure_delay DESC NULLS FIRST, op_carrier ASC NULLS LAST,
+            total_flights DESC NULLS LAST, cancelled_flights DESC NULLS LAST,
+            total_weather_delay_mins DESC NULLS LAST) AS INTEGER) AS rank,
        op_carrier, flight_month, total_flights, cancelled_flights, avg_departure_delay,
        total_weather_delay_mins
 FROM carrier_month_state WHERE flight_year = 2018 AND flight_month = 6
