@@ -95,6 +95,35 @@ def route_delay_trend(mart: DataFrame) -> DataFrame:
         (F.col("total_flights_on_route") - F.col("prev_total_flights_on_route")).alias("flights_change"))
 
 
+def late_rows_by_file(silver: DataFrame, months_before: int = 2) -> DataFrame:
+    """Per file: rows dated at least ``months_before`` months before the
+    file's main month (its most frequent flight month, the latest on ties),
+    and how many distinct old months they reopen in an incremental refresh.
+
+    Two partial aggregations (per file and month, then per file) and a join
+    of per-file results; no file's rows meet in one task.
+    """
+    dated = silver.where(F.col("FL_DATE").isNotNull()).select(
+        SOURCE_FILE, (F.year("FL_DATE") * 12 + F.month("FL_DATE") - 1).alias("_m"), "FL_DATE")
+    per_month = dated.groupBy(SOURCE_FILE, "_m").agg(F.count(F.lit(1)).alias("_n"),
+                                                     F.min("FL_DATE").alias("_first"))
+    main = (per_month.groupBy(SOURCE_FILE)
+            .agg(F.max(F.struct("_n", "_m")).alias("_top"), F.sum("_n").alias("rows"))
+            .select(SOURCE_FILE, "rows", F.col("_top._m").alias("_main")))
+    late = (per_month.join(main, SOURCE_FILE)
+            .where(F.col("_m") <= F.col("_main") - months_before)
+            .groupBy(SOURCE_FILE)
+            .agg(F.sum("_n").alias("late_rows"), F.count(F.lit(1)).alias("late_months"),
+                 F.min("_first").alias("earliest_late_date")))
+    month_text = F.format_string("%04d-%02d", F.floor(F.col("_main") / 12).cast("int"),
+                                 (F.col("_main") % 12 + 1).cast("int"))
+    return (main.join(late, SOURCE_FILE, "left")
+            .select(SOURCE_FILE, F.col("rows").cast("bigint"), month_text.alias("main_month"),
+                    F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
+                    F.coalesce("late_months", F.lit(0)).cast("bigint").alias("late_months"),
+                    "earliest_late_date"))
+
+
 def delay_cause_breakdown(silver: DataFrame) -> DataFrame:
     """Delay minutes per cause for each carrier-month, with each cause's
     share of the month's total (NULL when that total is zero)."""
