@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontime.operators.marts import CARRIER_MART
-from ontime.schemas import CAUSE_COLUMNS, CAUSE_NAMES, SOURCE_FILE
+from ontime.schemas import CAUSE_COLUMNS, CAUSE_NAMES, SOURCE_FILE, TRANSFORMED_AT
 
 SLICE_COLUMNS = ["op_carrier", "flight_month", "total_flights", "cancelled_flights",
                  "avg_departure_delay", "total_weather_delay_mins"]
@@ -95,32 +95,31 @@ def route_delay_trend(mart: DataFrame) -> DataFrame:
         (F.col("total_flights_on_route") - F.col("prev_total_flights_on_route")).alias("flights_change"))
 
 
-def late_rows_by_file(silver: DataFrame, months_before: int = 2) -> DataFrame:
-    """Per file: rows dated at least ``months_before`` months before the
-    file's main month (its most frequent flight month, the latest on ties),
-    and how many distinct old months they reopen in an incremental refresh.
+def late_rows_by_file(silver: DataFrame) -> DataFrame:
+    """Per silver file: its dated rows, and the rows, months and earliest
+    date that fall in a month some earlier-loaded file already held. Those
+    are the late rows that reopen old months in an incremental refresh.
 
-    Two partial aggregations (per file and month, then per file) and a join
-    of per-file results; no file's rows meet in one task.
+    Files are ordered by their silver load time. Everything is partial
+    aggregation (per file and month, then per month, then per file) and a
+    join of aggregated rows, so no file's or month's rows meet in one task.
     """
     dated = silver.where(F.col("FL_DATE").isNotNull()).select(
-        SOURCE_FILE, (F.year("FL_DATE") * 12 + F.month("FL_DATE") - 1).alias("_m"), "FL_DATE")
-    per_month = dated.groupBy(SOURCE_FILE, "_m").agg(F.count(F.lit(1)).alias("_n"),
-                                                     F.min("FL_DATE").alias("_first"))
-    main = (per_month.groupBy(SOURCE_FILE)
-            .agg(F.max(F.struct("_n", "_m")).alias("_top"), F.sum("_n").alias("rows"))
-            .select(SOURCE_FILE, "rows", F.col("_top._m").alias("_main")))
-    late = (per_month.join(main, SOURCE_FILE)
-            .where(F.col("_m") <= F.col("_main") - months_before)
-            .groupBy(SOURCE_FILE)
-            .agg(F.sum("_n").alias("late_rows"), F.count(F.lit(1)).alias("late_months"),
-                 F.min("_first").alias("earliest_late_date")))
-    month_text = F.format_string("%04d-%02d", F.floor(F.col("_main") / 12).cast("int"),
-                                 (F.col("_main") % 12 + 1).cast("int"))
-    return (main.join(late, SOURCE_FILE, "left")
-            .select(SOURCE_FILE, F.col("rows").cast("bigint"), month_text.alias("main_month"),
+        SOURCE_FILE, TRANSFORMED_AT, (F.year("FL_DATE") * 12 + F.month("FL_DATE") - 1).alias("_m"),
+        "FL_DATE")
+    per_month = dated.groupBy(SOURCE_FILE, TRANSFORMED_AT, "_m").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("FL_DATE").alias("_first"))
+    first_load = per_month.groupBy("_m").agg(F.min(TRANSFORMED_AT).alias("_first_load"))
+    reopened = (per_month.join(first_load, "_m")
+                .where(F.col(TRANSFORMED_AT) > F.col("_first_load"))
+                .groupBy(SOURCE_FILE)
+                .agg(F.sum("_n").alias("late_rows"), F.count(F.lit(1)).alias("reopened_months"),
+                     F.min("_first").alias("earliest_late_date")))
+    totals = per_month.groupBy(SOURCE_FILE).agg(F.sum("_n").alias("rows"))
+    return (totals.join(reopened, SOURCE_FILE, "left")
+            .select(SOURCE_FILE, F.col("rows").cast("bigint"),
                     F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
-                    F.coalesce("late_months", F.lit(0)).cast("bigint").alias("late_months"),
+                    F.coalesce("reopened_months", F.lit(0)).cast("bigint").alias("reopened_months"),
                     "earliest_late_date"))
 
 

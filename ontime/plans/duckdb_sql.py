@@ -472,13 +472,13 @@ SELECT m.flight_year, m.origin, m.dest, m.max_arrival_delay, p.max_arrival_delay
 FROM mart m LEFT JOIN mart p ON p.origin = m.origin AND p.dest = m.dest AND p.flight_year = m.flight_year - 1"""
 
 LATE_ROWS_BY_FILE = _WITH + """
-, pm AS (SELECT _source_file, year(FL_DATE) * 12 + month(FL_DATE) - 1 AS m, count(*) AS n, min(FL_DATE) AS first
-         FROM silver WHERE FL_DATE IS NOT NULL GROUP BY 1, 2),
-main AS (SELECT _source_file, sum(n) AS rows, arg_max(m, (n, m)) AS main FROM pm GROUP BY 1),
-late AS (SELECT pm._source_file, sum(n) AS late_rows, count(*) AS late_months, min(first) AS earliest
-         FROM pm JOIN main USING (_source_file) WHERE m <= main - 2 GROUP BY 1)
-SELECT main._source_file, CAST(rows AS BIGINT) AS rows,
-       printf('%04d-%02d', CAST(floor(main / 12) AS INTEGER), CAST(main % 12 + 1 AS INTEGER)) AS main_month,
-       CAST(coalesce(late_rows, 0) AS BIGINT) AS late_rows, CAST(coalesce(late_months, 0) AS BIGINT) AS late_months,
-       earliest AS earliest_late_date
-FROM main LEFT JOIN late USING (_source_file)"""
+, pm AS (SELECT _source_file, _transformed_at AS t, year(FL_DATE) * 12 + month(FL_DATE) - 1 AS m,
+                count(*) AS n, min(FL_DATE) AS first
+         FROM silver WHERE FL_DATE IS NOT NULL GROUP BY 1, 2, 3),
+fl AS (SELECT m, min(t) AS first_load FROM pm GROUP BY m),
+late AS (SELECT _source_file, sum(n) AS late_rows, count(*) AS reopened_months, min(first) AS earliest
+         FROM pm JOIN fl USING (m) WHERE t > first_load GROUP BY 1),
+tot AS (SELECT _source_file, sum(n) AS rows FROM pm GROUP BY 1)
+SELECT tot._source_file, CAST(rows AS BIGINT) AS rows, CAST(coalesce(late_rows, 0) AS BIGINT) AS late_rows,
+       CAST(coalesce(reopened_months, 0) AS BIGINT) AS reopened_months, earliest AS earliest_late_date
+FROM tot LEFT JOIN late USING (_source_file)"""

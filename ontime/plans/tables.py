@@ -373,9 +373,9 @@ def route_delay_trend(spark, tables_dir):
     return reports.route_delay_trend(marts.yearly_route_reliability(_snap(spark, tables_dir).silver()))
 
 
-def late_rows_by_file(spark, tables_dir, months_before=2):
-    """Rows per silver file dated well before the file's main month."""
-    return reports.late_rows_by_file(_snap(spark, tables_dir).silver(), months_before)
+def late_rows_by_file(spark, tables_dir):
+    """Per silver file, the rows that reopen months earlier files held."""
+    return reports.late_rows_by_file(_snap(spark, tables_dir).silver())
 
 
 def delay_cause_breakdown(spark, tables_dir):
