@@ -138,8 +138,14 @@ class Store:
         return df
 
     def write_flights(self, layer: str, rows: DataFrame, partition_by: list[str]) -> None:
-        """Replace the partitions present in ``rows``; others stay."""
-        (rows.write.mode("overwrite")
+        """Replace the partitions present in ``rows``; others stay.
+
+        Rows are rebalanced by the partition columns first, so a partition is
+        written as a few files instead of one small file per task; adaptive
+        execution splits a partition that holds a large share of the rows
+        over several tasks and merges small ones.
+        """
+        (rows.hint("rebalance", *partition_by).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by)
          .parquet(self.flights_path(layer)))
