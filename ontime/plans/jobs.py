@@ -136,7 +136,7 @@ def refine_silver(store: Store, run_ts: _dt.datetime, max_files: int = 0,
         extra = [c for c in silver.columns if c not in SILVER_COLUMNS]
         silver = silver.select(*[c for c in SILVER_COLUMNS if c in silver.columns], *extra)
         store.write_flights("silver", silver.withColumn("flight_year", F.year("FL_DATE")),
-                            [SOURCE_FILE, "flight_year"])
+                            [SOURCE_FILE, "flight_year"], rebalance=True)
     if fail_before_ledger:
         raise RuntimeError("load stopped before the ledger write")
     if not sample_rows:

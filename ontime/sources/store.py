@@ -137,15 +137,19 @@ class Store:
             df = df.withColumn("flight_year", F.col("flight_year").cast("int"))
         return df
 
-    def write_flights(self, layer: str, rows: DataFrame, partition_by: list[str]) -> None:
+    def write_flights(self, layer: str, rows: DataFrame, partition_by: list[str],
+                      rebalance: bool = False) -> None:
         """Replace the partitions present in ``rows``; others stay.
 
-        Rows are rebalanced by the partition columns first, so a partition is
-        written as a few files instead of one small file per task; adaptive
-        execution splits a partition that holds a large share of the rows
-        over several tasks and merges small ones.
+        With ``rebalance`` the rows are first rebalanced by the partition
+        columns, so a partition is written as a few files instead of one small
+        file per task; adaptive execution splits a partition that holds a
+        large share of the rows over several tasks and merges small ones.
+        Worth its shuffle when each task's rows spread over many partitions.
         """
-        (rows.hint("rebalance", *partition_by).write.mode("overwrite")
+        if rebalance:
+            rows = rows.hint("rebalance", *partition_by)
+        (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by)
          .parquet(self.flights_path(layer)))
