@@ -38,3 +38,12 @@ def test_store_reads_prune_partitions(spark, data_dir, tmp_path):
     plan = _plan(store.files_in("bronze", ["flights_2009_01_00_0000.csv"]))
     assert "PartitionFilters: [isnotnull(_source_file" in plan
     assert "flights_2009_01_00_0000.csv" in plan.split("PartitionFilters")[1]
+
+
+def test_per_file_sample_limits_rows_before_the_shuffle(spark, data_dir):
+    from ontime.operators.clean import sample_rows_per_file
+
+    snap = Snapshot(spark, os.path.join(data_dir, "sf0.001"))
+    plan = sample_rows_per_file(snap.bronze(), 500)._jdf.queryExecution().sparkPlan().toString()
+    below_exchange = plan.split("Exchange hashpartitioning(_source_file")[1]
+    assert "WindowGroupLimit" in below_exchange
