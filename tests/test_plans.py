@@ -44,6 +44,6 @@ def test_per_file_sample_limits_rows_before_the_shuffle(spark, data_dir):
     from ontime.operators.clean import sample_rows_per_file
 
     snap = Snapshot(spark, os.path.join(data_dir, "sf0.001"))
-    plan = sample_rows_per_file(snap.bronze(), 500)._jdf.queryExecution().sparkPlan().toString()
+    plan = _plan(sample_rows_per_file(snap.bronze(), 500))
     below_exchange = plan.split("Exchange hashpartitioning(_source_file")[1]
     assert "WindowGroupLimit" in below_exchange
