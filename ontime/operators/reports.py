@@ -123,6 +123,27 @@ def late_rows_by_file(silver: DataFrame) -> DataFrame:
                     "earliest_late_date"))
 
 
+def carrier_route_share(silver: DataFrame, k: int = 5) -> DataFrame:
+    """Each carrier's k busiest directed routes per year and their share of
+    the carrier's flights that year (rows missing a date, carrier or airport
+    left out). Counts are partial aggregations; the per carrier-year ranking
+    runs over route counts, and its ``rank <= k`` filter becomes a partial
+    limit before the shuffle."""
+    rows = silver.where(F.col("FL_DATE").isNotNull() & F.col("OP_CARRIER").isNotNull()
+                        & F.col("ORIGIN").isNotNull() & F.col("DEST").isNotNull())
+    routes = (rows.select(F.year("FL_DATE").alias("flight_year"), F.col("OP_CARRIER").alias("op_carrier"),
+                          F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest"))
+              .groupBy("flight_year", "op_carrier", "origin", "dest")
+              .agg(F.count(F.lit(1)).alias("flights")))
+    carrier_year = Window.partitionBy("flight_year", "op_carrier")
+    ranked = routes.withColumn("rank", F.row_number().over(
+        carrier_year.orderBy(F.col("flights").desc(), "origin", "dest")))
+    totals = routes.groupBy("flight_year", "op_carrier").agg(F.sum("flights").alias("_total"))
+    return (ranked.where(F.col("rank") <= k).join(totals, ["flight_year", "op_carrier"])
+            .select("flight_year", "op_carrier", "rank", "origin", "dest", "flights",
+                    (F.col("flights") / F.col("_total")).alias("share")))
+
+
 def delay_cause_breakdown(silver: DataFrame) -> DataFrame:
     """Delay minutes per cause for each carrier-month, with each cause's
     share of the month's total (NULL when that total is zero)."""

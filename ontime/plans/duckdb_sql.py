@@ -482,3 +482,15 @@ tot AS (SELECT _source_file, sum(n) AS rows FROM pm GROUP BY 1)
 SELECT tot._source_file, CAST(rows AS BIGINT) AS rows, CAST(coalesce(late_rows, 0) AS BIGINT) AS late_rows,
        CAST(coalesce(reopened_months, 0) AS BIGINT) AS reopened_months, earliest AS earliest_late_date
 FROM tot LEFT JOIN late USING (_source_file)"""
+
+CARRIER_ROUTE_SHARE = _WITH + """
+, r AS (SELECT CAST(year(FL_DATE) AS INTEGER) AS flight_year, OP_CARRIER AS op_carrier, ORIGIN AS origin,
+               DEST AS dest, count(*) AS flights
+        FROM silver WHERE FL_DATE IS NOT NULL AND OP_CARRIER IS NOT NULL AND ORIGIN IS NOT NULL
+          AND DEST IS NOT NULL GROUP BY 1, 2, 3, 4),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY flight_year, op_carrier
+                     ORDER BY flights DESC, origin, dest) AS INTEGER) AS rank,
+             sum(flights) OVER (PARTITION BY flight_year, op_carrier) AS total FROM r)
+SELECT flight_year, op_carrier, rank, origin, dest, CAST(flights AS BIGINT) AS flights,
+       CAST(flights AS DOUBLE) / total AS share
+FROM k WHERE rank <= 5"""

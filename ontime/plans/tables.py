@@ -378,6 +378,11 @@ def late_rows_by_file(spark, tables_dir):
     return reports.late_rows_by_file(_snap(spark, tables_dir).silver())
 
 
+def carrier_route_share(spark, tables_dir, k=5):
+    """Each carrier's busiest routes per year and their share of its flights."""
+    return reports.carrier_route_share(_snap(spark, tables_dir).silver(), k)
+
+
 def delay_cause_breakdown(spark, tables_dir):
     """Delay minutes and shares per cause, carrier and month."""
     return reports.delay_cause_breakdown(_snap(spark, tables_dir).silver())
