@@ -89,10 +89,10 @@ class Snapshot:
         return self.table("processed_log")
 
     def ledger(self, layer: str) -> DataFrame:
-        """One layer's ledger: ``file_name``, ``processed_at``."""
+        """One layer's ledger: ``file_name`` and the time it was first
+        logged (a name logged twice counts once)."""
         return (self.ledgers().where(F.col("layer") == layer)
-                .select("file_name", "processed_at")
-                .dropDuplicates(["file_name"]))
+                .groupBy("file_name").agg(F.min("processed_at").alias("processed_at")))
 
     def bronze(self) -> DataFrame:
         """Archived lines of the files logged in bronze, with their load time."""
