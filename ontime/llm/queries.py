@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.llm import byte_bpe, exact_dedup, mixing, token_files
+from ontime.llm import byte_bpe, exact_dedup, html_text, mixing, token_files
+from ontime.llm import toxicity as toxic
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +44,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_sources(_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken",
                         F.try_element_at("positions", F.lit(1)).alias("first_position"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = toxic.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= toxic.TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(_table(spark, folder, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
