@@ -170,14 +170,14 @@ def _schema(df: DataFrame, added: str, columns: list[str] | None = None) -> str:
     return ", ".join([*[f"`{c}` {kinds[c]}" for c in columns or ["doc_id"]], added])
 
 
-def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+def round_trip(docs: DataFrame, ranks_path: str, keep_ids: bool = False) -> DataFrame:
     """Encode every text, decode the ids again, and digest both.
 
     Per row of ``docs``: ``doc_id``, ``n_tokens``, ``ids_sha256`` of the packed
-    ids and ``decoded_sha256`` of the decoded bytes.
+    ids and ``decoded_sha256`` of the decoded bytes; with ``keep_ids``, also the
+    packed ``ids``.
     """
     ids = encode(docs, ranks_path).select(
-        "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
-    return decode(ids, ranks_path).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text_bytes", 256).alias("decoded_sha256"))
+        "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
+        *[F.col("token_ids").alias("ids")] * keep_ids, "token_ids")
+    return decode(ids, ranks_path).withColumn("decoded_sha256", F.sha2("text_bytes", 256)).drop("text_bytes")

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.llm import byte_bpe, exact_dedup, html_text, mixing, token_files
+from ontime.llm import (byte_bpe, exact_dedup, html_text, mixing, ngram_join, secret_scan, token_files,
+                        topk_search)
+from ontime.llm import personal_data as pii
 from ontime.llm import toxicity as toxic
 
 
@@ -58,3 +60,27 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(_table(spark, folder, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best partners of every fiftieth vector among all vectors."""
+    return topk_search.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def ngram_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.link_documents(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, with their places; values are digested."""
+    found = secret_scan.scan_secrets(_table(spark, folder, "documents"))
+    return found.withColumn("value_sha256", F.sha2("value", 256)).drop("value")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers and places of personal data in every document."""
+    found = pii.find_personal_data(_table(spark, folder, "documents"))
+    counts = [pii.count_of(kind, F.col("base")).alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.written(F.col("base")), 256).alias("base_sha256"),
+                        pii.written(F.col("spans")).alias("spans"))
