@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Resolved pre-tokens that a task remembers before it starts afresh, and the
 # longest pre-token, in characters, that it remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
 ROWS_PER_BATCH = 256
 
@@ -47,6 +47,7 @@ class PerfectHash:
 
     def __init__(self, tokens: list[bytes]):
         n = len(tokens)
+        self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.tokens, self.slots, self.seeds = tokens, array("i", [-1] * n), array("i", [0] * max(1, n // 3))
         buckets: list[list[int]] = [[] for _ in self.seeds]
         for rank, token in enumerate(tokens):
@@ -81,31 +82,30 @@ class PerfectHash:
         return found if found >= 0 and self.tokens[found] == key else -1
 
     def merge(self, word: bytes) -> list[int]:
-        """Ranks of the parts of ``word`` after all merges."""
-        n = len(word)
-        after, before, end = list(range(1, n + 1)), list(range(-1, n - 1)), list(range(1, n + 1))
-        alive = [True] * n
-
-        def pair(left: int) -> None:
-            right = after[left]
-            if right < n and (rank := self.rank(word[left:end[right]])) >= 0:
-                heapq.heappush(heap, (rank, left, end[right]))
+        """Ranks of the parts of ``word`` after all merges.
 
-        heap: list[tuple[int, int, int]] = []
-        for left in range(n - 1):
-            pair(left)
+        Parts are known by their first byte. ``after`` leads to the next part,
+        ``before`` back; a part that was merged away has no ``end``.
+        """
+        n, find = len(word), self.ranks.get
+        after, before, end = list(range(1, n + 1)), list(range(-1, n - 1)), list(range(1, n + 1))
+        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := find(word[i:i + 2])) is not None]
+        heapq.heapify(heap)
         while heap:
             _, left, stop = heapq.heappop(heap)
-            right = after[left] if alive[left] else n
-            if right >= n or end[right] != stop:
+            right = after[left]
+            if not end[left] or right >= n or end[right] != stop:
                 continue
-            alive[right], end[left], after[left] = False, stop, after[right]
-            if after[right] < n:
-                before[after[right]] = left
-            pair(left)
-            if before[left] >= 0:
-                pair(before[left])
-        return [self.rank(word[i:end[i]]) for i in range(n) if alive[i]]
+            end[right], end[left], after[left] = 0, stop, after[right]
+            right = after[left]
+            if right < n:
+                before[right] = left
+                if (rank := find(word[left:end[right]])) is not None:
+                    heapq.heappush(heap, (rank, left, end[right]))
+            previous = before[left]
+            if previous >= 0 and (rank := find(word[previous:stop])) is not None:
+                heapq.heappush(heap, (rank, previous, stop))
+        return [self.ranks[word[i:stop]] for i, stop in enumerate(end) if stop]
 
 
 class Packed(dict):

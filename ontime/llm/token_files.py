@@ -9,9 +9,11 @@ documents, or only the counts, without touching the other ids.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,32 +28,36 @@ ENCODINGS = {"dictionary": {"parquet.enable.dictionary": "true"},
              "delta": {"parquet.enable.dictionary": "false", "parquet.writer.version": "v2"}}
 # Words whose ids a Python worker remembers before it starts afresh, and the
 # longest word, in characters, that it remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
 ROWS_PER_BATCH = 256
 
 
 @lru_cache(maxsize=2)
-def _loaded(tokenizer_json: str) -> tuple[Tokenizer, dict[str, list[int]]]:
-    return Tokenizer.from_str(tokenizer_json), {"": []}
+def _loaded(tokenizer_json: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    return Tokenizer.from_str(tokenizer_json), {}
 
 
-def encode_words(texts: list[str], tokenizer_json: str) -> list[list[int]]:
-    """Ids of each text, without special tokens.
+def encode_words(texts: list[str], tokenizer_json: str) -> list[bytes]:
+    """Ids of each text as packed 32-bit integers, without special tokens.
 
-    Only for tokenizers that drop white space and never look across it: each
-    distinct stretch between blanks or line ends is then encoded once.
+    Only for tokenizers that lower all letters, drop white space and never look
+    across it: each distinct stretch between blanks or line ends is then encoded
+    once, whatever its case.
     """
     tokenizer, known = _loaded(tokenizer_json)
     if len(known) > REMEMBERED:
         known.clear()
-        known[""] = []
-    split = [text.replace("\n", " ").split(" ") for text in texts]
-    new = list({word for words in split for word in words if word not in known})
+    lowered = [text.lower() if text.isascii() else text for text in texts]
+    split = [text.replace("\n", " ").split(" ") for text in lowered]
+    new = list(set().union(*split).difference(known))
     made = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-    found = {word: encoding.ids for word, encoding in zip(new, made)}
-    known.update((word, ids) for word, ids in found.items() if len(word) <= LONGEST_REMEMBERED)
-    return [[i for word in words for i in (known.get(word) or found.get(word, ()))] for words in split]
+    known.update((word, array("i", encoding.ids).tobytes()) for word, encoding in zip(new, made))
+    packed = [b"".join(map(known.__getitem__, words)) for words in split]
+    for word in new:
+        if len(word) > LONGEST_REMEMBERED:
+            del known[word]
+    return packed
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
@@ -65,16 +71,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = docs.sparkSession.sparkContext.broadcast(file.read())
 
+    end = array("i", [end_id]).tobytes()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_BATCH):
                 part = batch.slice(start, ROWS_PER_BATCH)
                 ids = encode_words([t or "" for t in part.column("text").to_pylist()], tokenizer_json.value)
-                for each in ids:
-                    each.append(end_id)
+                counts = np.array([len(packed) // 4 + 1 for packed in ids], np.int64)
+                values = np.frombuffer(b"".join(packed + end for packed in ids), np.int32)
+                lists = pa.ListArray.from_arrays(np.append(0, counts.cumsum()).astype(np.int32), values)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32()))],
-                    ["doc_id", "n_tokens", "token_ids"])
+                    [part.column("doc_id"), pa.array(counts), lists], ["doc_id", "n_tokens", "token_ids"])
 
     kind = dict(docs.dtypes)["doc_id"]
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
