@@ -133,9 +133,9 @@ class Page:
 
 # Observations that stand in where labelled pages are silent.
 PRIOR = Counter({
-    ("tag p", 1): 2.0, ("tag p", 0): 0.5, ("inside True", 0): 50.0, ("inside False", 1): 10.0,
+    ("tag p", 1): 8.0, ("tag p", 0): 0.5, ("inside True", 0): 50.0, ("inside False", 1): 10.0,
     ("inside False", 0): 10.0, ("container", 0, 0): 5.0, ("container", 0, 1): 5.0, ("container", 1, 1): 5.0,
-    ("container", 1, 0): 0.1, ("part", 0, 0): 1.0, ("part", 0, 1): 0.01, ("part", 1, 1): 5.0, ("part", 1, 0): 0.1,
+    ("container", 1, 0): 1.0, ("part", 0, 0): 1.0, ("part", 0, 1): 0.01, ("part", 1, 1): 5.0, ("part", 1, 0): 0.1,
     (0,): 10.0, (1,): 10.0,
 })
 
