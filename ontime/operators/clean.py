@@ -87,23 +87,14 @@ def filter_source_files(df: DataFrame, files: DataFrame,
     return df.join(names, SOURCE_FILE, "left_semi")
 
 
-# Largest per-file sample for which Spark applies a partial window-group
-# limit before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
-PARTIAL_LIMIT_MAX = 1000
-
-
 def sample_rows_per_file(df: DataFrame, n: int = 500) -> DataFrame:
     """At most ``n`` rows of each file; ``n = 0`` keeps every row.
 
     The choice is deterministic: rows are ranked by a hash of their content,
     with the content itself breaking ties, so a rerun picks the same rows.
 
-    For ``n`` up to ``PARTIAL_LIMIT_MAX`` the ranking is one window whose
-    ``rank <= n`` filter Spark turns into a partial limit before the
-    shuffle: each map task forwards at most ``n`` rows per file, so even a
-    file holding a large share of all rows moves only ``n`` rows per task.
-    Larger samples rank first within (file, input partition), which spreads
-    a large file over many tasks, then per file over the survivors.
+    Rows are ranked within (file, input partition) first, which spreads a
+    large file over many tasks, then per file over the survivors.
     """
     if n < 0:
         raise ValueError("n must be >= 0")
@@ -113,9 +104,6 @@ def sample_rows_per_file(df: DataFrame, n: int = 500) -> DataFrame:
     order = [F.xxhash64(*[F.col(c) for c in data_cols])] + [
         F.col(c).asc_nulls_first() for c in data_cols]
     whole = Window.partitionBy(SOURCE_FILE).orderBy(*order)
-    if n <= PARTIAL_LIMIT_MAX:
-        return (df.withColumn("_rank", F.row_number().over(whole))
-                .where(F.col("_rank") <= n).drop("_rank"))
     local = Window.partitionBy(SOURCE_FILE, "_part").orderBy(*order)
     ranked = (df.withColumn("_part", F.spark_partition_id())
               .withColumn("_rank", F.row_number().over(local)).where(F.col("_rank") <= n))

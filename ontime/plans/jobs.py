@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontime.functions.typing import utc_ts
-from ontime.operators.clean import files_with_malformed_values, sample_rows_per_file, to_silver
+from ontime.operators.clean import filter_source_files, files_with_malformed_values, sample_rows_per_file, to_silver
 from ontime.operators.incremental import (
     changed_keys,
     changed_since,
@@ -37,6 +37,7 @@ from ontime.schemas import (
     RAW_COLUMNS,
     SILVER_COLUMNS,
     SOURCE_FILE,
+    TRANSFORMED_AT,
 )
 from ontime.sources.listing import scan_landing, select_target_files
 from ontime.sources.raw_csv import read_raw_csv
@@ -113,30 +114,36 @@ def refine_silver(store: Store, run_ts: _dt.datetime, max_files: int = 0,
     A file holding a value silver typing rejects loads nothing, is reported
     in ``rejected`` and stays pending. With ``sample_rows`` only that many
     rows per file are written, replacing an earlier sample, and the file is
-    not logged. ``bronze`` reads bronze rows from another source than the
+    not logged. Files refused by an earlier run do not count towards
+    ``max_files`` and are tried again only by a run without it. ``bronze`` reads bronze rows from another source than the
     store (such as an exported snapshot).
     """
     spark = store.spark
     bronze_ledger = store.read_ledger("bronze")
-    pending = limit_pending_files(pending_names(bronze_ledger, store.read_ledger("silver")), max_files)
+    pending = pending_names(bronze_ledger, store.read_ledger("silver"))
+    if max_files:
+        pending = pending.join(store.read_rejected(), "file_name", "left_anti")
+    pending = limit_pending_files(pending, max_files).cache()
     names = sorted(r["file_name"] for r in pending.collect())
     result = LoadResult(files=names)
     if not names:
         return result
-    if bronze is None:
-        rows = store.files_in("bronze", names)
-    else:
-        rows = bronze.where(F.col(SOURCE_FILE).isin(names))
+    rows = store.read_flights("bronze") if bronze is None else bronze
     if rows is not None:
+        rows = filter_source_files(rows, pending)
         result.rejected = sorted(r[SOURCE_FILE] for r in files_with_malformed_values(rows).collect())
-        good = rows.where(~F.col(SOURCE_FILE).isin(result.rejected)) if result.rejected else rows
+        good = rows
+        if result.rejected:
+            refused = spark.createDataFrame([(n,) for n in result.rejected], "file_name string")
+            store.record_rejected(refused)
+            good = rows.join(refused.withColumnRenamed("file_name", SOURCE_FILE), SOURCE_FILE, "left_anti")
         if sample_rows:
             good = sample_rows_per_file(good, sample_rows)
         silver = to_silver(good, run_ts)
         extra = [c for c in silver.columns if c not in SILVER_COLUMNS]
         silver = silver.select(*[c for c in SILVER_COLUMNS if c in silver.columns], *extra)
         store.write_flights("silver", silver.withColumn("flight_year", F.year("FL_DATE")),
-                            [SOURCE_FILE, "flight_year"], rebalance=True)
+                            [SOURCE_FILE], rebalance=True)
     if fail_before_ledger:
         raise RuntimeError("load stopped before the ledger write")
     if not sample_rows:
@@ -164,10 +171,19 @@ def build_mart(store: Store, mart: str, run_ts: _dt.datetime,
     if silver is None:
         raise RuntimeError("silver is empty; nothing to build")
     store.write_mart(mart, aggregate_mart(silver, spec, run_ts), full=True)
-    store.write_mark(mart, run_ts)
+    seen = _latest_load(silver)
+    if seen is not None:
+        store.write_mark(mart, seen)
     return store.read_mart(mart)
 
 
+def _latest_load(silver: DataFrame) -> _dt.datetime | None:
+    """The latest stamp among ``silver``: what a mart has taken in so far."""
+    latest = silver.agg(F.unix_micros(F.max(TRANSFORMED_AT))).first()[0]
+    return None if latest is None else (
+        _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=latest))
+
+
 def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime,
                  silver: DataFrame | None = None, fail_before_mark: bool = False) -> DataFrame:
     """Recompute the groups touched by silver rows newer than the mark.
@@ -193,7 +209,11 @@ def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime,
     # The touched keys (one row per touched group) are read twice: for the
     # touched years and for the recompute. Cached, they are computed once;
     # a lost block is recomputed from lineage.
-    keys = changed_keys(changed_since(silver, bound), spec).cache()
+    # The mark moves to the latest load seen here, not to this run's time, so
+    # a load that is stamped earlier but finishes later is still taken in.
+    changed = changed_since(silver, bound)
+    seen = _latest_load(changed)
+    keys = changed_keys(changed, spec).cache()
     years = sorted(r["flight_year"] for r in keys.select("flight_year").distinct().collect())
     if not years:
         keys.unpersist()
@@ -207,7 +227,7 @@ def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime,
     keys.unpersist()
     if fail_before_mark:
         raise RuntimeError("refresh stopped before the mark write")
-    store.write_mark(mart, run_ts)
+    store.write_mark(mart, seen)
     return store.read_mart(mart)
 
 
@@ -232,11 +252,12 @@ def append_per_file_marts(store: Store, run_ts: _dt.datetime, max_files: int = 0
     if not names:
         return result
     if silver is not None:
-        rows = silver.where(F.col(SOURCE_FILE).isin(names))
-        per_file_carrier_performance(rows, run_ts).drop(SOURCE_FILE).write.mode("append").parquet(
-            store.path("gold", "per_file_carrier"))
-        per_file_route_reliability(rows, run_ts).drop(SOURCE_FILE).write.mode("append").parquet(
-            store.path("gold", "per_file_route"))
+        rows = filter_source_files(silver, pending)
+        for table, aggregate in (("per_file_carrier", per_file_carrier_performance),
+                                 ("per_file_route", per_file_route_reliability)):
+            # One partition per file: a rerun replaces what a dead run left.
+            (aggregate(rows, run_ts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(SOURCE_FILE).parquet(store.path("gold", table)))
     store.record_processed("gold", spark.createDataFrame([(n,) for n in names], "file_name string"), run_ts)
     result.logged = names
     return result

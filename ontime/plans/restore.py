@@ -30,7 +30,7 @@ def restore_store(snapshot: Snapshot, store: Store, layers=("bronze", "silver"),
         store.write_flights("bronze", snapshot.bronze(), [SOURCE_FILE])
     if "silver" in layers:
         silver = snapshot.silver().withColumn("flight_year", F.year("FL_DATE"))
-        store.write_flights("silver", silver, [SOURCE_FILE, "flight_year"], rebalance=True)
+        store.write_flights("silver", silver, [SOURCE_FILE], rebalance=True)
     for mart in marts:
         table = snapshot.carrier_mart() if mart == "carrier" else snapshot.route_mart()
         store.write_mart(mart, table, full=True)
@@ -53,6 +53,6 @@ def replay_silver_files(store: Store, bronze: DataFrame, files_in_order: list[tu
         rows = to_silver(bronze.where(F.col(SOURCE_FILE) == name), run_ts)
         rows = rows.select(*[c for c in SILVER_COLUMNS if c in rows.columns])
         store.write_flights("silver", rows.withColumn("flight_year", F.year("FL_DATE")),
-                            [SOURCE_FILE, "flight_year"], rebalance=True)
+                            [SOURCE_FILE], rebalance=True)
         for mart in marts:
             refresh_mart(store, mart, run_ts)

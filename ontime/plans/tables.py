@@ -267,7 +267,7 @@ def append_per_file_marts(spark, tables_dir, run_ts=RUN_TS, max_files=0):
     if not store.exists(path):
         return marts.per_file_carrier_performance(_snap(spark, tables_dir).silver(), run_ts).drop(
             SOURCE_FILE).where(F.lit(False))
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop(SOURCE_FILE)
 
 
 def incremental_matches_full(spark, tables_dir, mart="carrier"):

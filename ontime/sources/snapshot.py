@@ -33,24 +33,10 @@ from ontime.schemas import (
 )
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer input splits than the
-    session has cores, as a small table stored in few row groups does.
-
-    The round-robin exchange sits above the scan, so column pruning and
-    pushed filters still apply and only the needed columns move. An input
-    large enough to have more splits than cores is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def listed_csv(listing: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
     """Listing rows directly under ``root`` whose name ends in lower-case .csv."""
     root = root if root.endswith("/") else root + "/"
-    rel = F.substring(F.col("source_path"), len(root) + 1, 1 << 20)
+    rel = F.substr(F.col("source_path"), F.lit(len(root) + 1))
     return listing.where(
         F.col("source_path").startswith(root)
         & ~rel.contains("/")
@@ -74,7 +60,7 @@ class Snapshot:
 
     def records(self) -> DataFrame:
         """The raw archive with columns in bronze order."""
-        df = spread_small_scan(self.table("flight_records"))
+        df = self.table("flight_records")
         cols = [SOURCE_FILE] + [c for c in RAW_COLUMNS if c in df.columns]
         extra = [c for c in df.columns if c not in cols]
         return df.select(*cols, *extra)

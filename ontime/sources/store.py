@@ -4,7 +4,8 @@ Layout under one root (any Hadoop-compatible URI)::
 
     bronze/flights   raw text rows, partitioned by _source_file
     bronze/ledger    file_name, processed_at
-    silver/flights   typed rows, partitioned by _source_file, flight_year
+    silver/flights   typed rows with their flight_year, partitioned by _source_file
+    silver/rejected  names of files that silver typing refused
     silver/ledger
     gold/ledger
     gold/carrier_month, gold/route_year     marts, partitioned by flight_year
@@ -120,6 +121,18 @@ class Store:
         ledger_rows.select("file_name", F.col("processed_at").cast("timestamp_ntz")).write.mode(
             "append").parquet(self.ledger_path(layer))
 
+    def read_rejected(self) -> DataFrame:
+        """Names of the files that silver refused so far."""
+        path = self.path("silver", "rejected")
+        if not self.exists(path):
+            return self.spark.createDataFrame([], "file_name string")
+        return self.spark.read.schema("file_name string").parquet(path)
+
+    def record_rejected(self, files: DataFrame) -> None:
+        """Add the names not yet recorded as refused."""
+        new = files.select("file_name").distinct().join(self.read_rejected(), "file_name", "left_anti")
+        new.write.mode("append").parquet(self.path("silver", "rejected"))
+
     # layer data ---------------------------------------------------------
     def read_flights(self, layer: str) -> DataFrame | None:
         """A layer's rows, or None before anything was written."""

@@ -8,11 +8,11 @@ from collections import Counter
 
 import pytest
 
-from ontime.operators.clean import PARTIAL_LIMIT_MAX, sample_rows_per_file
+from ontime.operators.clean import sample_rows_per_file
 from ontime.sources.snapshot import Snapshot
 
 
-@pytest.mark.parametrize("n", [1, 7, 500, PARTIAL_LIMIT_MAX + 1])
+@pytest.mark.parametrize("n", [1, 7, 500, 1001])
 def test_sample_counts_and_multiplicity(spark, data_dir, n):
     bronze = Snapshot(spark, os.path.join(data_dir, "sf0.01")).bronze()
     rows = [tuple(r) for r in bronze.collect()]
