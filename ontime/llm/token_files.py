@@ -8,6 +8,8 @@ documents, or only the counts, without touching the other ids.
 
 from __future__ import annotations
 
+import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -31,10 +33,14 @@ ENCODINGS = {"dictionary": {"parquet.enable.dictionary": "true"},
 REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
 ROWS_PER_BATCH = 256
+# An ASCII mark, apostrophes aside, right behind a letter or digit.
+_MARK_AFTER_WORD = re.compile(r"[!-&(-/:-@\[-`{-~](?<=[^\W_İ].)")
 
 
 @lru_cache(maxsize=2)
 def _loaded(tokenizer_json: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    # Spark already runs one task per core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Tokenizer.from_str(tokenizer_json), {}
 
 
@@ -42,14 +48,14 @@ def encode_words(texts: list[str], tokenizer_json: str) -> list[bytes]:
     """Ids of each text as packed 32-bit integers, without special tokens.
 
     Only for tokenizers that lower all letters, drop white space and never look
-    across it: each distinct stretch between blanks or line ends is then encoded
-    once, whatever its case.
+    across it, nor from a letter or digit to a mark: each distinct stretch is then
+    encoded once, whatever its case and the marks behind it.
     """
     tokenizer, known = _loaded(tokenizer_json)
     if len(known) > REMEMBERED:
         known.clear()
     lowered = [text.lower() if text.isascii() else text for text in texts]
-    split = [text.replace("\n", " ").split(" ") for text in lowered]
+    split = [_MARK_AFTER_WORD.sub(r" \g<0>", text.replace("\n", " ")).split(" ") for text in lowered]
     new = list(set().union(*split).difference(known))
     made = tokenizer.encode_batch_fast(new, add_special_tokens=False)
     known.update((word, array("i", encoding.ids).tobytes()) for word, encoding in zip(new, made))
