@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.operators.marts import CARRIER_MART, ROUTE_MART, aggregate_mart
-from ontime.schemas import CARRIER_KEYS, CONTRACT_COLUMNS, ROUTE_KEYS, SOURCE_FILE
+from ontime.schemas import CARRIER_KEYS, CAUSE_COLUMNS, CONTRACT_COLUMNS, ROUTE_KEYS, SOURCE_FILE
 
 MART_KEYS = {"carrier": CARRIER_KEYS, "route": ROUTE_KEYS}
 
@@ -140,3 +140,34 @@ def reconcile_mart_totals(silver: DataFrame) -> DataFrame:
             covered.cast("bigint").alias("silver_rows")))
     out = parts[0].unionByName(parts[1])
     return out.withColumn("ok", F.col("mart_flights") == F.col("silver_rows"))
+
+
+def _delay_rules() -> dict[str, tuple]:
+    """Per rule: which silver rows it applies to, and which of those break it."""
+    late = F.coalesce(F.col("ARR_DELAY") >= 15, F.lit(False))
+    causes = sum((F.col(c) for c in CAUSE_COLUMNS[1:]), F.col(CAUSE_COLUMNS[0]))
+    has_time = F.coalesce(*[F.col(c).cast("string") for c in ("DEP_TIME", "ARR_TIME", "DEP_DELAY", "ARR_DELAY")])
+    has_cause = F.greatest(*[F.abs(c) for c in CAUSE_COLUMNS]) > 0
+    return {
+        "cancelled_without_times": (F.coalesce(F.col("CANCELLED") == 1, F.lit(False)), has_time.isNotNull()),
+        "late_fully_explained": (late, F.abs(causes - F.col("ARR_DELAY")) > 0.001),
+        "no_cause_unless_late": (~late, has_cause),
+    }
+
+
+def delay_rule_breaks(silver: DataFrame) -> DataFrame:
+    """Silver rows that contradict a delay or cancellation rule, once per rule."""
+    broken = [F.when(applies & breaks, F.lit(rule)) for rule, (applies, breaks) in _delay_rules().items()]
+    return (silver.withColumn("rule", F.array_compact(F.array(*broken)))
+            .where(F.size("rule") > 0).withColumn("rule", F.explode("rule")))
+
+
+def check_delay_classification(silver: DataFrame) -> DataFrame:
+    """Per rule and carrier: the rows it applies to and those that break it."""
+    rules = _delay_rules()
+    counts = silver.groupBy(F.col("OP_CARRIER").alias("op_carrier")).agg(*[
+        F.struct(F.lit(rule).alias("rule"), F.count_if(applies).alias("checked"),
+                 F.count_if(applies & breaks).alias("broken")).alias(rule)
+        for rule, (applies, breaks) in rules.items()])
+    return (counts.select("op_carrier", F.explode(F.array(*rules)).alias("r"))
+            .where(F.col("r.checked") > 0).select("r.rule", "op_carrier", "r.checked", "r.broken"))

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ontime.functions.typing import parse_date, parse_double
+from ontime.operators.clean import files_with_malformed_values
 from ontime.operators.marts import CARRIER_MART
-from ontime.schemas import CAUSE_COLUMNS, CAUSE_NAMES, SOURCE_FILE, TRANSFORMED_AT
+from ontime.schemas import CARRIER_KEYS, CAUSE_COLUMNS, CAUSE_NAMES, SOURCE_FILE, TRANSFORMED_AT
 
 SLICE_COLUMNS = ["op_carrier", "flight_month", "total_flights", "cancelled_flights",
                  "avg_departure_delay", "total_weather_delay_mins"]
@@ -194,3 +196,137 @@ def cross_file_duplicate_rows(records: DataFrame) -> DataFrame:
                 .where(F.col("files") >= 2))
     return per_line.select("FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST",
                            "CRS_DEP_TIME", F.col("files").cast("bigint"), F.col("copies").cast("bigint"))
+
+
+def carrier_delay_on_shared_routes(silver: DataFrame) -> DataFrame:
+    """Each carrier's yearly departure delay beside that of its competitors
+    on the same directed routes.
+
+    Flight rows are summed once per (year, route, carrier); the competitors'
+    mean is the market's total less the carrier's own part. Routes flown by
+    one carrier only are left out.
+    """
+    market = ["flight_year", "ORIGIN", "DEST"]
+    own = (silver.where(F.col("OP_CARRIER").isNotNull() & F.col("ORIGIN").isNotNull()
+                        & F.col("DEST").isNotNull() & F.col("FL_DATE").isNotNull()
+                        & F.col("DEP_DELAY").isNotNull())
+           .groupBy(F.year("FL_DATE").alias("flight_year"), "ORIGIN", "DEST", "OP_CARRIER")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("DEP_DELAY").alias("delay")))
+    # A market's window holds one row per carrier flying the route.
+    whole = Window.partitionBy(*market)
+    peers = (own.withColumn("peer_n", F.sum("n").over(whole) - F.col("n"))
+             .withColumn("peer_delay", F.sum("delay").over(whole) - F.col("delay"))
+             .where(F.col("peer_n") > 0))
+    flights = F.sum("n")
+    return (peers.groupBy("flight_year", F.col("OP_CARRIER").alias("op_carrier"))
+            .agg(flights.alias("flights"), F.count(F.lit(1)).alias("markets"),
+                 (F.sum("delay") / flights).alias("avg_departure_delay"),
+                 (F.sum(F.col("n") * F.col("peer_delay") / F.col("peer_n")) / flights).alias("avg_peer_delay"))
+            .withColumn("excess_delay", F.col("avg_departure_delay") - F.col("avg_peer_delay")))
+
+
+def carrier_mart_without_resends(lines: DataFrame) -> DataFrame:
+    """The monthly carrier figures with lines of re-sent files counted once.
+
+    ``lines`` are raw text rows of files that silver accepted. A line counts
+    as often as the one file that holds it most often repeats it; its other
+    copies are reported in ``resent_flights``. Lines are compared by a
+    SHA-256 of all their fields, so only that digest and the measures are
+    shuffled.
+    """
+    fields = [F.col(c).cast("string") for c in lines.columns if c != SOURCE_FILE]
+    typed = lines.select(
+        SOURCE_FILE, F.unhex(F.sha2(F.to_json(F.array(*fields)), 256)).alias("line"),
+        parse_date("FL_DATE", "null").alias("day"), F.col("OP_CARRIER").alias("op_carrier"),
+        *[parse_double(c, "null").alias(c) for c in ("CANCELLED", "DEP_DELAY", "WEATHER_DELAY")])
+    values = ["line", "day", "op_carrier", "CANCELLED", "DEP_DELAY", "WEATHER_DELAY"]
+    counted = (typed.where(F.col("day").isNotNull() & F.col("op_carrier").isNotNull())
+               .groupBy(SOURCE_FILE, *values).agg(F.count(F.lit(1)).alias("copies"))
+               .groupBy(*values).agg(F.max("copies").alias("n"), F.sum("copies").alias("loaded")))
+    n = F.col("n")
+    return (counted.groupBy(F.year("day").alias("flight_year"), F.month("day").alias("flight_month"), "op_carrier")
+            .agg(F.sum("n").alias("total_flights"),
+                 F.sum(F.col("CANCELLED") * n).cast("bigint").alias("cancelled_flights"),
+                 F.try_divide(F.sum(F.col("DEP_DELAY") * n), F.sum(F.when(F.col("DEP_DELAY").isNotNull(), n)))
+                 .alias("avg_departure_delay"),
+                 F.sum(F.coalesce("WEATHER_DELAY", F.lit(0.0)) * n).alias("total_weather_delay_mins"),
+                 F.sum(F.col("loaded") - n).alias("resent_flights")))
+
+
+def carrier_month_revisions(silver: DataFrame) -> DataFrame:
+    """How each carrier-month's figures changed with every load that brought
+    rows of it.
+
+    Rows are summed per key and load first; the running totals are then taken
+    over a key's loads, never over its flights.
+    """
+    loads = (silver.where(CARRIER_MART.not_null_keys())
+             .select(*CARRIER_MART.key_columns(), F.col(TRANSFORMED_AT).alias("loaded_at"),
+                     "CANCELLED", "DEP_DELAY", "WEATHER_DELAY")
+             .groupBy(*CARRIER_KEYS, "loaded_at")
+             .agg(F.count(F.lit(1)).alias("new_flights"), F.sum("CANCELLED").alias("cancelled"),
+                  F.sum("DEP_DELAY").alias("delay"), F.count("DEP_DELAY").alias("delays"),
+                  F.sum("WEATHER_DELAY").alias("weather")))
+    in_order = Window.partitionBy(*CARRIER_KEYS).orderBy("loaded_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    revised = loads.select(
+        *CARRIER_KEYS, F.row_number().over(in_order).alias("revision"), "loaded_at", "new_flights",
+        F.sum("new_flights").over(so_far).alias("total_flights"),
+        F.sum("cancelled").over(so_far).cast("bigint").alias("cancelled_flights"),
+        F.try_divide(F.sum("delay").over(so_far), F.sum("delays").over(so_far)).alias("avg_departure_delay"),
+        F.sum("weather").over(so_far).alias("total_weather_delay_mins"))
+    return revised.withColumn(
+        "delay_change", F.col("avg_departure_delay") - F.lag("avg_departure_delay").over(in_order))
+
+
+def schedule_overrun_by_route(silver: DataFrame) -> DataFrame:
+    """How often each directed route takes longer than scheduled in a year,
+    and the minutes that nine flights in ten stay within.
+
+    Rows without both a scheduled and an actual time are left out. The
+    percentile is approximate with a rank error below 0.1% of the flights.
+    """
+    times = silver.where(F.col("FL_DATE").isNotNull() & F.col("ORIGIN").isNotNull() & F.col("DEST").isNotNull()).select(
+        F.year("FL_DATE").alias("flight_year"), F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest"),
+        parse_double("CRS_ELAPSED_TIME", "null").alias("scheduled"),
+        parse_double("ACTUAL_ELAPSED_TIME", "null").alias("actual"))
+    overrun = F.col("actual") - F.col("scheduled")
+    return (times.where(F.col("scheduled").isNotNull() & F.col("actual").isNotNull())
+            .groupBy("flight_year", "origin", "dest")
+            .agg(F.count(F.lit(1)).alias("flights"), F.avg("scheduled").alias("avg_scheduled_minutes"),
+                 F.avg((overrun > 0).cast("double")).alias("overrun_share"),
+                 F.percentile_approx(overrun, 0.9, 10000).alias("p90_overrun")))
+
+
+def trace_file_journey(listed: DataFrame, events: DataFrame, ledgers: DataFrame, raw: DataFrame) -> DataFrame:
+    """Every known file from landing to gold, and where it is held up.
+
+    ``listed`` are the landing folder's CSV files, ``events`` valid
+    announcements with ``published_at``, ``ledgers`` the entries of all
+    layers with their ``layer``, ``raw`` the archived text rows. Each source
+    is reduced to one row per file before they are brought together.
+    """
+    def stamp(layer: str):
+        return F.when(F.col("layer") == layer, F.col("processed_at"))
+
+    parts = [
+        listed.groupBy("file_name").agg(F.min("modified_at").alias("landed_at"))
+        .withColumn("is_listed", F.lit(True)),
+        events.groupBy("file_name").agg(F.min("published_at").alias("announced_at")),
+        ledgers.groupBy("file_name").agg(*[F.min(stamp(x)).alias(f"{x}_at") for x in ("bronze", "silver", "gold")]),
+        raw.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(F.count(F.lit(1)).alias("data_rows")),
+        files_with_malformed_values(raw).select(F.col(SOURCE_FILE).alias("file_name"), F.lit(True).alias("is_malformed")),
+    ]
+    known = parts[0]
+    for part in parts[1:]:
+        known = known.unionByName(part, allowMissingColumns=True)
+    stamps = ["landed_at", "announced_at", "bronze_at", "silver_at", "gold_at"]
+    files = known.where(F.col("file_name").isNotNull()).groupBy("file_name").agg(
+        *[F.max(c).alias(c) for c in [*stamps, "data_rows", "is_malformed", "is_listed"]])
+    status = (F.when(F.col("silver_at").isNotNull(), "loaded")
+              .when(F.col("bronze_at").isNotNull() & F.col("is_malformed"), "rejected")
+              .when(F.col("bronze_at").isNotNull(), "awaits_silver")
+              .when(F.col("is_listed"), "awaits_bronze")
+              .otherwise("unlisted"))
+    return files.select("file_name", *stamps, F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
+                        status.alias("status"))

@@ -494,3 +494,89 @@ k AS (SELECT *, CAST(row_number() OVER (PARTITION BY flight_year, op_carrier
 SELECT flight_year, op_carrier, rank, origin, dest, CAST(flights AS BIGINT) AS flights,
        CAST(flights AS DOUBLE) / total AS share
 FROM k WHERE rank <= 5"""
+
+CARRIER_DELAY_ON_SHARED_ROUTES = _WITH + """
+, f AS (SELECT CAST(year(FL_DATE) AS INTEGER) AS y, ORIGIN AS o, DEST AS d, OP_CARRIER AS c, DEP_DELAY AS v
+  FROM silver WHERE FL_DATE IS NOT NULL AND ORIGIN IS NOT NULL AND DEST IS NOT NULL
+    AND OP_CARRIER IS NOT NULL AND DEP_DELAY IS NOT NULL),
+g AS (SELECT DISTINCT y, o, d, c FROM f),
+peer AS (SELECT g.y, g.o, g.d, g.c, avg(f.v) AS p FROM g JOIN f ON f.y = g.y AND f.o = g.o AND f.d = g.d AND f.c <> g.c
+  GROUP BY ALL)
+SELECT f.y AS flight_year, f.c AS op_carrier, count(*) AS flights, count(DISTINCT (f.o, f.d)) AS markets,
+       avg(f.v) AS avg_departure_delay, avg(p) AS avg_peer_delay, avg(f.v) - avg(p) AS excess_delay
+FROM f JOIN peer ON peer.y = f.y AND peer.o = f.o AND peer.d = f.d AND peer.c = f.c GROUP BY 1, 2"""
+
+CARRIER_MART_WITHOUT_RESENDS = _WITH + """
+, lines AS (SELECT r.* FROM flight_records r WHERE _source_file IN (SELECT file_name FROM bl)
+    AND _source_file IN (SELECT file_name FROM sl)),
+per_file AS (SELECT *, count(*) AS copies FROM lines GROUP BY ALL),
+counted AS (SELECT * EXCLUDE (_source_file, copies), max(copies) AS n, sum(copies) AS loaded FROM per_file GROUP BY ALL),
+typed AS (SELECT TRY_CAST(FL_DATE AS DATE) AS day, OP_CARRIER AS c, TRY_CAST(trim(CANCELLED) AS DOUBLE) AS x,
+    TRY_CAST(trim(DEP_DELAY) AS DOUBLE) AS v, coalesce(TRY_CAST(trim(WEATHER_DELAY) AS DOUBLE), 0) AS w, n, loaded
+  FROM counted)
+SELECT CAST(year(day) AS INTEGER) AS flight_year, CAST(month(day) AS INTEGER) AS flight_month, c AS op_carrier,
+       CAST(sum(n) AS BIGINT) AS total_flights, CAST(sum(x * n) AS BIGINT) AS cancelled_flights,
+       sum(v * n) / sum(n) FILTER (v IS NOT NULL) AS avg_departure_delay,
+       sum(w * n) AS total_weather_delay_mins, CAST(sum(loaded - n) AS BIGINT) AS resent_flights
+FROM typed WHERE day IS NOT NULL AND c IS NOT NULL GROUP BY 1, 2, 3"""
+
+CARRIER_MONTH_REVISIONS = _WITH + """
+, f AS (SELECT CAST(year(FL_DATE) AS INTEGER) AS y, CAST(month(FL_DATE) AS INTEGER) AS m, OP_CARRIER AS c, *
+  FROM silver WHERE FL_DATE IS NOT NULL AND OP_CARRIER IS NOT NULL),
+loads AS (SELECT y, m, c, _transformed_at AS t, count(*) AS fresh FROM f GROUP BY ALL),
+r AS (SELECT l.y, l.m, l.c, l.t, any_value(l.fresh) AS fresh, count(*) AS total,
+    CAST(sum(CANCELLED) AS BIGINT) AS cancelled, avg(DEP_DELAY) AS delay, sum(WEATHER_DELAY) AS weather
+  FROM loads l JOIN f ON f.y = l.y AND f.m = l.m AND f.c = l.c AND f._transformed_at <= l.t GROUP BY ALL)
+SELECT y AS flight_year, m AS flight_month, c AS op_carrier, CAST(row_number() OVER k AS INTEGER) AS revision,
+       t AS loaded_at, fresh AS new_flights, total AS total_flights, cancelled AS cancelled_flights,
+       delay AS avg_departure_delay, weather AS total_weather_delay_mins, delay - lag(delay) OVER k AS delay_change
+FROM r WINDOW k AS (PARTITION BY y, m, c ORDER BY t)"""
+
+SCHEDULE_OVERRUN_BY_ROUTE = _WITH + f"""
+, f AS (SELECT FL_DATE, ORIGIN, DEST, {_num("CRS_ELAPSED_TIME")} AS s, {_num("ACTUAL_ELAPSED_TIME")} AS a FROM silver)
+SELECT CAST(year(FL_DATE) AS INTEGER) AS flight_year, ORIGIN AS origin, DEST AS dest, count(*) AS flights,
+       avg(s) AS avg_scheduled_minutes, avg(CASE WHEN a > s THEN 1.0 ELSE 0.0 END) AS overrun_share,
+       quantile_disc(a - s, 0.9) AS p90_overrun
+FROM f WHERE FL_DATE IS NOT NULL AND ORIGIN IS NOT NULL AND DEST IS NOT NULL AND s IS NOT NULL AND a IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+CHECK_DELAY_CLASSIFICATION = _WITH + """
+, f AS (SELECT *, CARRIER_DELAY + WEATHER_DELAY + NAS_DELAY + SECURITY_DELAY + LATE_AIRCRAFT_DELAY AS causes FROM silver),
+r AS (
+  SELECT 'cancelled_without_times' AS rule, OP_CARRIER AS op_carrier, DEP_TIME IS NOT NULL OR ARR_TIME IS NOT NULL
+      OR DEP_DELAY IS NOT NULL OR ARR_DELAY IS NOT NULL AS bad FROM f WHERE CANCELLED = 1
+  UNION ALL SELECT 'late_fully_explained', OP_CARRIER, abs(causes - ARR_DELAY) > 0.001 FROM f WHERE ARR_DELAY >= 15
+  UNION ALL SELECT 'no_cause_unless_late', OP_CARRIER, CARRIER_DELAY <> 0 OR WEATHER_DELAY <> 0 OR NAS_DELAY <> 0
+      OR SECURITY_DELAY <> 0 OR LATE_AIRCRAFT_DELAY <> 0 FROM f WHERE ARR_DELAY IS NULL OR ARR_DELAY < 15)
+SELECT rule, op_carrier, count(*) AS checked, count(*) FILTER (bad) AS broken FROM r GROUP BY 1, 2"""
+
+REFUSED_RUN_REQUESTS = _DECODED + f"""
+SELECT DISTINCT 'kafka_' || replace(event_id, ':', '_') AS run_id, event_id, file_name,
+       coalesce(source_path, '') AS source_path
+FROM e WHERE {_VALID} AND file_name NOT IN (SELECT file_name FROM landing_files
+  WHERE starts_with(source_path, '/landing/flights/') AND strpos(substr(source_path, 18), '/') = 0
+    AND suffix(file_name, '.csv'))"""
+
+_BAD_TYPED = " OR ".join(
+    [f"(FL_DATE IS NOT NULL AND ({_DATE_OK}) IS NULL)"]
+    + [_bad_num(c) for c in ["DEP_DELAY", "ARR_DELAY", "CANCELLED", "DIVERTED", "CARRIER_DELAY", "WEATHER_DELAY",
+                             "NAS_DELAY", "SECURITY_DELAY", "LATE_AIRCRAFT_DELAY"]])
+
+TRACE_FILE_JOURNEY = _DECODED + f"""
+, ann AS (SELECT e.file_name, min(published_at) AS t FROM e JOIN file_events USING (msg_offset) WHERE {_VALID} GROUP BY 1),
+listed AS (SELECT file_name, min(modified_at) AS t FROM landing_files
+  WHERE starts_with(source_path, '/landing/flights/') AND strpos(substr(source_path, 18), '/') = 0
+    AND suffix(file_name, '.csv') GROUP BY 1),
+log AS (SELECT file_name, timezone('UTC', min(processed_at) FILTER (layer = 'bronze')) AS b,
+    timezone('UTC', min(processed_at) FILTER (layer = 'silver')) AS s,
+    timezone('UTC', min(processed_at) FILTER (layer = 'gold')) AS g FROM processed_log GROUP BY 1),
+rec AS (SELECT _source_file AS file_name, count(*) AS n, bool_or({_BAD_TYPED}) AS bad FROM flight_records GROUP BY 1),
+names AS (SELECT file_name FROM ann UNION SELECT file_name FROM listed UNION SELECT file_name FROM log
+  UNION SELECT file_name FROM rec)
+SELECT names.file_name, listed.t AS landed_at, ann.t AS announced_at, b AS bronze_at, s AS silver_at, g AS gold_at,
+       coalesce(n, 0) AS data_rows,
+       CASE WHEN s IS NOT NULL THEN 'loaded' WHEN b IS NOT NULL AND bad THEN 'rejected'
+            WHEN b IS NOT NULL THEN 'awaits_silver' WHEN listed.file_name IS NOT NULL THEN 'awaits_bronze'
+            ELSE 'unlisted' END AS status
+FROM names LEFT JOIN listed USING (file_name) LEFT JOIN ann USING (file_name) LEFT JOIN log USING (file_name)
+  LEFT JOIN rec USING (file_name) WHERE names.file_name IS NOT NULL"""

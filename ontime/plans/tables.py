@@ -36,6 +36,7 @@ from ontime.sources.listing import select_target_files as _select_target_files
 from ontime.sources.snapshot import Snapshot
 from ontime.sources.store import Store
 from ontime.streaming import events as ev
+from ontime.streaming.refresh import refused_requests
 
 RUN_TS = DEFAULT_RUN_TS
 
@@ -383,6 +384,37 @@ def carrier_route_share(spark, tables_dir, k=5):
     return reports.carrier_route_share(_snap(spark, tables_dir).silver(), k)
 
 
+def carrier_delay_on_shared_routes(spark, tables_dir):
+    """Each carrier's delay against its competitors on the same routes."""
+    return reports.carrier_delay_on_shared_routes(_snap(spark, tables_dir).silver())
+
+
+def carrier_mart_without_resends(spark, tables_dir):
+    """The carrier mart with flights of re-sent files counted once."""
+    s = _snap(spark, tables_dir)
+    loaded = s.ledger("bronze").join(s.ledger("silver"), "file_name", "left_semi")
+    return reports.carrier_mart_without_resends(clean.filter_source_files(s.records(), loaded))
+
+
+def carrier_month_revisions(spark, tables_dir):
+    """Each carrier-month's figures after every silver load that touched it."""
+    return reports.carrier_month_revisions(_snap(spark, tables_dir).silver())
+
+
+def schedule_overrun_by_route(spark, tables_dir):
+    """How far each route runs over its scheduled time."""
+    return reports.schedule_overrun_by_route(_snap(spark, tables_dir).silver())
+
+
+def trace_file_journey(spark, tables_dir):
+    """Every file's way through the layers and where it waits."""
+    s = _snap(spark, tables_dir)
+    events = ev.validate_file_events(s.events()).join(
+        s.events().select("msg_offset", "published_at"), "msg_offset")
+    ledgers = s.ledgers().withColumn("processed_at", ntz_as_utc(F.col("processed_at")))
+    return reports.trace_file_journey(s.listed_csv(), events, ledgers, s.records())
+
+
 def delay_cause_breakdown(spark, tables_dir):
     """Delay minutes and shares per cause, carrier and month."""
     return reports.delay_cause_breakdown(_snap(spark, tables_dir).silver())
@@ -437,6 +469,15 @@ def check_monthly_volume(spark, tables_dir, lo=60, hi=80):
     return quality.check_monthly_volume(_snap(spark, tables_dir).carrier_mart(), lo, hi)
 
 
+def check_delay_classification(spark, tables_dir):
+    """Delay and cancellation rules per carrier; the offending silver rows are
+    written to a table of their own."""
+    silver = _snap(spark, tables_dir).silver()
+    folder = new_run_folder(spark, "delay-rules")
+    quality.delay_rule_breaks(silver).write.parquet(f"{folder}/delay_rule_breaks")
+    return quality.check_delay_classification(silver)
+
+
 def reconcile_layer_counts(spark, tables_dir):
     """Per bronze-logged file: bronze rows against silver rows."""
     s = _snap(spark, tables_dir)
@@ -485,6 +526,13 @@ def run_requests_stream(spark, tables_dir, now_ts=RUN_TS):
     return _drain(ev.run_requests(_topic(spark, tables_dir), now_ts), "requests", spark)
 
 
+def refused_run_requests(spark, tables_dir, now_ts=RUN_TS):
+    """Run requests that name no listed CSV file, from the topic as a stream."""
+    s = _snap(spark, tables_dir)
+    requests = ev.run_requests(_topic(spark, tables_dir), now_ts)
+    return _drain(refused_requests(requests, s.listing(), s.landing_root), "refused", spark)
+
+
 def _new_csv_files(s: Snapshot, baseline_at: _dt.datetime, listing: DataFrame) -> DataFrame:
     baseline = s.listed_csv().where(F.col("modified_at") <= utc_ts(baseline_at))
     fresh = listing.where(F.col("modified_at") > utc_ts(baseline_at))
