@@ -580,3 +580,22 @@ SELECT names.file_name, listed.t AS landed_at, ann.t AS announced_at, b AS bronz
             ELSE 'unlisted' END AS status
 FROM names LEFT JOIN listed USING (file_name) LEFT JOIN ann USING (file_name) LEFT JOIN log USING (file_name)
   LEFT JOIN rec USING (file_name) WHERE names.file_name IS NOT NULL"""
+
+REPAIR_CARRIER_MART = _WITH + """
+, d AS (SELECT DISTINCT * FROM carrier_month_state),
+k AS (SELECT * FROM d WHERE flight_year IS NOT NULL AND flight_month IS NOT NULL AND op_carrier IS NOT NULL),
+twice AS (SELECT flight_year, flight_month, op_carrier FROM k GROUP BY ALL HAVING count(*) > 1),
+rows AS (SELECT s.* FROM silver s JOIN twice t ON t.flight_year = year(s.FL_DATE)
+  AND t.flight_month = month(s.FL_DATE) AND t.op_carrier = s.OP_CARRIER),
+fresh AS (""" + _CARRIER_AGG + """)
+SELECT * FROM k WHERE (flight_year, flight_month, op_carrier) NOT IN (SELECT (flight_year, flight_month, op_carrier) FROM twice)
+UNION ALL SELECT *, TIMESTAMPTZ '2020-07-01 00:00:00+00' FROM fresh"""
+
+UNDO_SILVER_LOADS = _WITH + """
+, gone AS (SELECT DISTINCT year(FL_DATE) AS y, month(FL_DATE) AS m, OP_CARRIER AS c FROM silver
+  WHERE _transformed_at >= TIMESTAMPTZ '2019-09-01 00:00:00+00' AND FL_DATE IS NOT NULL AND OP_CARRIER IS NOT NULL),
+rows AS (SELECT s.* FROM silver s JOIN gone ON y = year(FL_DATE) AND m = month(FL_DATE) AND c = OP_CARRIER
+  WHERE _transformed_at < TIMESTAMPTZ '2019-09-01 00:00:00+00'),
+fresh AS (""" + _CARRIER_AGG + """)
+SELECT s.* FROM carrier_month_state s ANTI JOIN gone ON y = flight_year AND m = flight_month AND c = op_carrier
+UNION ALL SELECT *, TIMESTAMPTZ '2020-07-01 00:00:00+00' FROM fresh"""

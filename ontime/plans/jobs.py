@@ -21,8 +21,8 @@ from ontime.operators.incremental import (
     changed_keys,
     changed_since,
     high_water_mark,
+    retain_untouched,
     rows_for_keys,
-    upsert_by_key,
 )
 from ontime.operators.marts import (
     MARTS,
@@ -76,14 +76,12 @@ def _conform_bronze(raw: DataFrame, run_ts: _dt.datetime) -> DataFrame:
 
 
 def ingest_bronze(store: Store, landing: str, run_ts: _dt.datetime,
-                  target: str | None = None, listing: DataFrame | None = None,
-                  fail_before_ledger: bool = False) -> LoadResult:
+                  target: str | None = None, listing: DataFrame | None = None) -> LoadResult:
     """Load every pending CSV file of ``landing`` (or one ``target``) into
     bronze once: values as text, bound by each file's header names, tagged
     with the file's base name and ``run_ts``.
 
     ``listing`` replaces the folder scan when the caller already has one.
-    ``fail_before_ledger`` stops after the data write, as a crash would.
     """
     spark = store.spark
     if listing is None:
@@ -99,24 +97,22 @@ def ingest_bronze(store: Store, landing: str, run_ts: _dt.datetime,
     raw = read_raw_csv(spark, pending_df)
     if raw is not None:
         store.write_flights("bronze", _conform_bronze(raw, run_ts), [SOURCE_FILE])
-    if fail_before_ledger:
-        raise RuntimeError("load stopped before the ledger write")
     store.record_processed("bronze", pending_df, run_ts)
     result.logged = result.files
     return result
 
 
 def refine_silver(store: Store, run_ts: _dt.datetime, max_files: int = 0,
-                  sample_rows: int = 0, fail_before_ledger: bool = False,
-                  bronze: DataFrame | None = None) -> LoadResult:
+                  sample_rows: int = 0, bronze: DataFrame | None = None) -> LoadResult:
     """Type every pending bronze file into silver and log it.
 
     A file holding a value silver typing rejects loads nothing, is reported
     in ``rejected`` and stays pending. With ``sample_rows`` only that many
     rows per file are written, replacing an earlier sample, and the file is
     not logged. Files refused by an earlier run do not count towards
-    ``max_files`` and are tried again only by a run without it. ``bronze`` reads bronze rows from another source than the
-    store (such as an exported snapshot).
+    ``max_files`` and are tried again only by a run without it. ``bronze``
+    reads bronze rows from another source than the store (such as an exported
+    snapshot).
     """
     spark = store.spark
     bronze_ledger = store.read_ledger("bronze")
@@ -144,14 +140,14 @@ def refine_silver(store: Store, run_ts: _dt.datetime, max_files: int = 0,
         silver = silver.select(*[c for c in SILVER_COLUMNS if c in silver.columns], *extra)
         store.write_flights("silver", silver.withColumn("flight_year", F.year("FL_DATE")),
                             [SOURCE_FILE], rebalance=True)
-    if fail_before_ledger:
-        raise RuntimeError("load stopped before the ledger write")
-    if not sample_rows:
-        loaded = [n for n in names if n not in set(result.rejected)]
-        if loaded:
-            store.record_processed("silver", spark.createDataFrame([(n,) for n in loaded], "file_name string"),
-                                   run_ts)
-        result.logged = loaded
+    loaded = [n for n in names if n not in set(result.rejected)]
+    if loaded:
+        files = spark.createDataFrame([(n,) for n in loaded], "file_name string")
+        if sample_rows:
+            store.record_sampled(files, run_ts)
+        else:
+            store.record_processed("silver", files, run_ts)
+            result.logged = loaded
     return result
 
 
@@ -165,69 +161,134 @@ def silver_rows(store: Store, silver: DataFrame | None = None) -> DataFrame | No
 
 def build_mart(store: Store, mart: str, run_ts: _dt.datetime,
                silver: DataFrame | None = None) -> DataFrame:
-    """Full build of one mart from all silver rows, replacing it."""
-    spec = MARTS[mart]
+    """Full build of one mart from all silver rows, replacing it, followed by
+    the not-null checks of its keys (``Store.path("gold", "checks")``)."""
+    # The mark is taken before the rows: a load that finishes in between is
+    # counted again by the next refresh rather than missed.
+    loads = store.silver_loads() if silver is None else silver.select(F.col(TRANSFORMED_AT).alias("loaded_at"))
+    seen = _latest(loads)
     silver = silver_rows(store, silver)
     if silver is None:
         raise RuntimeError("silver is empty; nothing to build")
-    store.write_mart(mart, aggregate_mart(silver, spec, run_ts), full=True)
-    seen = _latest_load(silver)
-    if seen is not None:
-        store.write_mark(mart, seen)
+    store.write_mart(mart, aggregate_mart(silver, MARTS[mart], run_ts), mark=seen)
+    check_marts(store, [mart], run_ts)
     return store.read_mart(mart)
 
 
-def _latest_load(silver: DataFrame) -> _dt.datetime | None:
-    """The latest stamp among ``silver``: what a mart has taken in so far."""
-    latest = silver.agg(F.unix_micros(F.max(TRANSFORMED_AT))).first()[0]
-    return None if latest is None else (
-        _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=latest))
+def check_marts(store: Store, marts: list[str], run_ts: _dt.datetime) -> DataFrame:
+    """Run the not-null checks on the marts' keys and keep the report."""
+    report = check_not_null({m: store.read_mart(m) for m in marts}).withColumn("checked_at", utc_ts(run_ts))
+    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("mart", "checked_at").parquet(store.path("gold", "checks")))
+    return report.drop("checked_at")
+
+
+def _latest(loads: DataFrame) -> _dt.datetime | None:
+    micros = loads.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    return None if micros is None else (
+        _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros))
+
+
+def _mark(store: Store, mart: str) -> _dt.datetime:
+    """The latest load the mart has taken in, or its own latest stamp when it
+    was stored without one."""
+    return store.read_mark(mart) or _latest(
+        high_water_mark(store.read_mart(mart)).withColumnRenamed("mark", "loaded_at"))
+
+
+def upsert_mart(store: Store, mart: str, keys: DataFrame, delta: DataFrame,
+                mark: _dt.datetime | None = None) -> DataFrame:
+    """Replace the mart rows of ``keys`` by ``delta``.
+
+    Only the flight years among the keys are rewritten; rows of other keys in
+    those years are carried over with their stamps. Without ``mark`` the
+    mart's own is kept.
+    """
+    mark = mark or _mark(store, mart)
+    years = sorted(r["flight_year"] for r in keys.select("flight_year").distinct().collect())
+    if years:
+        old = store.read_mart(mart).where(F.col("flight_year").isin(years))
+        merged = retain_untouched(old, keys, MARTS[mart].keys).unionByName(delta)
+        store.write_mart(mart, merged, mark=mark, years=years)
+    return store.read_mart(mart)
 
 
 def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime,
-                 silver: DataFrame | None = None, fail_before_mark: bool = False) -> DataFrame:
-    """Recompute the groups touched by silver rows newer than the mark.
-
-    The mark is the one stored after the previous refresh, or the mart's own
-    latest stamp when none was stored. Touched groups are recomputed from
-    their whole silver history and upserted; only their flight years are
-    rewritten, and rows of other keys in those years are carried over with
-    their stamps. The mark is written after the data. ``silver`` reads
-    silver rows from another source than the store. ``fail_before_mark``
-    stops after the data write, as a crash would; a rerun recomputes the
-    same groups from the old mark and gives the same mart.
+                 silver: DataFrame | None = None) -> DataFrame:
+    """Recompute the groups touched by silver loads newer than the mark.
+
+    The silver ledger names the new loads, so only their partitions are read
+    to find the touched keys, and nothing at all when there are none. Touched
+    groups are recomputed from their whole silver history. The mark moves to
+    the latest load taken in, not to this run's time, so a load that is
+    stamped earlier but finishes later is still counted. ``silver`` reads
+    silver rows from another source than the store.
     """
     spec = MARTS[mart]
+    if store.read_mart(mart) is None:
+        return store.read_mart(mart) if silver_rows(store, silver) is None else build_mart(
+            store, mart, run_ts, silver)
+    new = store.silver_loads().where(F.col("loaded_at") > utc_ts(mark := _mark(store, mart)))
+    seen = _latest(new)
     silver = silver_rows(store, silver)
-    target = store.read_mart(mart)
-    if silver is None:
-        return target
-    if target is None:
-        return build_mart(store, mart, run_ts, silver)
-    mark = store.read_mark(mart)
-    bound = utc_ts(mark) if mark is not None else high_water_mark(target).scalar()
-    # The touched keys (one row per touched group) are read twice: for the
-    # touched years and for the recompute. Cached, they are computed once;
-    # a lost block is recomputed from lineage.
-    # The mark moves to the latest load seen here, not to this run's time, so
-    # a load that is stamped earlier but finishes later is still taken in.
-    changed = changed_since(silver, bound)
-    seen = _latest_load(changed)
+    if seen is None or silver is None:
+        return store.read_mart(mart)
+    changed = filter_source_files(changed_since(silver, mark), new)
+    # One row per touched group, read for the years, the history and the rows
+    # to replace. A lost cached block is computed again.
     keys = changed_keys(changed, spec).cache()
-    years = sorted(r["flight_year"] for r in keys.select("flight_year").distinct().collect())
-    if not years:
-        keys.unpersist()
-        return target
-    # Both scans below are pruned to the touched flight years.
-    history = rows_for_keys(silver.where(F.col("flight_year").isin(years)), keys, spec)
-    delta = aggregate_mart(history, spec, run_ts)
-    touched_target = target.where(F.col("flight_year").isin(years))
-    merged = upsert_by_key(touched_target, delta, spec.keys)
-    store.write_mart(mart, merged)
+    delta = aggregate_mart(rows_for_keys(silver, keys, spec), spec, run_ts)
+    refreshed = upsert_mart(store, mart, keys, delta, seen)
     keys.unpersist()
-    if fail_before_mark:
-        raise RuntimeError("refresh stopped before the mark write")
-    store.write_mark(mart, seen)
+    return refreshed
+
+
+def undo_silver_loads(store: Store, since: _dt.datetime, run_ts: _dt.datetime,
+                      silver: DataFrame | None = None) -> None:
+    """Take every silver load from ``since`` on out of silver and the marts,
+    and make its files pending again.
+
+    The marts are corrected first, from the rows that stay. The files leave
+    silver and both ledgers in one write at the end, so a run that died can be
+    repeated.
+    """
+    undone = store.silver_loads().where(F.col("loaded_at") >= utc_ts(since)).select("file_name").distinct()
+    rows = silver_rows(store, silver)
+    if rows is not None:
+        names = undone.withColumnRenamed("file_name", SOURCE_FILE)
+        staying = rows.join(names, SOURCE_FILE, "left_anti")
+        for mart, spec in MARTS.items():
+            if store.read_mart(mart) is None:
+                continue
+            keys = changed_keys(rows.join(names, SOURCE_FILE, "left_semi"), spec).cache()
+            upsert_mart(store, mart, keys, aggregate_mart(rows_for_keys(staying, keys, spec), spec, run_ts))
+            keys.unpersist()
+    store.record_undone(undone, run_ts)
+
+
+def repair_mart(store: Store, mart: str, run_ts: _dt.datetime, silver: DataFrame | None = None) -> DataFrame:
+    """Make the keys of a stored mart complete and unique again.
+
+    Equal rows become one. Rows with a NULL key part and all rows of a key
+    that still repeats move to ``gold/quarantine/<mart>`` with the reason;
+    repeated keys are then recomputed from silver, or left out when silver
+    does not hold them.
+    """
+    spec = MARTS[mart]
+    rows = store.read_mart(mart).distinct()
+    has_null = F.greatest(*[F.col(k).isNull() for k in spec.keys])
+    keyed = rows.where(~has_null)
+    repeated = keyed.groupBy(*spec.keys).count().where(F.col("count") > 1).select(*spec.keys)
+    bad = (rows.where(has_null).withColumn("reason", F.lit("null_key"))
+           .unionByName(keyed.join(repeated, spec.keys, "left_semi").withColumn("reason", F.lit("repeated_key"))))
+    (bad.withColumn("repaired_at", utc_ts(run_ts)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("repaired_at")
+     .parquet(store.path("gold", "quarantine", mart)))
+    good = retain_untouched(keyed, repeated, spec.keys)
+    silver = silver_rows(store, silver)
+    if silver is not None:
+        good = good.unionByName(aggregate_mart(rows_for_keys(silver, repeated, spec), spec, run_ts))
+    store.write_mart(mart, good, mark=_mark(store, mart))
     return store.read_mart(mart)
 
 
@@ -283,7 +344,7 @@ def run_pipeline(store: Store, landing: str, run_ts: _dt.datetime,
     store.init_layers()
     bronze = ingest_bronze(store, landing, run_ts, target=target, listing=listing)
     silver = refine_silver(store, run_ts)
-    carrier = refresh_mart(store, "carrier", run_ts)
-    route = refresh_mart(store, "route", run_ts)
-    checks = check_not_null({"carrier": carrier, "route": route})
+    for mart in MARTS:
+        refresh_mart(store, mart, run_ts)
+    checks = check_marts(store, list(MARTS), run_ts)
     return RunReport(bronze=bronze, silver=silver, checks=checks)

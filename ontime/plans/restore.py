@@ -33,7 +33,7 @@ def restore_store(snapshot: Snapshot, store: Store, layers=("bronze", "silver"),
         store.write_flights("silver", silver, [SOURCE_FILE], rebalance=True)
     for mart in marts:
         table = snapshot.carrier_mart() if mart == "carrier" else snapshot.route_mart()
-        store.write_mart(mart, table, full=True)
+        store.write_mart(mart, table)
     return store
 
 
@@ -43,8 +43,11 @@ def replay_silver_files(store: Store, bronze: DataFrame, files_in_order: list[tu
 
     ``files_in_order`` pairs each file name with its run time; run times must
     increase strictly. Each run types that file's bronze rows into silver
-    stamped with its run time, then refreshes every mart with it.
+    stamped with its run time, then refreshes every mart with it. The rows are
+    split by file once, so a run reads its own file only.
     """
+    store.write_flights("bronze", bronze, [SOURCE_FILE], rebalance=True)
+    bronze = store.read_flights("bronze")
     last = None
     for name, run_ts in files_in_order:
         if last is not None and run_ts <= last:
@@ -54,5 +57,6 @@ def replay_silver_files(store: Store, bronze: DataFrame, files_in_order: list[tu
         rows = rows.select(*[c for c in SILVER_COLUMNS if c in rows.columns])
         store.write_flights("silver", rows.withColumn("flight_year", F.year("FL_DATE")),
                             [SOURCE_FILE], rebalance=True)
+        store.record_processed("silver", store.spark.createDataFrame([(name,)], "file_name string"), run_ts)
         for mart in marts:
             refresh_mart(store, mart, run_ts)

@@ -245,7 +245,7 @@ def build_route_mart(spark, tables_dir, run_ts=RUN_TS):
 def _refresh(spark, tables_dir, mart, run_ts):
     snap = _snap(spark, tables_dir)
     store = restore_store(snap, _fresh_store(spark, f"refresh-{mart}"),
-                          layers=(), ledgers=(), marts=(mart,))
+                          layers=(), ledgers=("silver",), marts=(mart,))
     return jobs.refresh_mart(store, mart, run_ts, silver=snap.silver())
 
 
@@ -259,6 +259,21 @@ def refresh_route_mart(spark, tables_dir, run_ts=RUN_TS):
     return _refresh(spark, tables_dir, "route", run_ts)
 
 
+def repair_carrier_mart(spark, tables_dir, run_ts=RUN_TS):
+    """The stored carrier mart with complete, unique keys."""
+    snap = _snap(spark, tables_dir)
+    store = restore_store(snap, _fresh_store(spark, "repair"), layers=(), ledgers=(), marts=("carrier",))
+    return jobs.repair_mart(store, "carrier", run_ts, silver=snap.silver())
+
+
+def undo_silver_loads(spark, tables_dir, since=_dt.datetime(2019, 9, 1), run_ts=RUN_TS):
+    """The carrier mart after the silver loads from ``since`` on were undone."""
+    snap = _snap(spark, tables_dir)
+    store = restore_store(snap, _fresh_store(spark, "undo"), layers=(), marts=("carrier", "route"))
+    jobs.undo_silver_loads(store, since, run_ts, silver=snap.silver())
+    return store.read_mart("carrier")
+
+
 def append_per_file_marts(spark, tables_dir, run_ts=RUN_TS, max_files=0):
     """Carrier rows the older per-file gold step appends."""
     snap = _snap(spark, tables_dir)
@@ -335,10 +350,13 @@ def retain_untouched(spark, tables_dir):
 
 
 def upsert_by_key(spark, tables_dir, run_ts=RUN_TS):
-    """The carrier mart with the touched keys recomputed and replaced."""
+    """The stored carrier mart after its touched keys were recomputed and the
+    flight years that hold them rewritten."""
     s = _snap(spark, tables_dir)
-    delta = marts.aggregate_mart(incremental.rows_for_keys(s.silver(), _touched(s)), CARRIER_MART, run_ts)
-    return incremental.upsert_by_key(s.carrier_mart(), delta, CARRIER_KEYS)
+    store = restore_store(s, _fresh_store(spark, "upsert"), layers=(), ledgers=(), marts=("carrier",))
+    keys = _touched(s).cache()
+    delta = marts.aggregate_mart(incremental.rows_for_keys(s.silver(), keys), CARRIER_MART, run_ts)
+    return jobs.upsert_mart(store, "carrier", keys, delta)
 
 
 # reports -------------------------------------------------------------------------

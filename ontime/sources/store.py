@@ -2,38 +2,44 @@
 
 Layout under one root (any Hadoop-compatible URI)::
 
+    <layer>/columns  every column the layer's rows have had, so reads merge no footers
     bronze/flights   raw text rows, partitioned by _source_file
     bronze/ledger    file_name, processed_at
     silver/flights   typed rows with their flight_year, partitioned by _source_file
     silver/rejected  names of files that silver typing refused
+    silver/sampled   files loaded as samples, which the ledger leaves out
+    silver/undone    files whose silver rows up to a time no longer count
     silver/ledger
     gold/ledger
-    gold/carrier_month, gold/route_year     marts, partitioned by flight_year
-    gold/marks/<mart>                       high-water mark, written last
+    gold/carrier_month, gold/route_year     marts by version and flight_year
+    gold/marks/<mart>                       high-water mark and current versions, written last
     gold/per_file_carrier, gold/per_file_route   older per-file aggregates
 
 Data writes replace whole partitions (dynamic partition overwrite), so a
 retried load of a file rewrites that file's partition instead of adding a
 second copy. Ledger entries are appended only after the data is written.
+A mart's years are written beside the old ones; readers see them once the
+mark that names them is complete, so a job that dies changes nothing.
 """
 
 from __future__ import annotations
 
-import contextlib
 import datetime as _dt
 import posixpath
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ontime.functions.typing import ntz_ts, utc_ts
+from ontime.functions.typing import ntz_as_utc, ntz_ts, utc_ts
 from ontime.schemas import (
     CARRIER_MART_SCHEMA,
     LAYERS,
     LEDGER_SCHEMA,
     ROUTE_MART_SCHEMA,
     SOURCE_FILE,
+    TRANSFORMED_AT,
 )
 
 MART_TABLES = {"carrier": "carrier_month", "route": "route_year"}
@@ -44,17 +50,6 @@ class LedgerReadError(RuntimeError):
     """A ledger exists but could not be read."""
 
 
-@contextlib.contextmanager
-def _string_partitions(spark: SparkSession):
-    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
-    old = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
-
-
 class Store:
     """Paths and typed access to one pipeline store."""
 
@@ -84,6 +79,26 @@ class Store:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
+    def _subfolders(self, path: str) -> list[str]:
+        """Names of the folders directly in ``path``."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+    # small states that are replaced as a whole ---------------------------
+    def _current(self, path: str) -> str | None:
+        """The newest complete version of the state kept at ``path``."""
+        done = (f"{path}/{name}" for name in reversed(self._subfolders(path)))
+        return next((folder for folder in done if self.exists(f"{folder}/_SUCCESS")), None)
+
+    def _replace(self, path: str, state: DataFrame) -> None:
+        """Add the next version; of two writers at once, the second fails."""
+        last = (self._subfolders(path) or ["0"])[-1]
+        state.coalesce(1).write.parquet(f"{path}/{int(last) + 1:010d}")
+
     # namespaces and ledgers ---------------------------------------------
     def init_layers(self) -> None:
         """Create the three namespaces and empty typed ledgers if absent;
@@ -100,9 +115,40 @@ class Store:
         if not self.exists(path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(path)
+            ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(path)
         except Exception as exc:
             raise LedgerReadError(f"cannot read the {layer} ledger at {path}") from exc
+        return ledger if layer == "bronze" else self._without_undone(ledger, "file_name", "processed_at")
+
+    def _without_undone(self, rows: DataFrame, file_col: str, stamp_col: str) -> DataFrame:
+        """``rows`` less those of undone files stamped before they were undone."""
+        path = self.path("silver", "undone")
+        if not self.exists(path):
+            return rows
+        undone = (self.spark.read.schema("file_name string, undone_at timestamp_ntz").parquet(path)
+                  .groupBy(F.col("file_name").alias("_undone")).agg(F.max("undone_at").alias("_undone_at")))
+        stamp = F.col(stamp_col)
+        until = F.col("_undone_at") if stamp_col == "processed_at" else ntz_as_utc(F.col("_undone_at"))
+        return rows.join(undone, (F.col(file_col) == F.col("_undone")) & (stamp <= until), "left_anti")
+
+    def record_undone(self, files: DataFrame, run_ts: _dt.datetime) -> None:
+        """Take the files' silver rows and their silver and gold entries out,
+        in one write. Loads stamped after ``run_ts`` count again."""
+        (files.select("file_name", ntz_ts(run_ts).alias("undone_at"))
+         .write.mode("append").parquet(self.path("silver", "undone")))
+
+    def record_sampled(self, files: DataFrame, run_ts: _dt.datetime) -> None:
+        (files.select("file_name", ntz_ts(run_ts).alias("processed_at"))
+         .write.mode("append").parquet(self.path("silver", "sampled")))
+
+    def silver_loads(self) -> DataFrame:
+        """``file_name`` and UTC ``loaded_at`` of all silver loads, samples included."""
+        loads = self.read_ledger("silver")
+        path = self.path("silver", "sampled")
+        if self.exists(path):
+            sampled = self.spark.read.schema(LEDGER_SCHEMA).parquet(path)
+            loads = loads.unionByName(self._without_undone(sampled, "file_name", "processed_at"))
+        return loads.select("file_name", ntz_as_utc(F.col("processed_at")).alias("loaded_at"))
 
     def record_processed(self, layer: str, files: DataFrame, run_ts: _dt.datetime,
                          file_col: str = "file_name") -> DataFrame:
@@ -136,19 +182,22 @@ class Store:
     # layer data ---------------------------------------------------------
     def read_flights(self, layer: str) -> DataFrame | None:
         """A layer's rows, or None before anything was written."""
-        path = self.flights_path(layer)
-        if not self.exists(path):
+        columns = self._current(self.path(layer, "columns"))
+        if columns is None or not self.exists(self.flights_path(layer)):
             return None
-        with _string_partitions(self.spark):
-            try:
-                df = self.spark.read.option("mergeSchema", True).parquet(path)
-            except AnalysisException as exc:
-                if "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                    return None
-                raise
-        if "flight_year" in df.columns:
-            df = df.withColumn("flight_year", F.col("flight_year").cast("int"))
-        return df
+        schema = self.spark.read.parquet(columns).schema
+        rows = self.spark.read.schema(schema).parquet(self.flights_path(layer))
+        return self._without_undone(rows, SOURCE_FILE, TRANSFORMED_AT) if layer == "silver" else rows
+
+    def _add_columns(self, layer: str, schema: T.StructType) -> None:
+        """Remember the columns of rows about to be written."""
+        path = self.path(layer, "columns")
+        current = self._current(path)
+        known = list(self.spark.read.parquet(current).schema) if current else []
+        names = {f.name for f in known}
+        new = [f for f in schema if f.name not in names]
+        if new:
+            self._replace(path, self.spark.createDataFrame([], T.StructType(known + new)))
 
     def write_flights(self, layer: str, rows: DataFrame, partition_by: list[str],
                       rebalance: bool = False) -> None:
@@ -160,6 +209,7 @@ class Store:
         large share of the rows over several tasks and merges small ones.
         Worth its shuffle when each task's rows spread over many partitions.
         """
+        self._add_columns(layer, rows.schema)
         if rebalance:
             rows = rows.hint("rebalance", *partition_by)
         (rows.write.mode("overwrite")
@@ -168,36 +218,49 @@ class Store:
          .parquet(self.flights_path(layer)))
 
     # marts ----------------------------------------------------------------
+    def _mart_state(self, mart: str):
+        """The mart's mark in microseconds and its current partitions."""
+        current = self._current(self.mark_path(mart))
+        return current and self.spark.read.parquet(current).select(
+            F.unix_micros("mark").alias("us"), "partitions").first()
+
     def read_mart(self, mart: str) -> DataFrame | None:
-        path = self.mart_path(mart)
-        if not self.exists(path):
+        """The mart as last completed, or None before its first build."""
+        state = self._mart_state(mart)
+        if state is None:
             return None
-        df = self.spark.read.schema(MART_SCHEMAS[mart]).parquet(path)
-        return df.select(*MART_SCHEMAS[mart].fieldNames())
-
-    def write_mart(self, mart: str, rows: DataFrame, full: bool = False) -> None:
-        """Write mart rows by flight year; only the years present are
-        replaced unless ``full``."""
-        writer = rows.select(*MART_SCHEMAS[mart].fieldNames()).write.mode("overwrite")
-        if not full:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = writer.option("partitionOverwriteMode", "static")
-        writer.partitionBy("flight_year").parquet(self.mart_path(mart))
+        schema = MART_SCHEMAS[mart]
+        if not state["partitions"]:
+            return self.spark.createDataFrame([], schema)
+        root = self.mart_path(mart)
+        return (self.spark.read.schema(schema).option("basePath", root)
+                .parquet(*[f"{root}/{p}" for p in state["partitions"]]).select(*schema.fieldNames()))
+
+    def write_mart(self, mart: str, rows: DataFrame, mark: _dt.datetime | None = None,
+                   years: list[int] | None = None) -> None:
+        """Replace the given flight years of the mart by ``rows``, or all of
+        it, and set its mark.
+
+        The rows go to a folder of their own. The switch to it and the new
+        mark are one small write at the end.
+        """
+        version = f"version=v{uuid.uuid4().hex}"
+        folder = f"{self.mart_path(mart)}/{version}"
+        rows.select(*MART_SCHEMAS[mart].fieldNames()).write.partitionBy("flight_year").parquet(folder)
+        partitions = [f"{version}/{name}" for name in self._subfolders(folder) if name.startswith("flight_year=")]
+        if years is not None:
+            replaced = {f"flight_year={year}" for year in years}
+            partitions += [p for p in self._mart_state(mart)["partitions"] if p.split("/")[1] not in replaced]
+        stamp = F.lit(None).cast("timestamp") if mark is None else utc_ts(mark)
+        names = F.array(*[F.lit(p) for p in partitions]).cast("array<string>")
+        self._replace(self.mark_path(mart), self.spark.range(1).select(
+            stamp.alias("mark"), names.alias("partitions")))
 
     def read_mark(self, mart: str) -> _dt.datetime | None:
-        path = self.mark_path(mart)
-        if not self.exists(path):
+        state = self._mart_state(mart)
+        if state is None or state["us"] is None:
             return None
-        rows = self.spark.read.parquet(path).select(F.unix_micros("mark").alias("us")).collect()
-        if not rows:
-            return None
-        return _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(
-            microseconds=rows[0]["us"])
-
-    def write_mark(self, mart: str, mark: _dt.datetime) -> None:
-        (self.spark.range(1).select(utc_ts(mark).alias("mark"))
-         .write.mode("overwrite").parquet(self.mark_path(mart)))
+        return _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=state["us"])
 
     def files_in(self, layer: str, names: list[str]) -> DataFrame | None:
         """A layer's rows of the named files, pruned by partition."""

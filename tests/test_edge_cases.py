@@ -136,15 +136,24 @@ def test_sampled_runs_then_full_run(spark, tmp_path):
     assert store.read_flights("silver").count() == 21
 
 
-def test_failure_before_ledger_then_rerun(spark, tmp_path, landing):
+def _dies_at(monkeypatch, store, step, job, *args):
+    """Run a job whose process ends when it reaches one step of the store."""
+    def die(*_, **__):
+        raise RuntimeError("process ended")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, step, die)
+        with pytest.raises(RuntimeError, match="process ended"):
+            job(store, *args)
+
+
+def test_failure_before_ledger_then_rerun(spark, tmp_path, landing, monkeypatch):
     store = Store(spark, str(tmp_path / "store"))
     store.init_layers()
-    with pytest.raises(RuntimeError):
-        jobs.ingest_bronze(store, landing, T0, fail_before_ledger=True)
+    _dies_at(monkeypatch, store, "record_processed", jobs.ingest_bronze, landing, T0)
     jobs.ingest_bronze(store, landing, T0 + dt.timedelta(minutes=5))
     assert store.read_flights("bronze").count() == 4
-    with pytest.raises(RuntimeError):
-        jobs.refine_silver(store, T0 + dt.timedelta(hours=1), fail_before_ledger=True)
+    _dies_at(monkeypatch, store, "record_processed", jobs.refine_silver, T0 + dt.timedelta(hours=1))
     jobs.refine_silver(store, T0 + dt.timedelta(hours=2))
     assert store.read_flights("silver").count() == 4
     assert store.read_ledger("silver").count() == 6
@@ -218,7 +227,7 @@ def test_ledger_times_read_as_utc_in_any_session_zone(spark, data_dir):
     assert got == int(want.timestamp()) * 1_000_000
 
 
-def test_crash_before_mark_then_rerun(spark, tmp_path):
+def test_crash_before_mark_then_rerun(spark, tmp_path, monkeypatch):
     root = tmp_path / "landing"
     _file(root, "one.csv", STD + "\n2018-06-01,AA,JFK,LAX,10.0,2.0,0.0,0.0,100.0\n")
     store = Store(spark, str(tmp_path / "store"))
@@ -226,8 +235,9 @@ def test_crash_before_mark_then_rerun(spark, tmp_path):
     _file(root, "two.csv", STD + "\n2018-06-02,AA,JFK,LAX,20.0,2.0,0.0,0.0,100.0\n")
     jobs.ingest_bronze(store, str(root), T0 + dt.timedelta(days=1))
     jobs.refine_silver(store, T0 + dt.timedelta(days=1))
-    with pytest.raises(RuntimeError):
-        jobs.refresh_mart(store, "carrier", T0 + dt.timedelta(days=1), fail_before_mark=True)
+    before = store.read_mart("carrier").collect()
+    _dies_at(monkeypatch, store, "_replace", jobs.refresh_mart, "carrier", T0 + dt.timedelta(days=1))
+    assert store.read_mart("carrier").collect() == before
     after = jobs.refresh_mart(store, "carrier", T0 + dt.timedelta(days=2)).collect()
     assert [(r.total_flights, r.avg_departure_delay) for r in after] == [(2, 15.0)]
 

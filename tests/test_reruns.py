@@ -76,3 +76,41 @@ def test_load_that_finishes_after_a_refresh_is_counted(loaded):
     jobs.refine_silver(store, hours[1])
     jobs.refresh_mart(store, "carrier", hours[3])
     assert [r["total_flights"] for r in store.read_mart("carrier").collect()] == [2]
+
+
+def test_undone_load_leaves_silver_and_marts_until_loaded_again(loaded):
+    hours = [T0 + dt.timedelta(hours=h) for h in range(6)]
+    store = loaded(a=f"{HEADER}\n{_line('2018-06-01')}", b=f"{HEADER}\n{_line('2018-06-02')}{_line('2017-01-01')}")
+    jobs.refine_silver(store, hours[0], max_files=1)
+    jobs.refine_silver(store, hours[1])
+    flights = lambda: sorted((r["flight_year"], r["total_flights"]) for r in store.read_mart("carrier").collect())
+    for mart in ("carrier", "route"):
+        jobs.refresh_mart(store, mart, hours[2])
+    assert flights() == [(2017, 1), (2018, 2)]
+    jobs.undo_silver_loads(store, hours[1], hours[3])
+    assert flights() == [(2018, 1)]
+    assert store.read_mart("route").count() == 1
+    assert store.read_flights("silver").count() == 1
+    assert jobs.refine_silver(store, hours[4]).logged == ["b.csv"]
+    jobs.refresh_mart(store, "carrier", hours[5])
+    assert flights() == [(2017, 1), (2018, 2)]
+
+
+def test_refresh_reads_only_new_partitions_and_rewrites_only_touched_years(loaded):
+    store = loaded(a=f"{HEADER}\n{_line('2017-06-01')}", b=f"{HEADER}\n{_line('2018-06-02')}")
+    jobs.refine_silver(store, T0, max_files=1)
+    jobs.refresh_mart(store, "carrier", T0)
+    before = set(store.read_mart("carrier").inputFiles())
+    jobs.refine_silver(store, T0 + dt.timedelta(hours=1))
+    jobs.refresh_mart(store, "carrier", T0 + dt.timedelta(hours=1))
+    assert before < set(store.read_mart("carrier").inputFiles())
+    changed = jobs.filter_source_files(store.read_flights("silver"), store.silver_loads().where("loaded_at > '2020-03-01'"))
+    assert "dynamicpruning" in changed._jdf.queryExecution().toString()
+
+
+def test_build_keeps_a_check_report(loaded):
+    store = loaded(a=f"{HEADER}\n{_line('2018-06-01')}")
+    jobs.refine_silver(store, T0)
+    jobs.build_mart(store, "carrier", T0)
+    report = store.spark.read.parquet(store.path("gold", "checks")).collect()
+    assert sorted(r["column_name"] for r in report if r["passed"]) == ["flight_month", "flight_year", "op_carrier"]
