@@ -599,3 +599,10 @@ rows AS (SELECT s.* FROM silver s JOIN gone ON y = year(FL_DATE) AND m = month(F
 fresh AS (""" + _CARRIER_AGG + """)
 SELECT s.* FROM carrier_month_state s ANTI JOIN gone ON y = flight_year AND m = flight_month AND c = op_carrier
 UNION ALL SELECT *, TIMESTAMPTZ '2020-07-01 00:00:00+00' FROM fresh"""
+
+ANNOUNCE_NEW_FILES = _NEW_CSV + """
+SELECT file_name || ':' || CAST(CAST(floor(epoch_us(modified_at) / 1000000) AS BIGINT) AS VARCHAR)
+         || ':' || CAST(file_size AS VARCHAR) AS event_id,
+       file_name, source_path, file_size,
+       CASE WHEN modified_at <= TIMESTAMPTZ '2020-01-01 00:00:00+00' THEN 1 ELSE 2 END AS session
+FROM fresh"""

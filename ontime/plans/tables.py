@@ -35,6 +35,7 @@ from ontime.sources.listing import list_source_files as _list_source_files
 from ontime.sources.listing import select_target_files as _select_target_files
 from ontime.sources.snapshot import Snapshot
 from ontime.sources.store import Store
+from ontime.streaming import announcer
 from ontime.streaming import events as ev
 from ontime.streaming.refresh import refused_requests
 
@@ -574,8 +575,32 @@ def build_file_events(spark, tables_dir, baseline_at=DEFAULT_BASELINE_AT, now_ts
 
 
 def publish_file_events(spark, tables_dir, baseline_at=DEFAULT_BASELINE_AT, now_ts=RUN_TS):
-    """The messages written to the topic (a Parquet topic folder offline)."""
-    folder = new_run_folder(spark, "publish")
-    ev.publish_events(build_file_events(spark, tables_dir, baseline_at, now_ts), path=f"{folder}/topic")
-    return spark.read.parquet(f"{folder}/topic")
+    """The messages on the topic (a folder of JSON lines without a broker)."""
+    topic = f"{new_run_folder(spark, 'publish')}/topic"
+    ev.publish_events(build_file_events(spark, tables_dir, baseline_at, now_ts), topic)
+    return ev.read_text_topic(spark, topic).select("msg_key", F.col("msg_value").cast("string").alias("msg_value"))
+
+
+def announce_new_files(spark, tables_dir, baseline_at=DEFAULT_BASELINE_AT,
+                       restart_at=_dt.datetime(2020, 1, 1, tzinfo=_dt.timezone.utc), now_ts=RUN_TS):
+    """What the announcer sends when it starts at ``baseline_at``, stops at
+    ``restart_at`` and is started again later; the folder's content at each
+    time is told by the files' modification times."""
+    s = _snap(spark, tables_dir)
+    folder = new_run_folder(spark, "announcer")
+    topic = f"{folder}/topic"
+
+    def run(listing: DataFrame, at: _dt.datetime) -> DataFrame:
+        announcer.announce_new_files(spark, s.landing_root, f"{folder}/state", topic, at, listing=listing)
+        return ev.consume_file_events(ev.read_text_topic(spark, topic)).select(
+            "event_id", "file_name", "source_path", "file_size")
+
+    def present(at: _dt.datetime) -> DataFrame:
+        return s.listing().where(F.col("modified_at") <= utc_ts(at))
+
+    run(present(baseline_at), baseline_at)
+    before = run(present(restart_at), restart_at)
+    sent = run(s.listing(), now_ts)
+    after = sent.join(before.select("source_path"), "source_path", "left_anti").select(*sent.columns)
+    return before.withColumn("session", F.lit(1)).unionByName(after.withColumn("session", F.lit(2)))
 
