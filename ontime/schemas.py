@@ -109,12 +109,6 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("created_at", T.LongType()),
 ])
 
-RUN_CONF_SCHEMA = T.StructType([
-    T.StructField("event_id", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("source_path", T.StringType()),
-])
-
 # Floor of the high-water mark of an empty mart.
 EMPTY_MARK = _dt.datetime(1900, 1, 1, tzinfo=_dt.timezone.utc)
 

@@ -52,10 +52,3 @@ def append_table(df: DataFrame, url: str, table: str, properties: dict | None =
         writer = writer.option("createTableColumnTypes",
                                ", ".join(f"{c} {string_columns_as}" for c in text_cols))
     writer.jdbc(url, table, properties=dict(properties or {}))
-
-
-def logged_files(spark: SparkSession, url: str, ledger_table: str,
-                 properties: dict | None = None) -> DataFrame:
-    """A ledger table's names, read in the database with DISTINCT."""
-    query = f"(SELECT DISTINCT file_name FROM {ledger_table}) logged"
-    return spark.read.jdbc(url, query, properties=dict(properties or {})).select(F.col("file_name"))
