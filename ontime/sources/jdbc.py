@@ -9,7 +9,6 @@ only that file's rows leave it. Appends batch their inserts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ontime.schemas import SOURCE_FILE
 
