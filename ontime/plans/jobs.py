@@ -196,6 +196,17 @@ def _mark(store: Store, mart: str) -> _dt.datetime:
         high_water_mark(store.read_mart(mart)).withColumnRenamed("mark", "loaded_at"))
 
 
+def _touched_years(keys: DataFrame) -> list[int]:
+    return sorted(r["flight_year"] for r in keys.select("flight_year").distinct().collect())
+
+
+def _recomputed(silver: DataFrame, keys: DataFrame, mart: str, run_ts: _dt.datetime) -> DataFrame:
+    """Mart rows of ``keys`` from their whole silver history, read in one scan
+    of the flight years they fall in."""
+    history = silver.where(F.col("flight_year").isin(_touched_years(keys)))
+    return aggregate_mart(rows_for_keys(history, keys, MARTS[mart]), MARTS[mart], run_ts)
+
+
 def upsert_mart(store: Store, mart: str, keys: DataFrame, delta: DataFrame,
                 mark: _dt.datetime | None = None) -> DataFrame:
     """Replace the mart rows of ``keys`` by ``delta``.
@@ -205,7 +216,7 @@ def upsert_mart(store: Store, mart: str, keys: DataFrame, delta: DataFrame,
     mart's own is kept.
     """
     mark = mark or _mark(store, mart)
-    years = sorted(r["flight_year"] for r in keys.select("flight_year").distinct().collect())
+    years = _touched_years(keys)
     if years:
         old = store.read_mart(mart).where(F.col("flight_year").isin(years))
         merged = retain_untouched(old, keys, MARTS[mart].keys).unionByName(delta)
@@ -237,8 +248,7 @@ def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime,
     # One row per touched group, read for the years, the history and the rows
     # to replace. A lost cached block is computed again.
     keys = changed_keys(changed, spec).cache()
-    delta = aggregate_mart(rows_for_keys(silver, keys, spec), spec, run_ts)
-    refreshed = upsert_mart(store, mart, keys, delta, seen)
+    refreshed = upsert_mart(store, mart, keys, _recomputed(silver, keys, mart, run_ts), seen)
     keys.unpersist()
     return refreshed
 
@@ -261,7 +271,7 @@ def undo_silver_loads(store: Store, since: _dt.datetime, run_ts: _dt.datetime,
             if store.read_mart(mart) is None:
                 continue
             keys = changed_keys(rows.join(names, SOURCE_FILE, "left_semi"), spec).cache()
-            upsert_mart(store, mart, keys, aggregate_mart(rows_for_keys(staying, keys, spec), spec, run_ts))
+            upsert_mart(store, mart, keys, _recomputed(staying, keys, mart, run_ts))
             keys.unpersist()
     store.record_undone(undone, run_ts)
 
