@@ -18,9 +18,7 @@ from ontime.llm.storage import stored
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the labels of the corpus teach to call toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scores = toxicity.score_toxicity(docs, labels)
-    toxic = scores.filter(scores["score"] >= toxicity.TOXIC_FROM).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    return toxicity.drop_toxic(docs, labels)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -56,6 +56,13 @@ def exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataF
 
 
 def drop_exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
-    """``docs`` without the rows that :func:`exact_duplicates` does not keep."""
-    dropped = exact_duplicates(docs, heavy_share).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that :func:`exact_duplicates` does not keep.
+
+    Rows are told apart by id and text, so a repeated id costs no other text.
+    Rows that repeat both id and text of the kept row stay.
+    """
+    dropped = exact_duplicates(docs, heavy_share).filter(~F.col("kept")).select(
+        F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_text"))
+    same = (docs["doc_id"].eqNullSafe(dropped["dropped_id"])
+            & (text_digest(docs["text"]) == dropped["dropped_text"]))
+    return docs.join(dropped, same, "left_anti")

@@ -41,6 +41,10 @@ SURROUNDING = frozenset("""
     login popup modal comment comments reply replies disqus respond share sharing social related recommended
     widget toolbar pagination copyright hidden
     complementary contentinfo search""".split())
+# Names that begin so tell how an element looks, not what it is: "has-sidebar", "overflow-hidden".
+DESCRIBING = frozenset("has no not with without overflow".split())
+# Elements that hold the article whatever they are called.
+WHOLE = frozenset("html body main".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|textarea|title|noscript|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|$)"
@@ -50,9 +54,14 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _NAME_WORD = re.compile(r"[a-z]+")
 
 
-def _names(attributes: str) -> set[str]:
-    """Words in the class, id and role of a tag."""
-    return {word for value in _NAMED.findall(attributes) for word in _NAME_WORD.findall("".join(value).lower())}
+def _surrounds(attributes: str) -> bool:
+    """Whether the class, id or role of a tag names a part that surrounds an article."""
+    for value in _NAMED.findall(attributes):
+        for name in "".join(value).lower().split():
+            words = _NAME_WORD.findall(name)
+            if words and words[0] not in DESCRIBING and not SURROUNDING.isdisjoint(words):
+                return True
+    return False
 
 
 class Page:
@@ -81,7 +90,7 @@ class Page:
                 self.in_link = not m[2]
             if m[2]:
                 self._close(stack, {tag}, frozenset())
-            elif tag not in VOID and (tag not in INLINE or not SURROUNDING.isdisjoint(_names(m[4]))):
+            elif tag not in VOID and (tag not in INLINE or _surrounds(m[4])):
                 if tag == "p" or tag in CONTAINERS or tag in ENDS or tag[0] == "h" and tag[1:].isdigit():
                     self._close(stack, ENDS.get(tag, {"p"}), CONTAINERS)
                 self._open(stack, tag, m[4])
@@ -90,7 +99,7 @@ class Page:
         self.marked |= tag in ("article", "main")
         self.parent.append(stack[-1])
         self.inside.append(self.inside[stack[-1]] or tag in SURROUNDING
-                           or not SURROUNDING.isdisjoint(_names(attributes)))
+                           or tag not in WHOLE and _surrounds(attributes))
         self.tags.append(tag)
         self.size.append(0)
         self.linked.append(0)
@@ -113,9 +122,15 @@ class Page:
             self.linked[stack[-1]] += length
 
     def looks(self, i: int) -> tuple[str, ...]:
-        """What element ``i`` shows by itself."""
+        """What element ``i`` shows by itself.
+
+        Being inside what surrounds an article settles it, so that tags are judged only by
+        elements elsewhere: a list in a menu says nothing about a list in an article.
+        """
+        if self.inside[i]:
+            return ("inside True",)
         size = self.size[i]
-        return (f"tag {self.tags[i]}", f"inside {self.inside[i]}",
+        return (f"tag {self.tags[i]}", "inside False",
                 f"size {min(3, len(str(size)) - 1) if size else 'none'}", f"linked {2 * self.linked[i] > size}")
 
     def nesting(self, i: int) -> str:
@@ -133,7 +148,7 @@ class Page:
 
 # Observations that stand in where labelled pages are silent.
 PRIOR = Counter({
-    ("tag p", 1): 8.0, ("tag p", 0): 0.5, ("inside True", 0): 50.0, ("inside False", 1): 10.0,
+    ("tag p", 1): 8.0, ("tag p", 0): 0.5, ("tag html", 0): 50.0, ("inside True", 0): 50.0, ("inside False", 1): 10.0,
     ("inside False", 0): 10.0, ("container", 0, 0): 5.0, ("container", 0, 1): 5.0, ("container", 1, 1): 5.0,
     ("container", 1, 0): 1.0, ("part", 0, 0): 1.0, ("part", 0, 1): 0.01, ("part", 1, 1): 5.0, ("part", 1, 0): 0.1,
     (0,): 10.0, (1,): 10.0,
@@ -170,7 +185,9 @@ class ContentModel:
         if look not in self.known:
             # An article never lies inside what surrounds it.
             least = 0.0 if look == "inside True" else 0.5
-            self.known[look] = tuple((self.counts[look, s] + least) / (self.counts[(s,)] + 1) for s in (0, 1))
+            # Other looks are only taken outside of it.
+            of = [self.counts[(s,) if look.startswith("inside") else ("inside False", s)] for s in (0, 1)]
+            self.known[look] = tuple((self.counts[look, s] + least) / (of[s] + 1) for s in (0, 1))
         return self.known[look]
 
     def content(self, page: Page) -> list[float]:

@@ -183,27 +183,45 @@ def learn_lexicon(training: DataFrame, exceptions: Sequence[str] = ()) -> Lexico
     return Lexicon(lexicon.weights, tuple(fold(e) for e in exceptions) + tuple(r["term"] for r in harmless))
 
 
-def weigh(docs: DataFrame, lexicon: Lexicon, *columns: str) -> DataFrame:
-    """``columns`` of ``docs`` with ``heaviest``, the largest weight of a match, and
+def weigh(docs: DataFrame, lexicon: Lexicon, column: str) -> DataFrame:
+    """``column`` of ``docs`` with ``heaviest``, the largest weight of a match in ``text``, and
     ``density``, the sum of weights over the square root of the word count."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
-    def work():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value.automaton()
-
-        def measure(rows):
-            made = []
-            for row in rows:
-                text = row["text"] or ""
-                weights = [weight for _, weight in matches(fold(text), automaton).values()]
-                made.append((*[row[c] for c in columns], max(weights, default=0.0),
-                             sum(weights) / sqrt(1 + len(text.split()))))
-            return made
-        return measure
-
-    kinds = dict(docs.dtypes)
-    schema = ", ".join([*[f"{c} {kinds[c]}" for c in columns], "heaviest double", "density double"])
-    return _map_texts(docs.select(*columns, "text"), schema, work)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_PER_BATCH):
+                part = batch.slice(start, ROWS_PER_BATCH)
+                heaviest, density = [], []
+                for text in part.column(1).to_pylist():
+                    weights = [weight for _, weight in matches(fold(text or ""), automaton).values()]
+                    heaviest.append(max(weights, default=0.0))
+                    density.append(sum(weights) / sqrt(1 + len((text or "").split())))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(heaviest, pa.float64()), pa.array(density, pa.float64())],
+                    [column, "heaviest", "density"])
+
+    schema = StructType([docs.schema[column]]).add("heaviest", "double").add("density", "double")
+    return docs.select(column, "text").mapInArrow(run, schema)
+
+
+def learn_scoring(docs: DataFrame, labels: DataFrame, usable: Column | None, exceptions: Sequence[str],
+                  max_docs: int) -> tuple[Lexicon, Column]:
+    """A lexicon, and the score that follows from ``heaviest`` and ``density``."""
+    training = training_rows(docs, labels, usable, max_docs).cache()
+    lexicon = learn_lexicon(training, exceptions)
+    features = VectorAssembler(inputCols=["heaviest", "density"], outputCol="features")
+    weighed = weigh(training, lexicon, "toxic")
+    share, kinds = weighed.agg(F.avg("toxic"), F.count_distinct("toxic")).first()
+    if kinds < 2:
+        score = F.lit(float(share or 0.0))
+    else:
+        model = LogisticRegression(labelCol="toxic", regParam=0.001).fit(features.transform(weighed))
+        slopes = [max(0.0, x) for x in model.coefficients]
+        score = 1 / (1 + F.exp(-(F.lit(model.intercept) + slopes[0] * F.col("heaviest") + slopes[1] * F.col("density"))))
+    training.unpersist()
+    return lexicon, score
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
@@ -215,17 +233,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     score of a text without matches. With labels of one kind only, the score
     is their share of toxic documents.
     """
-    training = training_rows(docs, labels, usable, max_docs).cache()
-    lexicon = learn_lexicon(training, exceptions)
-    features = VectorAssembler(inputCols=["heaviest", "density"], outputCol="features")
-    weighed = weigh(training, lexicon, "toxic")
-    kinds = weighed.agg(F.avg("toxic"), F.count_distinct("toxic")).first()
-    if kinds[1] < 2:
-        intercept, slopes = None, [0.0, 0.0]
-    else:
-        model = LogisticRegression(labelCol="toxic", regParam=0.001).fit(features.transform(weighed))
-        intercept, slopes = model.intercept, [max(0.0, x) for x in model.coefficients]
-    training.unpersist()
-    logit = F.lit(intercept) + slopes[0] * F.col("heaviest") + slopes[1] * F.col("density")
-    score = F.lit(float(kinds[0] or 0.0)) if intercept is None else 1 / (1 + F.exp(-logit))
+    lexicon, score = learn_scoring(docs, labels, usable, exceptions, max_docs)
     return weigh(docs, lexicon, "doc_id").select("doc_id", score.alias("score"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = (),
+               max_docs: int = MAX_TRAINING_DOCS) -> DataFrame:
+    """The rows of ``docs`` that score below ``TOXIC_FROM``, with all their columns.
+
+    Each row is judged where it lies, so nothing is shuffled, and rows without an id or
+    with a repeated one are judged by their own text.
+    """
+    lexicon, score = learn_scoring(docs, labels, None, exceptions, max_docs)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return weigh(rows, lexicon, "row").filter(score < TOXIC_FROM).select("row.*")

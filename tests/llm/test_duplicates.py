@@ -27,7 +27,7 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, keys string")
 
 
-def test_exact_duplicates(docs, texts):
+def test_exact_duplicates(spark, docs, texts):
     groups = {}
     for i, t in texts.items():
         groups.setdefault((t or "").encode().lower(), []).append(i)
@@ -36,6 +36,8 @@ def test_exact_duplicates(docs, texts):
         assert rows == {i: (max(g), len(g), i == max(g)) for g in groups.values() for i in g}
     assert drop_exact_duplicates(docs).count() == len(groups)
     assert exact_duplicates(docs.limit(0)).count() == 0
+    odd = spark.createDataFrame([(1, "a"), (1, "b"), (2, "A"), (None, "a"), (None, "c")], "doc_id long, text string")
+    assert {tuple(r) for r in drop_exact_duplicates(odd).collect()} == {(1, "b"), (2, "A"), (None, "c")}
 
 
 def _brute_force(texts, n, percent):
