@@ -15,8 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     label of that label, so chains shorten by half. Rounds end when no label
     changes; each is stored, so none is run twice.
     """
-    both = stored(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                  .filter("a IS NOT NULL AND b IS NOT NULL").distinct(), "edges")
+    # Both directions come from one pass: edges that are computed twice may differ.
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(edges.filter("a IS NOT NULL AND b IS NOT NULL").select(F.inline(ways)).distinct(), "edges")
     labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.first("a"), F.min("b")).alias("component")),
                     "labels")
     while True:

@@ -11,7 +11,8 @@
    pair of blocks is compared in a task of its own.
 
 Tasks report spanning trees of what they find, so output grows with the number
-of documents, never with the number of pairs.
+of documents, never with the number of pairs. Rows are sorted down to their id,
+so a task that runs again reports the same tree.
 """
 
 from __future__ import annotations
@@ -203,7 +204,7 @@ def families(sketches: DataFrame, percent: int) -> DataFrame:
             yield compare(waiting.slice(end), None)
 
     return (sketches.select("doc_id", "n_shingles", "bitmap", F.explode("keys").alias("key"))
-            .repartition("key").sortWithinPartitions("key", "n_shingles")
+            .repartition("key").sortWithinPartitions("key", "n_shingles", "doc_id")
             .mapInArrow(run, "a long, b long").distinct())
 
 
@@ -265,7 +266,7 @@ def exact_links(docs: DataFrame, members: DataFrame, words: int, percent: int) -
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id"), "doc_id")
     sets = texts.mapInArrow(shingled, "doc_id long, n_shingles long, shingles binary")
     return (sets.join(_blocks(members), "doc_id").repartition("family", "tile")
-            .sortWithinPartitions("family", "tile", "n_shingles").mapInArrow(run, "a long, b long"))
+            .sortWithinPartitions("family", "tile", "n_shingles", "doc_id").mapInArrow(run, "a long, b long"))
 
 
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

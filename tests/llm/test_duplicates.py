@@ -2,8 +2,10 @@
 
 import random
 
+import pandas as pd
 import pytest
 
+from ontime.llm.components import connected_components
 from ontime.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from ontime.llm.ngram_join import drop_near_duplicates, link_documents
 
@@ -71,3 +73,13 @@ def test_one_of_each_group_stays(docs, texts):
     kept = {r.doc_id for r in drop_near_duplicates(docs).collect()}
     assert kept == {i for i, (_, label) in _brute_force(texts, 5, 80).items() if i == label}
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_components_of_edges_that_differ_on_each_run(spark):
+    def star(batches):
+        for _ in batches:
+            centre = random.SystemRandom().randrange(1000)
+            yield pd.DataFrame({"a": [centre] * 1000, "b": range(1000)})
+
+    edges = spark.range(1, numPartitions=1).mapInPandas(star, "a long, b long")
+    assert {r.component for r in connected_components(edges).collect()} == {0}
