@@ -8,6 +8,11 @@ probability that an element is content.
 
 A labelled page is one whose author marked the article with ``<article>`` or
 ``<main>``.
+
+Names such as "sidebar" stand on parts beside an article, but also on wrappers
+around it. How likely a named element lies beside the article follows from its
+words, as labelled pages use them, and from what it holds of the page. That
+chance weighs on all elements inside; it is never certain.
 """
 
 from __future__ import annotations
@@ -33,7 +38,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("html head body div section article main aside nav header footer form table ul ol dl "
                        "blockquote figure details fieldset".split())
-# Names, and words in classes, ids and roles, of parts that surround an article.
+# Names, and words in classes, ids and roles, that parts beside an article tend to have.
 SURROUNDING = frozenset("""
     head nav header footer aside form script style noscript template iframe svg button select textarea dialog
     menu navbar navigation breadcrumb breadcrumbs sidebar banner notice notices alert cookie cookies consent
@@ -54,14 +59,21 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _NAME_WORD = re.compile(r"[a-z]+")
 
 
-def _surrounds(attributes: str) -> bool:
-    """Whether the class, id or role of a tag names a part that surrounds an article."""
+# Odds that a named element lies beside the article, by its share of the page's text,
+# by where the first top heading is, and by where the largest marked article is.
+BESIDE = {"share little": 10.0, "share most": 0.1, "share whole": 0.05, "heading held": 0.2, "heading apart": 10.0,
+          "article held": 0.01, "article apart": 20.0}
+
+
+def _surrounds(attributes: str) -> set[str]:
+    """Words in the class, id or role of a tag that parts beside an article tend to have."""
+    found: set[str] = set()
     for value in _NAMED.findall(attributes):
         for name in "".join(value).lower().split():
             words = _NAME_WORD.findall(name)
-            if words and words[0] not in DESCRIBING and not SURROUNDING.isdisjoint(words):
-                return True
-    return False
+            if words and words[0] not in DESCRIBING:
+                found |= SURROUNDING.intersection(words)
+    return found
 
 
 class Page:
@@ -72,7 +84,8 @@ class Page:
     """
 
     def __init__(self, html: str):
-        self.parent, self.tags, self.inside, self.size, self.linked = [-1], ["html"], [False], [0], [0]
+        self.parent, self.tags, self.size, self.linked = [-1], ["html"], [0], [0]
+        self.names: dict[int, set[str]] = {}
         self.pieces: list[tuple[int, str]] = []
         self.marked = self.in_link = False
         stack = [0]
@@ -94,12 +107,16 @@ class Page:
                 if tag == "p" or tag in CONTAINERS or tag in ENDS or tag[0] == "h" and tag[1:].isdigit():
                     self._close(stack, ENDS.get(tag, {"p"}), CONTAINERS)
                 self._open(stack, tag, m[4])
+        self._measure()
 
     def _open(self, stack: list[int], tag: str, attributes: str) -> None:
         self.marked |= tag in ("article", "main")
         self.parent.append(stack[-1])
-        self.inside.append(self.inside[stack[-1]] or tag in SURROUNDING
-                           or tag not in WHOLE and _surrounds(attributes))
+        names = set() if tag in WHOLE else _surrounds(attributes)
+        if tag in SURROUNDING:
+            names.add(tag)
+        if names:
+            self.names[len(self.tags)] = names
         self.tags.append(tag)
         self.size.append(0)
         self.linked.append(0)
@@ -121,49 +138,83 @@ class Page:
         if self.in_link:
             self.linked[stack[-1]] += length
 
-    def looks(self, i: int) -> tuple[str, ...]:
-        """What element ``i`` shows by itself.
+    def _measure(self) -> None:
+        """Sum up text by element, and find the top heading and the largest marked article."""
+        self.whole, self.last = list(self.size), list(range(len(self.tags)))
+        for i in range(len(self.tags) - 1, 0, -1):
+            parent = self.parent[i]
+            self.whole[parent] += self.whole[i]
+            self.last[parent] = max(self.last[parent], self.last[i])
+        marks = [i for i, tag in enumerate(self.tags) if tag in ("article", "main")] if self.marked else []
+        self.article = max(marks, key=self.whole.__getitem__, default=None)
+        self.heading = self.tags.index("h1") if "h1" in self.tags else None
+
+    def around(self, i: int, inner: int | None) -> bool:
+        """Whether element ``i`` is or holds element ``inner``; elements lie in page order."""
+        return inner is not None and i <= inner <= self.last[i]
+
+    def holds(self, i: int) -> list[str]:
+        """What element ``i`` holds of the page."""
+        share = self.whole[i] / (self.whole[0] or 1)
+        shown = ["share " + ("little" if share < 0.5 else "most" if share < 0.8 else "whole")]
+        if self.heading is not None:
+            shown.append("heading held" if self.around(i, self.heading) else "heading apart")
+        if self.around(i, self.article):
+            shown.append("article held")
+        elif self.article is not None and not self.around(self.article, i):
+            shown.append("article apart")
+        return shown
 
-        Being inside what surrounds an article settles it, so that tags are judged only by
-        elements elsewhere: a list in a menu says nothing about a list in an article.
-        """
-        if self.inside[i]:
-            return ("inside True",)
+    def looks(self, i: int) -> tuple[str, ...]:
+        """What element ``i`` shows by itself."""
         size = self.size[i]
-        return (f"tag {self.tags[i]}", "inside False",
-                f"size {min(3, len(str(size)) - 1) if size else 'none'}", f"linked {2 * self.linked[i] > size}")
+        return (f"tag {self.tags[i]}", f"size {min(3, len(str(size)) - 1) if size else 'none'}",
+                f"linked {2 * self.linked[i] > size}")
 
     def nesting(self, i: int) -> str:
         """The kind of bond between element ``i`` and its parent."""
         return "container" if self.tags[i] in CONTAINERS else "part"
 
+    def beside(self) -> list[bool]:
+        """Which elements of a marked page lie in named parts that do not hold the article."""
+        made: list[bool] = []
+        for i, parent in enumerate(self.parent):
+            made.append(i > 0 and made[parent] or i in self.names and not self.around(i, self.article))
+        return made
+
     def labels(self) -> list[int]:
-        """1 for elements of the marked article, without what surrounds it."""
-        made = []
-        for i, tag in enumerate(self.tags):
+        """1 for elements of the marked article, without named parts in it."""
+        made: list[int] = []
+        for i, (tag, beside) in enumerate(zip(self.tags, self.beside())):
             in_article = tag in ("article", "main") or i > 0 and made[self.parent[i]]
-            made.append(int(bool(in_article) and not self.inside[i]))
+            made.append(int(bool(in_article) and not beside))
         return made
 
 
 # Observations that stand in where labelled pages are silent.
 PRIOR = Counter({
-    ("tag p", 1): 8.0, ("tag p", 0): 0.5, ("tag html", 0): 50.0, ("inside True", 0): 50.0, ("inside False", 1): 10.0,
-    ("inside False", 0): 10.0, ("container", 0, 0): 5.0, ("container", 0, 1): 5.0, ("container", 1, 1): 5.0,
+    ("tag p", 1): 8.0, ("tag p", 0): 0.5, ("tag html", 0): 50.0, ("judged", 1): 10.0,
+    ("judged", 0): 10.0, ("container", 0, 0): 5.0, ("container", 0, 1): 5.0, ("container", 1, 1): 5.0,
     ("container", 1, 0): 1.0, ("part", 0, 0): 1.0, ("part", 0, 1): 0.01, ("part", 1, 1): 5.0, ("part", 1, 0): 0.1,
-    (0,): 10.0, (1,): 10.0,
 })
 
 
 def observe(html: str) -> Counter:
-    """Counts of looks by state and of nesting by both states in one page."""
+    """Counts of looks by state, of nesting by both states, and of names by place in one page.
+
+    Looks count only outside of parts beside the article: a list in a menu says nothing
+    about a list in an article.
+    """
     page = Page(html)
     seen: Counter = Counter()
     if page.marked:
-        labels = page.labels()
+        labels, beside = page.labels(), page.beside()
+        for i, names in page.names.items():
+            seen.update((f"name {name}", int(not page.around(i, page.article))) for name in names)
         for i, label in enumerate(labels):
-            seen[(label,)] += 1
-            seen.update((look, label) for look in page.looks(i))
+            if not beside[i]:
+                seen[("judged", label)] += 1
+                seen.update((look, label) for look in page.looks(i))
             if i:
                 seen[(page.nesting(i), labels[page.parent[i]], label)] += 1
     return seen
@@ -183,22 +234,37 @@ class ContentModel:
 
     def _look(self, look: str) -> tuple[float, float]:
         if look not in self.known:
-            # An article never lies inside what surrounds it.
-            least = 0.0 if look == "inside True" else 0.5
-            # Other looks are only taken outside of it.
-            of = [self.counts[(s,) if look.startswith("inside") else ("inside False", s)] for s in (0, 1)]
-            self.known[look] = tuple((self.counts[look, s] + least) / (of[s] + 1) for s in (0, 1))
+            self.known[look] = tuple((self.counts[look, s] + 0.5) / (self.counts["judged", s] + 1) for s in (0, 1))
         return self.known[look]
 
+    def _beside(self, page: Page, i: int) -> float:
+        """Probability that the named element ``i`` lies beside the article, not around it."""
+        odds = 0.0
+        for name in page.names[i]:
+            around, beside = (self.counts[f"name {name}", s] for s in (0, 1))
+            # However often a name was seen in one place, it can turn up in the other.
+            odds = max(odds, (5 + beside + around / 5) / (1 + around + beside / 5))
+        for shown in page.holds(i):
+            odds *= BESIDE[shown]
+        return odds / (1 + odds)
+
     def content(self, page: Page) -> list[float]:
         """Probability of each element of ``page`` to be content."""
         n = len(page.tags)
         up0, up1, own = [1.0] * n, [1.0] * n, []
+        # Probability that no named element around an element lies beside the article.
+        free = [1.0] * n
         for i in range(n):
+            if i:
+                free[i] = free[page.parent[i]]
+            if i in page.names:
+                free[i] = min(free[i], 1 - self._beside(page, i))
             for look in page.looks(i):
                 a, b = self._look(look)
                 up0[i] *= a
                 up1[i] *= b
+            # Beside the article, any look is as likely as where it is most common.
+            up0[i], up1[i] = free[i] * up0[i] + (1 - free[i]) * max(up0[i], up1[i]), free[i] * up1[i]
         sent: list[tuple[float, float]] = [(1.0, 1.0)] * n
         for i in range(n - 1, 0, -1):
             kind, parent = page.nesting(i), page.parent[i]
