@@ -38,10 +38,12 @@ _MARK_AFTER_WORD = re.compile(r"[!-&(-/:-@\[-`{-~](?<=[^\W_İ].)")
 
 
 @lru_cache(maxsize=2)
-def _loaded(tokenizer_json: str) -> tuple[Tokenizer, dict[str, bytes]]:
+def _loaded(tokenizer_json: str) -> tuple[Tokenizer, dict[str, bytes], list[str]]:
     # Spark already runs one task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(tokenizer_json), {}
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    return tokenizer, {}, sorted(added | {content.lower() for content in added})
 
 
 def encode_words(texts: list[str], tokenizer_json: str) -> list[bytes]:
@@ -49,17 +51,23 @@ def encode_words(texts: list[str], tokenizer_json: str) -> list[bytes]:
 
     Only for tokenizers that lower all letters, drop white space and never look
     across it, nor from a letter or digit to a mark: each distinct stretch is then
-    encoded once, whatever its case and the marks behind it.
+    encoded once, whatever its case and the marks behind it. Texts that quote an added
+    token, such as ``<|endoftext|>``, are encoded whole: it has an id of its own there.
     """
-    tokenizer, known = _loaded(tokenizer_json)
+    tokenizer, known, added = _loaded(tokenizer_json)
     if len(known) > REMEMBERED:
         known.clear()
     lowered = [text.lower() if text.isascii() else text for text in texts]
+    quoting = [i for i, text in enumerate(lowered) if any(token in text for token in added)]
+    for i in quoting:
+        lowered[i] = ""
     split = [_MARK_AFTER_WORD.sub(r" \g<0>", text.replace("\n", " ")).split(" ") for text in lowered]
     new = list(set().union(*split).difference(known))
     made = tokenizer.encode_batch_fast(new, add_special_tokens=False)
     known.update((word, array("i", encoding.ids).tobytes()) for word, encoding in zip(new, made))
     packed = [b"".join(map(known.__getitem__, words)) for words in split]
+    for i in quoting:
+        packed[i] = array("i", tokenizer.encode(texts[i], add_special_tokens=False).ids).tobytes()
     for word in new:
         if len(word) > LONGEST_REMEMBERED:
             del known[word]

@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from ontime.llm import byte_bpe, token_files
 
 TEXTS = [None, "", " ", "Hello world's  end\n\n x", "ÄÖ ß ﬁ é ́x", "a" * 5000, "日本語 مرحبا 🙂🙂", "x\x1cy z w\t",
-         "don't I'LL 12345 $$$ <|endoftext|>", "the the the"]
+         "don't I'LL 12345 $$$ <|endoftext|>", "the the the",
+         "Ends<|endoftext|>Begins", "É <|startoftext|>", "<|ENDOFTEXT|> <|endoftext |>"]
 
 
 @pytest.fixture(scope="module")
