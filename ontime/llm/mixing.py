@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ontime.llm.storage import stored
+from ontime.llm.storage import numbered, stored
 
 WEIGHTS = (3.0, 1.0, 2.0)
 RAMPS = (0.5, -0.5, 0.0)
@@ -68,7 +68,7 @@ def _position(words_before: Column, target: Column, ramp: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, ramps: Sequence[float] = RAMPS,
-                share: float = 1.5, max_repeats: int = 2) -> DataFrame:
+                share: float = 1.5, max_repeats: int = 2, keep: Sequence[str] = ()) -> DataFrame:
     """Assign training positions to ``docs`` (``doc_id``, ``source``, ``text``).
 
     One row per document, sorted by first position: ``doc_id``, ``source``,
@@ -77,10 +77,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, ramps: Sequ
     document appears; empty if it is not taken). The last document that a
     source needs is taken in part, so that the source meets its target to the
     word. Sources without words have target 0. ``ramps`` lie between -1 and 1.
+    Columns named in ``keep`` are passed on. Ids may be repeated or NULL.
     """
     sized = stored(docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"),
-        F.xxhash64(F.lit("mix"), F.col("doc_id")).alias("draw")), "sizes")
+        F.xxhash64(F.lit("mix"), F.when(F.col("doc_id").isNull(), F.col("text")), F.col("doc_id")).alias("draw"),
+        *keep), "sizes")
     slices = max(1, -(-sized.count() // ROWS_PER_SLICE))
     sized = sized.withColumn("slice", F.pmod("draw", F.lit(slices)))
     per_slice = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -90,13 +92,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, ramps: Sequ
     starts = (per_slice.withColumn("slice_start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
               .alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
               .select("s.source", "slice", "slice_start", "source_size", "target", "ramp"))
-    within = (Window.partitionBy("source", "slice").orderBy("draw", "doc_id")
+    within = (Window.partitionBy("source", "slice").orderBy("draw", "doc_id", "size", *keep)
               .rowsBetween(Window.unboundedPreceding, -1))
     placed = (sized.withColumn("offset", F.coalesce(F.sum("size").over(within), F.lit(0))).alias("d")
               .join(starts.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))
                     & (F.col("d.slice") == F.col("s.slice")))
               .select("doc_id", "d.source", "size", "source_size", "target", "ramp",
-                      (F.col("slice_start") + F.col("offset")).alias("start")))
+                      (F.col("slice_start") + F.col("offset")).alias("start"), *keep))
     demand = F.round("target").cast("long")
     passes = [F.col("start") + k * F.col("source_size") for k in range(int(max_repeats))]
     taken = [F.greatest(F.lit(0), F.least(F.col("size"), demand - begin)) for begin in passes]
@@ -104,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, ramps: Sequ
         F.when(words > 0, _position(begin, F.col("target"), F.col("ramp")))
         for begin, words in zip(passes, taken)]))
     return (placed.withColumn("taken", sum(taken[1:], taken[0])).withColumn("positions", positions)
-            .select("doc_id", "source", "size", "source_size", "target", "taken", "positions")
+            .select("doc_id", "source", "size", "source_size", "target", "taken", "positions", *keep)
             .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id"))
 
 
@@ -114,5 +116,6 @@ def training_order(docs: DataFrame, **options) -> DataFrame:
     Documents that the mix does not take are left out. A document that is
     taken in part appears whole.
     """
-    places = mix_sources(docs, **options).select("doc_id", F.explode("positions").alias("_position"))
-    return docs.join(places, "doc_id").orderBy("_position", "doc_id").select(*docs.columns)
+    rows = numbered(docs)
+    places = mix_sources(rows, keep=["_row"], **options).select("_row", F.explode("positions").alias("_position"))
+    return rows.join(places, "_row").orderBy("_position", "doc_id", "_row").select(*docs.columns)

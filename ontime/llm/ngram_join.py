@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontime.llm.components import connected_components
-from ontime.llm.storage import stored
+from ontime.llm.storage import numbered, stored
 
 MISS_CHANCE = 1e-12
 # MinHash values that make up one key.
@@ -269,14 +269,8 @@ def exact_links(docs: DataFrame, members: DataFrame, words: int, percent: int) -
             .sortWithinPartitions("family", "tile", "n_shingles", "doc_id").mapInArrow(run, "a long, b long"))
 
 
-def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Link ``docs`` (``doc_id``, ``text``) whose shingle sets have a Jaccard similarity of
-    at least ``percent`` / 100.
-
-    One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the
-    smallest ``doc_id`` reachable by links, itself included. Texts without words,
-    and NULL texts, are linked with nothing.
-    """
+def _link_unique(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """:func:`link_documents` for ids that are neither repeated nor NULL."""
     sketches = stored(sketch(docs, words, percent), "sketches")
     same = ["n_shingles", "digest", "digest_2"]
     classes = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
@@ -290,7 +284,34 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")))
 
 
+def _link_rows(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """``_row``, ``doc_id``, ``n_shingles`` and ``first`` of numbered ``rows``: the ``doc_id``
+    and ``_row`` of the row with the smallest id in its linked group, NULL last."""
+    linked = _link_unique(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    ids = rows.select("_row", F.col("doc_id").cast("long"))
+    linked = stored(linked.withColumnRenamed("doc_id", "_row").join(ids, "_row"), "links")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    firsts = stored(linked.groupBy("component_id").agg(F.min(own).alias("first"), F.count(F.lit(1)).alias("n"))
+                    .filter("n > 1").drop("n"), "firsts")
+    return (linked.join(firsts, "component_id", "left")
+            .select("_row", "doc_id", "n_shingles", F.coalesce("first", own).alias("first")))
+
+
+def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Link ``docs`` (``doc_id``, ``text``) whose shingle sets have a Jaccard similarity of
+    at least ``percent`` / 100.
+
+    One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the
+    smallest ``doc_id`` reachable by links, itself included. Texts without words,
+    and NULL texts, are linked with nothing. Rows that share an id, or have none,
+    are linked by their own texts only.
+    """
+    return (_link_rows(numbered(docs.select("doc_id", "text")), words, percent)
+            .select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id")))
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, the one of smallest id, of each linked group."""
-    dropped = link_documents(docs, words, percent).filter("component_id < doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row, the one of smallest id, of each linked group."""
+    rows = numbered(docs)
+    dropped = _link_rows(rows, words, percent).filter("first._row != _row").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)

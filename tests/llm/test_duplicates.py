@@ -75,6 +75,16 @@ def test_one_of_each_group_stays(docs, texts):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_missing_ids_cost_no_text(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, first), (2, first + " more"), (2, second), (None, third), (None, third + " more"), (None, "other"), (2, None)]
+    odd = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(odd).collect()]
+    assert sorted(kept, key=str) in (sorted([rows[0], rows[2], third_kept, *rows[5:]], key=str) for third_kept in rows[3:5])
+    links = [(r.doc_id, r.component_id) for r in link_documents(odd).collect()]
+    assert sorted(links, key=str) == sorted([(1, 1), (2, 1), (2, 2), (2, 2), *[(None, None)] * 3], key=str)
+
+
 def test_components_of_edges_that_differ_on_each_run(spark):
     def star(batches):
         for _ in batches:

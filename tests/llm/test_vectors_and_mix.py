@@ -39,3 +39,10 @@ def test_mix_meets_targets(spark):
     assert min(positions) >= 0 and max(positions) <= 1
     assert training_order(docs).count() == len(positions)
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_training_order_with_repeated_and_missing_ids(spark):
+    ids = [7] * 20 + [None] * 20 + list(range(100, 120))
+    docs = spark.createDataFrame([(d, "a", f"text {i}") for i, d in enumerate(ids)], "doc_id long, source string, text string")
+    taken = [r.text for r in training_order(docs, share=2.0).collect()]
+    assert sorted(taken) == sorted(2 * [f"text {i}" for i in range(len(ids))])
