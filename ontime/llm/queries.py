@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.llm import (byte_bpe, exact_dedup, html_text, mixing, ngram_join, secret_scan, token_files,
-                        topk_search)
+from ontime.llm import (byte_bpe, exact_dedup, html_text, mixing, ngram_join, repeated_passages, secret_scan,
+                        token_files, tokenizer_alignment, topk_search, whitening)
 from ontime.llm import personal_data as pii
 from ontime.llm import toxicity as toxic
 
@@ -84,3 +84,23 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [pii.count_of(kind, F.col("base")).alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(pii.written(F.col("base")), 256).alias("base_sha256"),
                         pii.written(F.col("spans")).alias("spans"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document."""
+    aligned = tokenizer_alignment.align_tokens(
+        _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return tokenizer_alignment.rate_links(aligned.withColumn("groups", digest)).withColumnRenamed("groups", "groups_sha256")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of every vector."""
+    made = whitening.whitened_components(_table(spark, folder, "embeddings"), components=32)
+    return made.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte passages of earlier ones."""
+    cut = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), length=50)
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
