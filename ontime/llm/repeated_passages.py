@@ -30,8 +30,10 @@ LENGTH = 50
 ANCHOR = 12
 # Bytes that a task looks at together.
 BLOCK_BYTES = 1 << 22
+# Blocks whose passages are compared and packed together.
+BLOCKS_SENT = 8
 # Groups of anchors for each shuffle partition; a task sorts one at a time.
-GROUPS_PER_PARTITION = 4
+GROUPS_PER_PARTITION = 2
 RANK_BITS = 16
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 _SPANS = "doc_id long, start long, stop long, digest long"
@@ -133,58 +135,74 @@ def _spans(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray, digests: list
                                       ["doc_id", "start", "stop", "digest"])
 
 
+def _collected(texts: _Texts, classes: np.ndarray, length: int, block_bytes: int) -> Iterator[list[np.ndarray]]:
+    """What :func:`_passages` finds in some blocks at a time, with places in all of ``texts``."""
+    kept: list[tuple[np.ndarray, ...]] = []
+    for first, data, whole in texts.blocks(length, block_bytes):
+        starts, stops, anchors, hashes, text = _passages(data, whole, classes, length)
+        kept.append((starts + first, stops + first, anchors + first, hashes, text))
+        if len(kept) == BLOCKS_SENT:
+            yield [np.concatenate(field) for field in zip(*kept)]
+            kept = []
+    if kept:
+        yield [np.concatenate(field) for field in zip(*kept)]
+
+
 def _send(docs: DataFrame, classes: np.ndarray, groups: int, length: int, block_bytes: int) -> DataFrame:
     """Passages of ``docs``, packed by group.
 
-    Of equal passages in a block, only those of the smallest ``doc_id`` are sent
-    on; the others are settled there. Settled spans travel with a negative ``n``.
+    Of equal passages that a task holds together, only those of the smallest
+    ``doc_id`` are sent on; the others are settled there. Settled spans travel
+    with a negative ``n``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             texts = _Texts(batch)
-            for first, data, whole in texts.blocks(length, block_bytes):
-                starts, stops, anchors, hashes, text = _passages(data, whole, shared.value, length)
+            for starts, stops, anchors, hashes, text in _collected(texts, shared.value, length, block_bytes):
                 if not len(starts):
                     continue
-                row = np.searchsorted(texts.ends, starts + first, "right") - 1
-                ids, shift = texts.ids[row], first - texts.ends[row]
-                order = np.lexsort((ids, text))
-                head = np.append(True, text[order][1:] != text[order][:-1])
-                winner = np.empty(len(order), np.int64)
-                winner[order] = order[head][np.cumsum(head) - 1]
-                later = np.flatnonzero(ids[winner] < ids)
-                sizes = (stops - starts)[later]
-                later = later[(sizes == (stops - starts)[winner[later]])
-                              & _same_bytes(data, starts[later], starts[winner[later]], sizes)]
+                row = np.searchsorted(texts.ends, starts, "right") - 1
+                ids, group = texts.ids[row], (hashes % np.uint64(groups)).astype(np.int32)
+                later = _held_earlier(texts.data, starts, stops, ids, text)
                 if len(later):
                     apart = (row[later][1:] != row[later][:-1]) | (starts[later][1:] > stops[later][:-1])
                     a, b = later[np.append(True, apart)], later[np.append(apart, True)]
-                    digests = [xxh3_64_intdigest(data[i:j]) for i, j in zip(starts[a], stops[b])]
-                    settled = np.stack([ids[a], starts[a] + shift[a], stops[b] + shift[b],
+                    digests = [xxh3_64_intdigest(texts.data[i:j]) for i, j in zip(starts[a], stops[b])]
+                    settled = np.stack([ids[a], starts[a] - texts.ends[row[a]], stops[b] - texts.ends[row[b]],
                                         np.array(digests, np.uint64).view(np.int64)])
-                    yield _packed([int(hashes[a[0]] % np.uint64(groups))], [-len(a)], [pack(settled.tobytes())])
+                    yield _packed([int(group[a[0]])], [-len(a)], [pack(settled.tobytes())])
                 sent = np.ones(len(starts), bool)
                 sent[later] = False
-                group = (hashes % np.uint64(groups)).astype(np.int64)
-                order = np.lexsort((hashes, group))
-                order = order[sent[order]]
+                order = np.flatnonzero(sent)
+                order = order[np.argsort(group[order], kind="stable")]
                 cuts = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1))
                 packed = []
                 for a, b in zip(cuts, cuts[1:]):
                     part = order[a:b]
-                    bytes_of = b"".join([data[i:j].tobytes() for i, j in zip(starts[part], stops[part])])
-                    packed.append(pack(b"".join([
-                        ids[part].astype(np.int64).tobytes(), (starts + shift)[part].astype(np.int32).tobytes(),
-                        (anchors - starts)[part].astype(np.uint16).tobytes(),
-                        (stops - starts)[part].astype(np.uint16).tobytes(), bytes_of])))
+                    fields = (np.diff(ids[part], prepend=0).astype(np.int64), (starts - texts.ends[row])[part].astype(np.int32),
+                              (anchors - starts)[part].astype(np.uint16), (stops - starts)[part].astype(np.uint16))
+                    packed.append(pack(b"".join([*(f.tobytes() for f in fields),
+                                                 *(texts.data[i:j] for i, j in zip(starts[part], stops[part]))])))
                 yield _packed(group[order][cuts[:-1]], np.diff(cuts), packed)
 
     return docs.mapInArrow(run, "bucket int, n int, packed binary")
 
 
+def _held_earlier(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, ids: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Which passages equal one of a smaller id, by their text hashes and then their bytes."""
+    order = np.lexsort((ids, text))
+    head = np.append(True, text[order][1:] != text[order][:-1])
+    first = np.empty(len(order), np.int64)
+    first[order] = order[head][np.cumsum(head) - 1]
+    later = np.flatnonzero(ids[first] < ids)
+    sizes = (stops - starts)[later]
+    same = sizes == (stops - starts)[first[later]]
+    return later[same & _same_bytes(data, starts[later], starts[first[later]], sizes)]
+
+
 def _packed(buckets, counts, packed: list[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(counts, pa.int32()),
                                        pa.array(packed, pa.binary())], ["bucket", "n", "packed"])
@@ -252,6 +270,7 @@ def _settle(passages: DataFrame, length: int) -> DataFrame:
             for field, kind in zip(fields, (np.int64, np.int32, np.uint16, np.uint16)):
                 field.append(np.frombuffer(raw, kind, n, at))
                 at += field[-1].nbytes
+            fields[0][-1] = fields[0][-1].cumsum()
             fields[4].append(np.frombuffer(raw, np.uint8, offset=at))
         ids, places, before, sizes, text = (np.concatenate(field) for field in fields)
         stops = np.cumsum(sizes, dtype=np.int64)
