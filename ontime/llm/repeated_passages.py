@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 LENGTH = 50
-ANCHOR = 12
+ANCHOR = 8  # one word
 # Bytes that a task looks at together.
 BLOCK_BYTES = 1 << 22
 # Blocks whose passages are compared and packed together.
@@ -35,27 +35,32 @@ BLOCKS_SENT = 8
 # Groups of anchors for each shuffle partition; a task sorts one at a time.
 GROUPS_PER_PARTITION = 2
 RANK_BITS = 16
-_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
 _SPANS = "doc_id long, start long, stop long, digest long"
 
 
 def _words(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on, as one number; zeros follow the end."""
-    padded, words = np.append(data, np.zeros(8, np.uint8)), np.empty(len(data), np.uint64)
-    for first in range(min(8, len(data))):
-        count = len(words[first::8])
-        words[first::8] = padded[first:first + 8 * count].view("<u8")
-    return words
+    """The eight bytes from each position on, as one number, without copying them."""
+    return np.ndarray(max(0, len(data) - 7), "<u8", np.ascontiguousarray(data), strides=(1,))
 
 
 def _mixed(numbers: np.ndarray) -> np.ndarray:
-    numbers = (numbers ^ (numbers >> np.uint64(32))) * _FACTORS[2]
+    numbers = (numbers ^ (numbers >> np.uint64(32))) * _FACTORS[1]
     return numbers ^ (numbers >> np.uint64(29))
 
 
 def _anchor_hashes(words: np.ndarray) -> np.ndarray:
-    """A hash of the ``ANCHOR`` bytes from each position on."""
-    return _mixed(words[:1 - ANCHOR] * _FACTORS[0] + words[ANCHOR - 8:][:len(words) - ANCHOR + 1] * _FACTORS[1])
+    return _mixed(words * _FACTORS[0])
+
+
+def _hashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """Hashes of the ``sizes`` bytes, eight at least, from ``starts`` on."""
+    stops = starts + sizes
+    made = words[stops - 8] * _FACTORS[0]
+    for step in range(0, int(np.max(sizes, initial=0)) - 7, 8):
+        inside = np.flatnonzero(starts + step + 8 <= stops)
+        made[inside] = _mixed(made[inside] + words[starts[inside] + step] * _FACTORS[0])
+    return made
 
 
 class _Texts:
@@ -115,11 +120,7 @@ def _passages(data: np.ndarray, whole: np.ndarray, classes: np.ndarray, length:
     breaks = (anchors[1:] != anchors[:-1]) | ~whole[1:] | ~whole[:-1]
     starts = np.flatnonzero(np.append(True, breaks) & whole)
     stops = np.flatnonzero(np.append(breaks, True) & whole) + length
-    text = words[stops - 8] * _FACTORS[1]
-    for step in range(0, 2 * length, 8):
-        inside = starts + step + 8 <= stops
-        text[inside] = _mixed(text[inside] + words[starts[inside] + step] * _FACTORS[0])
-    return starts, stops, anchors[starts], hashes[anchors[starts]], text
+    return starts, stops, anchors[starts], hashes[anchors[starts]], _hashes(words, starts, stops - starts)
 
 
 def _same_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -158,7 +159,7 @@ def _send(docs: DataFrame, classes: np.ndarray, groups: int, length: int, block_
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=3).compress
+        pack = zstandard.ZstdCompressor(level=6).compress
         for batch in batches:
             texts = _Texts(batch)
             for starts, stops, anchors, hashes, text in _collected(texts, shared.value, length, block_bytes):
@@ -212,7 +213,8 @@ def common_columns(column, order: np.ndarray, length: int) -> np.ndarray:
     """In how many columns from 0 on each row of ``order`` agrees with the one before it."""
     common, alive = np.zeros(len(order), np.int16), np.arange(1, len(order))
     for c in range(length):
-        here, before = column(c, order[alive]), column(c, order[alive - 1])
+        symbols = column(c)
+        here, before = symbols[order[alive]], symbols[order[alive - 1]]
         alive = alive[(here == before) & (here > 0)]
         common[alive] += 1
         if not len(alive):
@@ -220,6 +222,24 @@ def common_columns(column, order: np.ndarray, length: int) -> np.ndarray:
     return common
 
 
+def _with_partner(text: np.ndarray, starts: np.ndarray, anchors: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
+    """Passages that can share a window with another one.
+
+    Half of the bytes that a window has besides its anchor lie on one side of it, so two
+    passages with a common window agree there.
+    """
+    words, half = _words(text), (length - ANCHOR) // 2
+    hopeful = np.zeros(len(starts), bool)
+    for before, size in ((0, length - half), (half, half + ANCHOR)):
+        begin = anchors - before
+        inside = np.flatnonzero((begin >= starts) & (begin + size <= stops))
+        side = _hashes(words, begin[inside], size)
+        order = np.argsort(side)
+        equal = side[order][1:] == side[order][:-1]
+        hopeful[inside[order[np.append(equal, False) | np.append(False, equal)]]] = True
+    return np.flatnonzero(hopeful)
+
+
 def earlier_windows(text: np.ndarray, starts: np.ndarray, anchors: np.ndarray, stops: np.ndarray,
                     ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """First and last byte position (exclusive) of each passage that smaller ids hold too.
@@ -227,25 +247,24 @@ def earlier_windows(text: np.ndarray, starts: np.ndarray, anchors: np.ndarray, s
     Passages lie in ``text`` from ``starts`` to ``stops``. Two windows of one passage
     always overlap, so what is to go is one span; it is empty if nothing is.
     """
-    def column(c: int, rows: np.ndarray) -> np.ndarray:
+    rows = _with_partner(text, starts, anchors, stops, length)
+    places, owners = anchors[rows], ids[rows]
+    left, right = (starts[rows] - places).astype(np.int16), (stops[rows] - places).astype(np.int16)
+
+    def column(c: int) -> np.ndarray:
         """Symbols at ``c`` from the anchor; 0 outside the passage, which equals nothing."""
-        at = anchors[rows] + c
-        inside = (at >= starts[rows]) & (at < stops[rows])
-        return np.where(inside, text[np.where(inside, at, 0)].astype(np.uint16) + np.uint16(1), np.uint16(0))
+        inside = (left <= c) & (c < right)
+        return (text[(places + c) * inside].astype(np.uint16) + np.uint16(1)) * inside
 
-    order = np.arange(len(starts))
+    order = np.arange(len(rows))
     for c in range(length - 1, -1, -1):
-        order = order[np.argsort(column(c, order), kind="stable")]
-    common = common_columns(column, order, length)
-    # A passage that agrees with none for long enough behind its anchor shares no window.
-    hopeful = np.maximum(common, np.append(common[1:], 0)) >= length - (anchors - starts)[order]
-    order = order[hopeful]
+        order = order[np.argsort(column(c)[order], kind="stable")]
     # The column in which each row first differs from the one before it.
     differs = common_columns(column, order, length)
-    first, last = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+    first, last = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
     for c in range(0, ANCHOR - length - 1, -1):
         if c:
-            symbols = column(c, order)
+            symbols = column(c)[order]
             moved = np.argsort(symbols, kind="stable")
             same = (symbols[moved][1:] == symbols[moved][:-1]) & (symbols[moved][1:] > 0)
             # Rows that were apart agree as far as all that lay between them did.
@@ -254,11 +273,13 @@ def earlier_windows(text: np.ndarray, starts: np.ndarray, anchors: np.ndarray, s
         head = np.flatnonzero(differs < c + length)
         if len(head) == len(order):
             continue
-        least = np.repeat(np.minimum.reduceat(ids[order], head), np.diff(head, append=len(order)))
-        gone = order[ids[order] > least]
-        last[gone] = np.maximum(last[gone], anchors[gone] + c + length)
-        first[gone] = anchors[gone] + c
-    return first, last
+        least = np.repeat(np.minimum.reduceat(owners[order], head), np.diff(head, append=len(order)))
+        gone = order[owners[order] > least]
+        last[gone] = np.maximum(last[gone], places[gone] + c + length)
+        first[gone] = places[gone] + c
+    every = np.zeros((2, len(starts)), np.int64)
+    every[:, rows] = first, last
+    return every[0], every[1]
 
 
 def _settle(passages: DataFrame, length: int) -> DataFrame:
@@ -334,11 +355,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, block_bytes:
     spans = _settle(sent.repartition(partitions, "bucket").sortWithinPartitions("bucket"), length)
     by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "digest")).alias("spans"))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            packed = [compress((text or "").encode()) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
-            for text, spans in zip(batch.column("text"), batch.column("spans")):
-                whole = (text.as_py() or "").encode()
+            for packed, spans in zip(batch.column("packed"), batch.column("spans")):
+                whole = unpack(packed.as_py())
                 kept, runs = _cut(whole, spans.as_py() or [])
                 rows.append((len(whole), len(whole) - len(kept), runs, kept))
             columns = list(zip(*rows)) or [[]] * 4
@@ -346,5 +374,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, block_bytes:
                 [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(by_doc, "doc_id", "left").mapInArrow(
+    return texts.mapInArrow(pack, "doc_id long, packed binary").join(by_doc, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
