@@ -29,9 +29,9 @@ from xxhash import xxh3_64_intdigest
 LENGTH = 50
 ANCHOR = 8  # one word
 # Bytes that a task looks at together.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 # Blocks whose passages are compared and packed together.
-BLOCKS_SENT = 8
+BLOCKS_SENT = 32
 # Groups of anchors for each shuffle partition; a task sorts one at a time.
 GROUPS_PER_PARTITION = 2
 RANK_BITS = 16

@@ -32,11 +32,11 @@ from ontime.llm.storage import stored
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 # Words whose ids a Python worker remembers before it starts afresh, and the
 # longest word, in characters, that it remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 LONGEST_REMEMBERED = 64
 # Bytes of text, or rows, that are aligned at once.
-SLICE_BYTES = 1 << 22
-SLICE_ROWS = 4096
+SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1024
 # Pairs with more than this share of all links are looked up in a broadcast
 # table, which has at most 1 / HEAVY_SHARE rows; only the others are shuffled.
 HEAVY_SHARE = 1 / 200_000
