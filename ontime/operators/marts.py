@@ -9,13 +9,14 @@ partial row per task, not a hot reducer.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontime.functions.typing import parse_double, utc_ts
-from ontime.schemas import AGGREGATED_AT, CARRIER_KEYS, ROUTE_KEYS, SOURCE_FILE
+from ontime.schemas import AGGREGATED_AT, CARRIER_KEYS, ROUTE_KEYS, SOURCE_FILE, TRANSFORMED_AT
 
 
 def derive_mart_keys(silver: DataFrame) -> DataFrame:
@@ -47,15 +48,58 @@ def _route_measures(on_error: str) -> list[Column]:
     ]
 
 
+def _carrier_parts(on_error: str) -> dict[str, Column]:
+    return {
+        "flights": F.count(F.lit(1)),
+        "cancelled": F.sum("CANCELLED"),
+        "delay_minutes": F.sum("DEP_DELAY"),
+        "delays": F.count("DEP_DELAY"),
+        "weather_minutes": F.sum("WEATHER_DELAY"),
+    }
+
+
+def _carrier_totals() -> list[Column]:
+    return [
+        F.sum("flights").alias("total_flights"),
+        F.sum("cancelled").cast("bigint").alias("cancelled_flights"),
+        F.try_divide(F.sum("delay_minutes"), F.sum("delays")).alias("avg_departure_delay"),
+        F.sum("weather_minutes").alias("total_weather_delay_mins"),
+    ]
+
+
+def _route_parts(on_error: str) -> dict[str, Column]:
+    air_time = parse_double("AIR_TIME", on_error)
+    return {
+        "flights": F.count(F.lit(1)),
+        "air_minutes": F.sum(air_time),
+        "air_times": F.count(air_time),
+        "latest_arrival": F.max("ARR_DELAY"),
+    }
+
+
+def _route_totals() -> list[Column]:
+    return [
+        F.sum("flights").alias("total_flights_on_route"),
+        F.try_divide(F.sum("air_minutes"), F.sum("air_times")).alias("avg_air_time"),
+        F.max("latest_arrival").alias("max_arrival_delay"),
+    ]
+
+
 @dataclass(frozen=True)
 class MartSpec:
-    """How one mart derives its key from silver and what it measures."""
+    """How one mart derives its key from silver and what it measures.
+
+    ``parts`` are aggregates that can be kept per file; ``totals`` turns the parts of
+    any set of files into the same values that ``measures`` gives over their rows.
+    """
 
     name: str
     keys: list[str]
     key_sources: dict[str, tuple[str, str]] = field(hash=False, compare=False)
     required: list[str] = field(default_factory=list)
-    measures: object = None
+    measures: Callable[[str], list[Column]] = None
+    parts: Callable[[str], dict[str, Column]] = None
+    totals: Callable[[], list[Column]] = None
 
     def key_expr(self, key: str) -> Column:
         """The silver expression of one key column."""
@@ -84,6 +128,8 @@ CARRIER_MART = MartSpec(
     },
     required=["FL_DATE", "OP_CARRIER"],
     measures=_carrier_measures,
+    parts=_carrier_parts,
+    totals=_carrier_totals,
 )
 
 ROUTE_MART = MartSpec(
@@ -96,6 +142,8 @@ ROUTE_MART = MartSpec(
     },
     required=["FL_DATE", "ORIGIN", "DEST"],
     measures=_route_measures,
+    parts=_route_parts,
+    totals=_route_totals,
 )
 
 MARTS = {"carrier": CARRIER_MART, "route": ROUTE_MART}
@@ -113,6 +161,20 @@ def aggregate_mart(silver: DataFrame, spec: MartSpec, run_ts: _dt.datetime | Non
     return out
 
 
+def file_parts(silver: DataFrame, spec: MartSpec, on_error: str = "fail") -> DataFrame:
+    """Partial aggregates of each non-NULL key, per file and time it was loaded."""
+    keyed = silver.where(spec.not_null_keys()).select(
+        SOURCE_FILE, TRANSFORMED_AT, *spec.key_columns(), *_measure_inputs(spec))
+    parts = [part.alias(name) for name, part in spec.parts(on_error).items()]
+    return (keyed.groupBy(SOURCE_FILE, TRANSFORMED_AT, *spec.keys).agg(*parts)
+            .withColumnsRenamed({SOURCE_FILE: "file_name", TRANSFORMED_AT: "loaded_at"}))
+
+
+def combine_parts(parts: DataFrame, spec: MartSpec, run_ts: _dt.datetime) -> DataFrame:
+    """Mart rows from the partial aggregates of any set of files."""
+    return parts.groupBy(*spec.keys).agg(*spec.totals()).withColumn(AGGREGATED_AT, utc_ts(run_ts))
+
+
 def _measure_inputs(spec: MartSpec) -> list[str]:
     if spec.name == "carrier":
         return ["CANCELLED", "DEP_DELAY", "WEATHER_DELAY"]

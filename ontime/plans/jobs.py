@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from ontime.functions.typing import utc_ts
 from ontime.operators.clean import filter_source_files, files_with_malformed_values, sample_rows_per_file, to_silver
 from ontime.operators.incremental import (
-    changed_keys,
-    changed_since,
     high_water_mark,
     retain_untouched,
     rows_for_keys,
 )
 from ontime.operators.marts import (
     MARTS,
+    MartSpec,
     aggregate_mart,
+    combine_parts,
+    file_parts,
     per_file_carrier_performance,
     per_file_route_reliability,
 )
@@ -44,6 +45,10 @@ from ontime.sources.raw_csv import read_raw_csv
 from ontime.sources.store import Store
 
 
+# Versions of partial aggregates that gather before they are made one.
+PART_VERSIONS = 24
+
+
 @dataclass
 class LoadResult:
     """What one load did: the files taken, logged and rejected."""
@@ -138,8 +143,10 @@ def refine_silver(store: Store, run_ts: _dt.datetime, max_files: int = 0,
         silver = to_silver(good, run_ts)
         extra = [c for c in silver.columns if c not in SILVER_COLUMNS]
         silver = silver.select(*[c for c in SILVER_COLUMNS if c in silver.columns], *extra)
+        # An earlier sample may have rows in years that this load does not write.
+        store.retire_samples(pending, run_ts)
         store.write_flights("silver", silver.withColumn("flight_year", F.year("FL_DATE")),
-                            [SOURCE_FILE], rebalance=True)
+                            [SOURCE_FILE, "flight_year"], rebalance=True)
     loaded = [n for n in names if n not in set(result.rejected)]
     if loaded:
         files = spark.createDataFrame([(n,) for n in loaded], "file_name string")
@@ -162,15 +169,18 @@ def silver_rows(store: Store, silver: DataFrame | None = None) -> DataFrame | No
 def build_mart(store: Store, mart: str, run_ts: _dt.datetime,
                silver: DataFrame | None = None) -> DataFrame:
     """Full build of one mart from all silver rows, replacing it, followed by
-    the not-null checks of its keys (``Store.path("gold", "checks")``)."""
-    # The mark is taken before the rows: a load that finishes in between is
-    # counted again by the next refresh rather than missed.
-    loads = store.silver_loads() if silver is None else silver.select(F.col(TRANSFORMED_AT).alias("loaded_at"))
-    seen = _latest(loads)
+    the not-null checks of its keys (``Store.path("gold", "checks")``).
+
+    Silver is read once, into partial aggregates per file and key. The mart is
+    their sum, and later refreshes add to them.
+    """
     silver = silver_rows(store, silver)
     if silver is None:
         raise RuntimeError("silver is empty; nothing to build")
-    store.write_mart(mart, aggregate_mart(silver, MARTS[mart], run_ts), mark=seen)
+    spec = MARTS[mart]
+    version = store.write_parts(mart, file_parts(silver, spec))
+    rows = combine_parts(store.read_parts(mart, [version]), spec, run_ts)
+    store.write_mart(mart, rows, mark=_latest(store.part_loads(mart, [version])), parts=[version])
     check_marts(store, [mart], run_ts)
     return store.read_mart(mart)
 
@@ -200,15 +210,8 @@ def _touched_years(keys: DataFrame) -> list[int]:
     return sorted(r["flight_year"] for r in keys.select("flight_year").distinct().collect())
 
 
-def _recomputed(silver: DataFrame, keys: DataFrame, mart: str, run_ts: _dt.datetime) -> DataFrame:
-    """Mart rows of ``keys`` from their whole silver history, read in one scan
-    of the flight years they fall in."""
-    history = silver.where(F.col("flight_year").isin(_touched_years(keys)))
-    return aggregate_mart(rows_for_keys(history, keys, MARTS[mart]), MARTS[mart], run_ts)
-
-
 def upsert_mart(store: Store, mart: str, keys: DataFrame, delta: DataFrame,
-                mark: _dt.datetime | None = None) -> DataFrame:
+                mark: _dt.datetime | None = None, parts: list[str] | None = None) -> DataFrame:
     """Replace the mart rows of ``keys`` by ``delta``.
 
     Only the flight years among the keys are rewritten; rows of other keys in
@@ -220,35 +223,88 @@ def upsert_mart(store: Store, mart: str, keys: DataFrame, delta: DataFrame,
     if years:
         old = store.read_mart(mart).where(F.col("flight_year").isin(years))
         merged = retain_untouched(old, keys, MARTS[mart].keys).unionByName(delta)
-        store.write_mart(mart, merged, mark=mark, years=years)
+        store.write_mart(mart, merged, mark=mark, years=years, parts=parts)
+    elif parts is not None:
+        store.keep_parts(mart, mark, parts)
     return store.read_mart(mart)
 
 
+@dataclass
+class _Parts:
+    """The partial aggregates of a mart with all silver loads taken in."""
+
+    versions: list[str]
+    rows: DataFrame
+    loads: DataFrame
+    added: DataFrame
+
+    def keys_of(self, files: DataFrame, spec: MartSpec) -> DataFrame:
+        """Keys that the files have parts for, outdated parts included."""
+        return self.rows.join(files.select("file_name"), "file_name", "left_semi").select(*spec.keys).distinct()
+
+    def combined(self, keys: DataFrame, spec: MartSpec, run_ts: _dt.datetime) -> DataFrame:
+        """Mart rows of ``keys`` from the parts that count, read in their flight years only."""
+        near = self.rows.where(F.col("flight_year").isin(_touched_years(keys)))
+        return combine_parts(near.join(self.loads, ["file_name", "loaded_at"], "left_semi")
+                             .join(keys, spec.keys, "left_semi"), spec, run_ts)
+
+
+def _with_new_parts(store: Store, mart: str, silver: DataFrame) -> _Parts | None:
+    """Aggregate the silver loads that the mart has no parts of yet; None if there are none.
+
+    Only the rows of those files are read. When many small versions have
+    gathered, they become one, without the parts that no longer count.
+    """
+    spec, versions = MARTS[mart], store.part_versions(mart)
+    new = store.silver_loads().groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at")).join(
+        store.part_loads(mart, versions), ["file_name", "loaded_at"], "left_anti")
+    if new.isEmpty():
+        return None
+    version = store.write_part_loads(mart, new)
+    added = store.part_loads(mart, [version])
+    store.write_parts(mart, file_parts(filter_source_files(silver, added), spec), version)
+    return _stored_parts(store, mart, [*versions, version], added)
+
+
+def _stored_parts(store: Store, mart: str, versions: list[str] | None = None, added: DataFrame | None = None) -> _Parts:
+    versions = versions or store.part_versions(mart)
+    return _Parts(versions, store.read_parts(mart, versions), store.part_loads(mart, versions), added)
+
+
+def _compacted(store: Store, mart: str, parts: _Parts) -> list[str]:
+    if len(parts.versions) <= PART_VERSIONS:
+        return parts.versions
+    version = store.write_part_loads(mart, parts.loads)
+    current = parts.rows.join(parts.loads, ["file_name", "loaded_at"], "left_semi")
+    return [store.write_parts(mart, current, version)]
+
+
 def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime,
                  silver: DataFrame | None = None) -> DataFrame:
-    """Recompute the groups touched by silver loads newer than the mark.
-
-    The silver ledger names the new loads, so only their partitions are read
-    to find the touched keys, and nothing at all when there are none. Touched
-    groups are recomputed from their whole silver history. The mark moves to
-    the latest load taken in, not to this run's time, so a load that is
-    stamped earlier but finishes later is still counted. ``silver`` reads
-    silver rows from another source than the store.
+    """Recompute the groups touched by silver loads that the mart lacks.
+
+    Only the new files' silver rows are read, into partial aggregates per file
+    and key. Touched groups are summed up from these and the stored parts of
+    all other files. With nothing new, only ledgers are read. A load that is
+    stamped earlier but finishes later is still counted. A mart that was
+    stored without parts gets those of its whole history first. ``silver``
+    reads silver rows from another source than the store.
     """
     spec = MARTS[mart]
     if store.read_mart(mart) is None:
         return store.read_mart(mart) if silver_rows(store, silver) is None else build_mart(
             store, mart, run_ts, silver)
-    new = store.silver_loads().where(F.col("loaded_at") > utc_ts(mark := _mark(store, mart)))
-    seen = _latest(new)
     silver = silver_rows(store, silver)
-    if seen is None or silver is None:
+    mark, first = _mark(store, mart), not store.part_versions(mart)
+    parts = None if silver is None else _with_new_parts(store, mart, silver)
+    if parts is None:
         return store.read_mart(mart)
-    changed = filter_source_files(changed_since(silver, mark), new)
-    # One row per touched group, read for the years, the history and the rows
-    # to replace. A lost cached block is computed again.
-    keys = changed_keys(changed, spec).cache()
-    refreshed = upsert_mart(store, mart, keys, _recomputed(silver, keys, mart, run_ts), seen)
+    touched = parts.added.where(F.col("loaded_at") > utc_ts(mark)) if first else parts.added
+    # One row per touched group, read for the years, the parts and the rows to
+    # replace. A lost cached block is computed again.
+    keys = parts.keys_of(touched, spec).cache()
+    refreshed = upsert_mart(store, mart, keys, parts.combined(keys, spec, run_ts),
+                            max(mark, _latest(parts.added)), _compacted(store, mart, parts))
     keys.unpersist()
     return refreshed
 
@@ -258,21 +314,21 @@ def undo_silver_loads(store: Store, since: _dt.datetime, run_ts: _dt.datetime,
     """Take every silver load from ``since`` on out of silver and the marts,
     and make its files pending again.
 
-    The marts are corrected first, from the rows that stay. The files leave
-    silver and both ledgers in one write at the end, so a run that died can be
-    repeated.
+    The marts are corrected first, from the stored parts of the files that
+    stay. The files leave silver and both ledgers in one write at the end, so
+    a run that died can be repeated.
     """
     undone = store.silver_loads().where(F.col("loaded_at") >= utc_ts(since)).select("file_name").distinct()
-    rows = silver_rows(store, silver)
-    if rows is not None:
-        names = undone.withColumnRenamed("file_name", SOURCE_FILE)
-        staying = rows.join(names, SOURCE_FILE, "left_anti")
-        for mart, spec in MARTS.items():
-            if store.read_mart(mart) is None:
-                continue
-            keys = changed_keys(rows.join(names, SOURCE_FILE, "left_semi"), spec).cache()
-            upsert_mart(store, mart, keys, _recomputed(staying, keys, mart, run_ts))
-            keys.unpersist()
+    for mart, spec in MARTS.items():
+        rows = silver_rows(store, silver)
+        if rows is None or store.read_mart(mart) is None:
+            continue
+        # Parts made here are not recorded: the next refresh has yet to find their keys.
+        parts = _with_new_parts(store, mart, rows) or _stored_parts(store, mart)
+        keys = parts.keys_of(undone, spec).cache()
+        parts.loads = parts.loads.join(undone, "file_name", "left_anti")
+        upsert_mart(store, mart, keys, parts.combined(keys, spec, run_ts))
+        keys.unpersist()
     store.record_undone(undone, run_ts)
 
 

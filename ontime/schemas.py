@@ -93,6 +93,12 @@ ROUTE_MART_SCHEMA = T.StructType([
     T.StructField(AGGREGATED_AT, T.TimestampType()),
 ])
 
+# Partial aggregates of the marts, per file and the time it was loaded.
+CARRIER_PARTS_SCHEMA = ("file_name string, loaded_at timestamp, flight_year int, flight_month int, op_carrier string, "
+                        "flights long, cancelled double, delay_minutes double, delays long, weather_minutes double")
+ROUTE_PARTS_SCHEMA = ("file_name string, loaded_at timestamp, flight_year int, origin string, dest string, "
+                      "flights long, air_minutes double, air_times long, latest_arrival double")
+
 # The eight columns, with types, that the carrier mart's data product contract promises to consumers.
 CONTRACT_COLUMNS = [
     ("flight_year", "int"), ("flight_month", "int"), ("op_carrier", "string"),

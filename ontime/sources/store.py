@@ -5,13 +5,14 @@ Layout under one root (any Hadoop-compatible URI)::
     <layer>/columns  every column the layer's rows have had, so reads merge no footers
     bronze/flights   raw text rows, partitioned by _source_file
     bronze/ledger    file_name, processed_at
-    silver/flights   typed rows with their flight_year, partitioned by _source_file
+    silver/flights   typed rows, partitioned by _source_file and flight_year
     silver/rejected  names of files that silver typing refused
     silver/sampled   files loaded as samples, which the ledger leaves out
     silver/undone    files whose silver rows up to a time no longer count
     silver/ledger
     gold/ledger
     gold/carrier_month, gold/route_year     marts by version and flight_year
+    gold/parts/<mart>                       partial aggregates per file and key, by version
     gold/marks/<mart>                       high-water mark and current versions, written last
     gold/per_file_carrier, gold/per_file_route   older per-file aggregates
 
@@ -27,6 +28,7 @@ from __future__ import annotations
 import datetime as _dt
 import posixpath
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,15 +37,19 @@ from pyspark.sql import types as T
 from ontime.functions.typing import ntz_as_utc, ntz_ts, utc_ts
 from ontime.schemas import (
     CARRIER_MART_SCHEMA,
+    CARRIER_PARTS_SCHEMA,
     LAYERS,
     LEDGER_SCHEMA,
     ROUTE_MART_SCHEMA,
+    ROUTE_PARTS_SCHEMA,
     SOURCE_FILE,
     TRANSFORMED_AT,
 )
 
 MART_TABLES = {"carrier": "carrier_month", "route": "route_year"}
 MART_SCHEMAS = {"carrier": CARRIER_MART_SCHEMA, "route": ROUTE_MART_SCHEMA}
+PART_SCHEMAS = {"carrier": CARRIER_PARTS_SCHEMA, "route": ROUTE_PARTS_SCHEMA}
+MARK_SCHEMA = "mark timestamp, partitions array<string>, parts array<string>"
 
 
 class LedgerReadError(RuntimeError):
@@ -141,6 +147,15 @@ class Store:
         (files.select("file_name", ntz_ts(run_ts).alias("processed_at"))
          .write.mode("append").parquet(self.path("silver", "sampled")))
 
+    def retire_samples(self, files: DataFrame, run_ts: _dt.datetime) -> None:
+        """Take out the samples of ``files`` loaded before ``run_ts``."""
+        path = self.path("silver", "sampled")
+        if self.exists(path):
+            sampled = self.spark.read.schema(LEDGER_SCHEMA).parquet(path).where(F.col("processed_at") < ntz_ts(run_ts))
+            old = files.select("file_name").join(sampled, "file_name", "left_semi")
+            if not old.isEmpty():
+                self.record_undone(old, run_ts - _dt.timedelta(microseconds=1))
+
     def silver_loads(self) -> DataFrame:
         """``file_name`` and UTC ``loaded_at`` of all silver loads, samples included."""
         loads = self.read_ledger("silver")
@@ -219,10 +234,10 @@ class Store:
 
     # marts ----------------------------------------------------------------
     def _mart_state(self, mart: str):
-        """The mart's mark in microseconds and its current partitions."""
+        """The mart's mark in microseconds, its current partitions and its parts."""
         current = self._current(self.mark_path(mart))
-        return current and self.spark.read.parquet(current).select(
-            F.unix_micros("mark").alias("us"), "partitions").first()
+        return current and self.spark.read.schema(MARK_SCHEMA).parquet(current).select(
+            F.unix_micros("mark").alias("us"), "partitions", "parts").first()
 
     def read_mart(self, mart: str) -> DataFrame | None:
         """The mart as last completed, or None before its first build."""
@@ -237,9 +252,9 @@ class Store:
                 .parquet(*[f"{root}/{p}" for p in state["partitions"]]).select(*schema.fieldNames()))
 
     def write_mart(self, mart: str, rows: DataFrame, mark: _dt.datetime | None = None,
-                   years: list[int] | None = None) -> None:
+                   years: list[int] | None = None, parts: list[str] | None = None) -> None:
         """Replace the given flight years of the mart by ``rows``, or all of
-        it, and set its mark.
+        it, and set its mark and the versions of its ``parts`` (None: as before).
 
         The rows go to a folder of their own. The switch to it and the new
         mark are one small write at the end.
@@ -251,10 +266,55 @@ class Store:
         if years is not None:
             replaced = {f"flight_year={year}" for year in years}
             partitions += [p for p in self._mart_state(mart)["partitions"] if p.split("/")[1] not in replaced]
-        stamp = F.lit(None).cast("timestamp") if mark is None else utc_ts(mark)
-        names = F.array(*[F.lit(p) for p in partitions]).cast("array<string>")
-        self._replace(self.mark_path(mart), self.spark.range(1).select(
-            stamp.alias("mark"), names.alias("partitions")))
+        self._set_mark(mart, mark, partitions, self.part_versions(mart) if parts is None else parts)
+
+    def _set_mark(self, mart: str, mark: _dt.datetime | None, partitions: list[str], parts: list[str]) -> None:
+        row = (mark and mark.replace(tzinfo=mark.tzinfo or _dt.timezone.utc), partitions, parts)
+        self._replace(self.mark_path(mart), self.spark.createDataFrame([row], MARK_SCHEMA))
+
+    def keep_parts(self, mart: str, mark: _dt.datetime, parts: list[str]) -> None:
+        """Set the mart's mark and parts; its rows stay."""
+        self._set_mark(mart, mark, self._mart_state(mart)["partitions"], parts)
+
+    # partial aggregates of the marts ------------------------------------------
+    def part_versions(self, mart: str) -> list[str]:
+        """The versions that together hold the parts of every load taken in."""
+        state = self._mart_state(mart)
+        return list(state["parts"] or []) if state else []
+
+    def _parts_path(self, mart: str, version: str, table: str) -> str:
+        return self.path("gold", "parts", mart, version, table)
+
+    def write_part_loads(self, mart: str, loads: DataFrame) -> str:
+        """Start a version with the loads (``file_name``, ``loaded_at``) it will cover."""
+        version = f"v{uuid.uuid4().hex}"
+        loads.select("file_name", "loaded_at").coalesce(1).write.parquet(self._parts_path(mart, version, "loads"))
+        return version
+
+    def write_parts(self, mart: str, parts: DataFrame, version: str | None = None) -> str:
+        """Store ``parts``; without a ``version`` they start one for the loads they hold."""
+        name = version or f"v{uuid.uuid4().hex}"
+        (parts.hint("rebalance", "flight_year").write.partitionBy("flight_year")
+         .parquet(self._parts_path(mart, name, "rows")))
+        if version is None:
+            loads = self.read_parts(mart, [name]).select("file_name", "loaded_at").distinct()
+            loads.write.parquet(self._parts_path(mart, name, "loads"))
+        return name
+
+    def read_parts(self, mart: str, versions: list[str]) -> DataFrame:
+        """All parts of the given versions, outdated ones included."""
+        reader = self.spark.read.schema(PART_SCHEMAS[mart])
+        found = [reader.parquet(self._parts_path(mart, v, "rows")) for v in versions]
+        return reduce(DataFrame.unionByName, found)
+
+    def part_loads(self, mart: str, versions: list[str]) -> DataFrame:
+        """The loads whose parts count: each file's latest, unless it was undone."""
+        schema = "file_name string, loaded_at timestamp"
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        loads = self.spark.read.schema(schema).parquet(*[self._parts_path(mart, v, "loads") for v in versions])
+        return self._without_undone(loads, "file_name", "loaded_at").groupBy("file_name").agg(
+            F.max("loaded_at").alias("loaded_at"))
 
     def read_mark(self, mart: str) -> _dt.datetime | None:
         state = self._mart_state(mart)

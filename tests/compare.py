@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
+from collections import defaultdict
 
 import duckdb
 import pandas as pd
@@ -24,9 +25,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, _dt.datetime):
@@ -56,17 +55,36 @@ def rows_of_duckdb(con, sql: str) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
-def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+def _equal(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_equal, a, b))
+    if isinstance(a, float) or isinstance(b, float):
+        return isinstance(a, (int, float)) and isinstance(b, (int, float)) and (
+            math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6) or math.isnan(a) and math.isnan(b))
+    return a == b
+
+
+def _unmatched(a: list[tuple], b: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """Rows left over after each row of ``a`` took an equal one of ``b`` with the same exact values."""
+    exact = lambda row: tuple(str(x) for x in row if not isinstance(x, (float, tuple)))
+    waiting = defaultdict(list)
+    for row in b:
+        waiting[exact(row)].append(row)
+    left = []
+    for row in a:
+        partners = waiting[exact(row)]
+        match = next((i for i, other in enumerate(partners) if _equal(row, other)), None)
+        if match is None:
+            left.append(row)
+        else:
+            partners.pop(match)
+    return left, [row for rows in waiting.values() for row in rows]
 
 
 def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str | None:
     """None when the two row multisets are equal, else a short report."""
-    a = sorted(spark_rows, key=_key)
-    b = sorted(duck_rows, key=_key)
-    if a == b:
+    only_a, only_b = _unmatched(spark_rows, duck_rows)
+    if not only_a and not only_b:
         return None
-    sa, sb = set(map(_key, a)), set(map(_key, b))
-    only_a = [r for r in a if _key(r) not in sb][:limit]
-    only_b = [r for r in b if _key(r) not in sa][:limit]
-    return f"spark {len(a)} rows, duckdb {len(b)} rows; only spark: {only_a}; only duckdb: {only_b}"
+    return (f"spark {len(spark_rows)} rows, duckdb {len(duck_rows)} rows; only spark: {only_a[:limit]}; "
+            f"only duckdb: {only_b[:limit]}")

@@ -45,8 +45,11 @@ def test_smaller_sample_replaces_the_larger_one(loaded):
     store = loaded(a=HEADER + "\n" + "".join(_line(f"{year}-06-01") for year in range(2009, 2019)))
     jobs.refine_silver(store, T0, sample_rows=8)
     assert store.read_flights("silver").count() == 8
-    jobs.refine_silver(store, T0, sample_rows=2)
-    assert store.read_flights("silver").count() == 2
+    jobs.refine_silver(store, T0 + dt.timedelta(hours=1), sample_rows=2)
+    silver = store.read_flights("silver")
+    assert silver.count() == 2
+    plan = silver.where("flight_year = 2010")._jdf.queryExecution().executedPlan().toString()
+    assert "flight_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_refused_file_does_not_block_the_next_one(loaded):
@@ -114,3 +117,44 @@ def test_build_keeps_a_check_report(loaded):
     jobs.build_mart(store, "carrier", T0)
     report = store.spark.read.parquet(store.path("gold", "checks")).collect()
     assert sorted(r["column_name"] for r in report if r["passed"]) == ["flight_month", "flight_year", "op_carrier"]
+
+
+def test_refresh_reads_new_files_only_and_equals_a_full_build(loaded, monkeypatch):
+    hours = [T0 + dt.timedelta(hours=h) for h in range(9)]
+    lines = ["2018-06-02,AA,JFK,LAX,,7.5,1.0,0.0,\n2018-06-03,,JFK,LAX,1.0,2.0,0.0,0.0,90\n",
+             "2018-06-04,AA,JFK,LAX,-3.0,-9.0,0.0,0.0, 80.0 \n" + _line("2017-01-01"), _line("2018-06-05")]
+    store = loaded(**{f"f{i}": f"{HEADER}\n{line}" for i, line in enumerate(lines)}, empty=HEADER + "\n")
+    read = []
+    file_parts = jobs.file_parts
+    monkeypatch.setattr(jobs, "PART_VERSIONS", 2)
+    monkeypatch.setattr(jobs, "file_parts", lambda rows, *a: read.append(
+        sorted(r[0] for r in rows.select("_source_file").distinct().collect())) or file_parts(rows, *a))
+    for hour in hours[:4]:
+        jobs.refine_silver(store, hour, max_files=1)
+        for mart in jobs.MARTS:
+            jobs.refresh_mart(store, mart, hour)
+    # A file without rows comes first; the marts have nothing to hold until the next one.
+    assert read[-2:] == [["f2.csv"], ["f2.csv"]] and all(len(files) <= 1 for files in read)
+    assert len(store.part_versions("carrier")) <= 2
+    read.clear()
+    jobs.refresh_mart(store, "carrier", hours[6])
+    assert read == []
+    values = lambda mart: sorted(store.read_mart(mart).drop("_aggregated_at").collect())
+    refreshed = {mart: values(mart) for mart in jobs.MARTS}
+    for mart in jobs.MARTS:
+        jobs.build_mart(store, mart, hours[7])
+        assert values(mart) == refreshed[mart]
+        plain = jobs.aggregate_mart(store.read_flights("silver"), jobs.MARTS[mart])
+        assert sorted(plain.collect()) == refreshed[mart]
+
+
+def test_undo_leaves_an_earlier_load_to_the_next_refresh(loaded):
+    hours = [T0 + dt.timedelta(hours=h) for h in range(5)]
+    store = loaded(**{name: f"{HEADER}\n{_line(f'2018-0{i + 1}-01')}" for i, name in enumerate("abc")})
+    jobs.refine_silver(store, hours[0], max_files=1)
+    jobs.refresh_mart(store, "carrier", hours[0])
+    jobs.refine_silver(store, hours[1], max_files=1)
+    jobs.refine_silver(store, hours[2])
+    jobs.undo_silver_loads(store, hours[2], hours[3])
+    jobs.refresh_mart(store, "carrier", hours[4])
+    assert sorted(r["flight_month"] for r in store.read_mart("carrier").collect()) == [1, 2]
