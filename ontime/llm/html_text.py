@@ -88,6 +88,7 @@ class Page:
         self.names: dict[int, set[str]] = {}
         self.pieces: list[tuple[int, str]] = []
         self.marked = self.in_link = False
+        self.open: Counter = Counter()
         stack = [0]
         for m in _TOKEN.finditer(html):
             tag = m[3]
@@ -118,14 +119,18 @@ class Page:
         if names:
             self.names[len(self.tags)] = names
         self.tags.append(tag)
+        self.open[tag] += 1
         self.size.append(0)
         self.linked.append(0)
         stack.append(len(self.tags) - 1)
 
     def _close(self, stack: list[int], tags: set[str], until: frozenset[str]) -> None:
+        if not any(self.open[tag] for tag in tags):
+            return
         for i in range(len(stack) - 1, 0, -1):
             tag = self.tags[stack[i]]
             if tag in tags:
+                self.open.subtract(self.tags[closed] for closed in stack[i:])
                 del stack[i:]
                 return
             if tag in until:
@@ -234,7 +239,10 @@ class ContentModel:
 
     def _look(self, look: str) -> tuple[float, float]:
         if look not in self.known:
-            self.known[look] = tuple((self.counts[look, s] + 0.5) / (self.counts["judged", s] + 1) for s in (0, 1))
+            seen = self.counts[look, 0] + self.counts[look, 1]
+            # What no labelled page shows says nothing, however common content is.
+            self.known[look] = (1.0, 1.0) if not seen else tuple(
+                (self.counts[look, s] + 0.5) / (self.counts["judged", s] + 1) for s in (0, 1))
         return self.known[look]
 
     def _beside(self, page: Page, i: int) -> float:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ontime.llm.spans import character_share, find_spans
 from ontime.llm.storage import stored
 
-# Keys whose parts are joined by dots.
-DOTTED = r"SG\.[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,}|eyJ[A-Za-z0-9_-]{10,}(?:\.[A-Za-z0-9_-]+)*"
+# Keys whose parts are joined by dots. Repeats give nothing back, so that long keys need no stack.
+DOTTED = r"SG\.[A-Za-z0-9_-]{16,}+\.[A-Za-z0-9_-]{16,}+|eyJ[A-Za-z0-9_-]{10,}+(?:\.[A-Za-z0-9_-]++)*+"
 # Formats that issuers give their keys; matches are secrets beyond doubt.
 KEY = (r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}"
        rf"|sk_live_[A-Za-z0-9]{{16,}}|AIza[A-Za-z0-9_-]{{35}}|{DOTTED}")
