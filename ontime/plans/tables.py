@@ -558,14 +558,20 @@ def _new_csv_files(s: Snapshot, baseline_at: _dt.datetime, listing: DataFrame) -
     return ev.new_files_after_baseline(fresh, baseline)
 
 
-def watch_new_files_stream(spark, tables_dir, baseline_at=DEFAULT_BASELINE_AT):
-    """New CSV files announced once each, after the baseline, from the
-    listing read as a stream."""
-    s = _snap(spark, tables_dir)
-    from ontime.sources.snapshot import listed_csv
+def _watched(s: Snapshot, checkpoint: str, until: _dt.datetime | None) -> DataFrame:
+    """New files of the landing folder as it was at ``until``, as a stream."""
+    return ev.landing_stream(s.spark, s.landing_root, f"{checkpoint}/seen", s.table_path("landing_files"), until)
 
-    listing = listed_csv(ev.table_stream(spark, s.table_path("landing_files")), s.landing_root)
-    return _drain(ev.announce(_new_csv_files(s, baseline_at, listing)), "watch", spark)
+
+def watch_new_files_stream(spark, tables_dir, baseline_at=DEFAULT_BASELINE_AT):
+    """New CSV files announced once each by a watch that first starts at
+    ``baseline_at`` and is restarted when all files are there."""
+    s, folder = _snap(spark, tables_dir), new_run_folder(spark, "watch")
+    for until in (baseline_at, None):
+        found = ev.announce(_watched(s, f"{folder}/checkpoint", until))
+        (found.writeStream.format("parquet").option("path", f"{folder}/out")
+         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(found.schema).parquet(f"{folder}/out")
 
 
 def build_file_events(spark, tables_dir, baseline_at=DEFAULT_BASELINE_AT, now_ts=RUN_TS):
@@ -575,10 +581,14 @@ def build_file_events(spark, tables_dir, baseline_at=DEFAULT_BASELINE_AT, now_ts
 
 
 def publish_file_events(spark, tables_dir, baseline_at=DEFAULT_BASELINE_AT, now_ts=RUN_TS):
-    """The messages on the topic (a folder of JSON lines without a broker)."""
-    topic = f"{new_run_folder(spark, 'publish')}/topic"
-    ev.publish_events(build_file_events(spark, tables_dir, baseline_at, now_ts), topic)
-    return ev.read_text_topic(spark, topic).select("msg_key", F.col("msg_value").cast("string").alias("msg_value"))
+    """The messages on the topic (a folder of JSON lines without a broker)
+    after the watched folder's new files were published."""
+    s, folder = _snap(spark, tables_dir), new_run_folder(spark, "publish")
+    for until in (baseline_at, None):
+        events = ev.build_file_events(_watched(s, f"{folder}/checkpoint", until), now_ts)
+        (ev.publish_stream(events, f"{folder}/checkpoint", f"{folder}/topic")
+         .trigger(availableNow=True).start().awaitTermination())
+    return ev.read_text_topic(spark, f"{folder}/topic").select("msg_key", F.col("msg_value").cast("string").alias("msg_value"))
 
 
 def announce_new_files(spark, tables_dir, baseline_at=DEFAULT_BASELINE_AT,

@@ -192,22 +192,32 @@ def test_file_events_round_trip(spark):
 
 
 def test_landing_stream_announces_each_file_once(spark, tmp_path):
-    root = tmp_path / "watch"
-    _file(root, "a.csv", STD + "\n")
-    baseline = spark.createDataFrame([], "file_name string")
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    root, ckpt, got = tmp_path / "watch", str(tmp_path / "ckpt"), []
+    _file(root, "old.csv", STD + "\n")
 
-    def run():
-        stream = ev.new_files_after_baseline(ev.landing_stream(spark, str(root)), baseline)
-        q = (ev.announce(stream).writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-        q.awaitTermination()
+    def run(fail=False):
+        def sink(batch, _):
+            names = [r.file_name for r in batch.collect()]
+            if fail:
+                raise RuntimeError("sink is down")
+            got.extend(names)
 
+        (ev.announce(ev.landing_stream(spark, str(root), f"{ckpt}/seen")).writeStream.foreachBatch(sink)
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start().awaitTermination())
+
+    run()
+    assert got == []
+    for name in ("_hidden.csv", "a%20b+c.csv", "notes.txt"):
+        _file(root, name, STD + "\n")
+    (root / "empty.csv").touch()
+    os.utime(root / "_hidden.csv", (0, 0))
+    with pytest.raises(Exception, match="sink is down"):
+        run(fail=True)
+    _file(root, "late.csv", STD + "\n")
     run()
-    _file(root, "b.csv", STD + "\n")
+    _file(root, "late.csv", STD + "\nchanged\n")
     run()
-    names = sorted(r.file_name for r in spark.read.parquet(out).collect())
-    assert names == ["a.csv", "b.csv"]
+    assert sorted(got) == ["_hidden.csv", "a%20b+c.csv", "empty.csv", "late.csv"]
 
 
 def test_ledger_times_read_as_utc_in_any_session_zone(spark, data_dir):
