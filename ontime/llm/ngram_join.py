@@ -129,12 +129,14 @@ def sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
     rng = np.random.default_rng(7)
     factors = rng.integers(0, 2 ** 32, n_keys * ROWS_PER_KEY, np.uint32) | np.uint32(1)
     salts = rng.integers(0, 2 ** 63, n_keys, np.uint64)
+    # Without them, a shingle that hashes to 0 would be the least under every factor.
+    constants = rng.integers(0, 2 ** 32, len(factors), np.uint32)
 
     def keys_of(shingles: np.ndarray) -> np.ndarray:
         high = ((shingles * _MIX) >> np.uint64(32)).astype(np.uint32)
         lowest = np.full(len(factors), 2 ** 32 - 1, np.uint32)
         for start in range(0, len(high), 1024):
-            lowest = np.minimum(lowest, (high[start:start + 1024, None] * factors).min(0))
+            lowest = np.minimum(lowest, (high[start:start + 1024, None] * factors + constants).min(0))
         made = salts.copy()
         for column in lowest.reshape(n_keys, ROWS_PER_KEY).T:
             made = (made ^ column) * _MIX
