@@ -210,8 +210,8 @@ def _touched_years(keys: DataFrame) -> list[int]:
     return sorted(r["flight_year"] for r in keys.select("flight_year").distinct().collect())
 
 
-def upsert_mart(store: Store, mart: str, keys: DataFrame, delta: DataFrame,
-                mark: _dt.datetime | None = None, parts: list[str] | None = None) -> DataFrame:
+def upsert_mart(store: Store, mart: str, keys: DataFrame, delta: DataFrame, mark: _dt.datetime | None = None,
+                parts: list[str] | None = None, years: list[int] | None = None) -> DataFrame:
     """Replace the mart rows of ``keys`` by ``delta``.
 
     Only the flight years among the keys are rewritten; rows of other keys in
@@ -219,7 +219,7 @@ def upsert_mart(store: Store, mart: str, keys: DataFrame, delta: DataFrame,
     mart's own is kept.
     """
     mark = mark or _mark(store, mart)
-    years = _touched_years(keys)
+    years = _touched_years(keys) if years is None else years
     if years:
         old = store.read_mart(mart).where(F.col("flight_year").isin(years))
         merged = retain_untouched(old, keys, MARTS[mart].keys).unionByName(delta)
@@ -242,9 +242,9 @@ class _Parts:
         """Keys that the files have parts for, outdated parts included."""
         return self.rows.join(files.select("file_name"), "file_name", "left_semi").select(*spec.keys).distinct()
 
-    def combined(self, keys: DataFrame, spec: MartSpec, run_ts: _dt.datetime) -> DataFrame:
-        """Mart rows of ``keys`` from the parts that count, read in their flight years only."""
-        near = self.rows.where(F.col("flight_year").isin(_touched_years(keys)))
+    def combined(self, keys: DataFrame, years: list[int], spec: MartSpec, run_ts: _dt.datetime) -> DataFrame:
+        """Mart rows of ``keys`` from the parts that count, read in their flight ``years`` only."""
+        near = self.rows.where(F.col("flight_year").isin(years))
         return combine_parts(near.join(self.loads, ["file_name", "loaded_at"], "left_semi")
                              .join(keys, spec.keys, "left_semi"), spec, run_ts)
 
@@ -303,8 +303,9 @@ def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime,
     # One row per touched group, read for the years, the parts and the rows to
     # replace. A lost cached block is computed again.
     keys = parts.keys_of(touched, spec).cache()
-    refreshed = upsert_mart(store, mart, keys, parts.combined(keys, spec, run_ts),
-                            max(mark, _latest(parts.added)), _compacted(store, mart, parts))
+    years = _touched_years(keys)
+    refreshed = upsert_mart(store, mart, keys, parts.combined(keys, years, spec, run_ts),
+                            max(mark, _latest(parts.added)), _compacted(store, mart, parts), years)
     keys.unpersist()
     return refreshed
 
@@ -327,7 +328,8 @@ def undo_silver_loads(store: Store, since: _dt.datetime, run_ts: _dt.datetime,
         parts = _with_new_parts(store, mart, rows) or _stored_parts(store, mart)
         keys = parts.keys_of(undone, spec).cache()
         parts.loads = parts.loads.join(undone, "file_name", "left_anti")
-        upsert_mart(store, mart, keys, parts.combined(keys, spec, run_ts))
+        years = _touched_years(keys)
+        upsert_mart(store, mart, keys, parts.combined(keys, years, spec, run_ts), years=years)
         keys.unpersist()
     store.record_undone(undone, run_ts)
 

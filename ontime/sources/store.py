@@ -30,7 +30,7 @@ import posixpath
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +62,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # States read so far; a version never changes once it is complete.
+        self._states: dict[str, Row] = {}
 
     # paths -------------------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -236,8 +238,10 @@ class Store:
     def _mart_state(self, mart: str):
         """The mart's mark in microseconds, its current partitions and its parts."""
         current = self._current(self.mark_path(mart))
-        return current and self.spark.read.schema(MARK_SCHEMA).parquet(current).select(
-            F.unix_micros("mark").alias("us"), "partitions", "parts").first()
+        if current is not None and current not in self._states:
+            self._states[current] = self.spark.read.schema(MARK_SCHEMA).parquet(current).select(
+                F.unix_micros("mark").alias("us"), "partitions", "parts").first()
+        return self._states.get(current)
 
     def read_mart(self, mart: str) -> DataFrame | None:
         """The mart as last completed, or None before its first build."""
