@@ -606,3 +606,22 @@ SELECT file_name || ':' || CAST(CAST(floor(epoch_us(modified_at) / 1000000) AS B
        file_name, source_path, file_size,
        CASE WHEN modified_at <= TIMESTAMPTZ '2020-01-01 00:00:00+00' THEN 1 ELSE 2 END AS session
 FROM fresh"""
+
+# All columns of a line except the file it is in.
+_LINE = """FL_DATE, OP_CARRIER, OP_CARRIER_FL_NUM, ORIGIN, DEST, CRS_DEP_TIME, DEP_TIME, DEP_DELAY, TAXI_OUT,
+WHEELS_OFF, WHEELS_ON, TAXI_IN, CRS_ARR_TIME, ARR_TIME, ARR_DELAY, CANCELLED, CANCELLATION_CODE, DIVERTED,
+CRS_ELAPSED_TIME, ACTUAL_ELAPSED_TIME, AIR_TIME, DISTANCE, CARRIER_DELAY, WEATHER_DELAY, NAS_DELAY, SECURITY_DELAY,
+LATE_AIRCRAFT_DELAY, unnamed_27, OPS_NOTE"""
+
+FIND_RESENT_FILES = _WITH + """
+, arrived AS (SELECT file_name, row_number() OVER (ORDER BY modified_at, file_name) AS place FROM listed),
+r AS (SELECT * FROM flight_records WHERE _source_file IN (SELECT file_name FROM listed)),
+lines AS (SELECT _source_file AS f, md5(CAST(row(""" + _LINE + """) AS VARCHAR)) AS line, count(*) AS n
+          FROM r GROUP BY ALL),
+sizes AS (SELECT f, CAST(sum(n) AS BIGINT) AS data_rows FROM lines GROUP BY f),
+shared AS (SELECT a.f, b.f AS e, CAST(sum(least(a.n, b.n)) AS BIGINT) AS shared_rows
+           FROM lines a JOIN lines b ON a.line = b.line
+           JOIN arrived x ON x.file_name = a.f JOIN arrived y ON y.file_name = b.f AND y.place < x.place
+           GROUP BY a.f, b.f)
+SELECT f AS file_name, e AS earlier_file, data_rows, shared_rows, shared_rows / data_rows AS share
+FROM shared JOIN sizes USING (f) WHERE shared_rows >= 0.5 * data_rows"""

@@ -72,7 +72,8 @@ def limit_pending_files(pending: DataFrame, n: int) -> DataFrame:
     return names if n == 0 else names.orderBy("file_name").limit(n)
 
 
-def _conform_bronze(raw: DataFrame, run_ts: _dt.datetime) -> DataFrame:
+def conform_bronze(raw: DataFrame, run_ts: _dt.datetime) -> DataFrame:
+    """Raw rows with every bronze column, stamped with the time they were loaded."""
     for c in RAW_COLUMNS:
         if c not in raw.columns:
             raw = raw.withColumn(c, F.lit(None).cast("string"))
@@ -101,7 +102,7 @@ def ingest_bronze(store: Store, landing: str, run_ts: _dt.datetime,
     pending_df = spark.createDataFrame(pending_rows, "file_name string, source_path string, file_size long")
     raw = read_raw_csv(spark, pending_df)
     if raw is not None:
-        store.write_flights("bronze", _conform_bronze(raw, run_ts), [SOURCE_FILE])
+        store.write_flights("bronze", conform_bronze(raw, run_ts), [SOURCE_FILE])
     store.record_processed("bronze", pending_df, run_ts)
     result.logged = result.files
     return result
@@ -236,7 +237,8 @@ class _Parts:
     versions: list[str]
     rows: DataFrame
     loads: DataFrame
-    added: DataFrame
+    added: DataFrame | None = None
+    latest: _dt.datetime | None = None
 
     def keys_of(self, files: DataFrame, spec: MartSpec) -> DataFrame:
         """Keys that the files have parts for, outdated parts included."""
@@ -258,17 +260,19 @@ def _with_new_parts(store: Store, mart: str, silver: DataFrame) -> _Parts | None
     spec, versions = MARTS[mart], store.part_versions(mart)
     new = store.silver_loads().groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at")).join(
         store.part_loads(mart, versions), ["file_name", "loaded_at"], "left_anti")
-    if new.isEmpty():
+    latest = _latest(new)
+    if latest is None:
         return None
     version = store.write_part_loads(mart, new)
     added = store.part_loads(mart, [version])
     store.write_parts(mart, file_parts(filter_source_files(silver, added), spec), version)
-    return _stored_parts(store, mart, [*versions, version], added)
+    parts = _stored_parts(store, mart, [*versions, version])
+    parts.added, parts.latest = added, latest
+    return parts
 
 
-def _stored_parts(store: Store, mart: str, versions: list[str] | None = None, added: DataFrame | None = None) -> _Parts:
-    versions = versions or store.part_versions(mart)
-    return _Parts(versions, store.read_parts(mart, versions), store.part_loads(mart, versions), added)
+def _stored_parts(store: Store, mart: str, versions: list[str]) -> _Parts:
+    return _Parts(versions, store.read_parts(mart, versions), store.part_loads(mart, versions))
 
 
 def _compacted(store: Store, mart: str, parts: _Parts) -> list[str]:
@@ -305,7 +309,7 @@ def refresh_mart(store: Store, mart: str, run_ts: _dt.datetime,
     keys = parts.keys_of(touched, spec).cache()
     years = _touched_years(keys)
     refreshed = upsert_mart(store, mart, keys, parts.combined(keys, years, spec, run_ts),
-                            max(mark, _latest(parts.added)), _compacted(store, mart, parts), years)
+                            max(mark, parts.latest), _compacted(store, mart, parts), years)
     keys.unpersist()
     return refreshed
 
@@ -325,7 +329,7 @@ def undo_silver_loads(store: Store, since: _dt.datetime, run_ts: _dt.datetime,
         if rows is None or store.read_mart(mart) is None:
             continue
         # Parts made here are not recorded: the next refresh has yet to find their keys.
-        parts = _with_new_parts(store, mart, rows) or _stored_parts(store, mart)
+        parts = _with_new_parts(store, mart, rows) or _stored_parts(store, mart, store.part_versions(mart))
         keys = parts.keys_of(undone, spec).cache()
         parts.loads = parts.loads.join(undone, "file_name", "left_anti")
         years = _touched_years(keys)

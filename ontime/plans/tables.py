@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.functions.typing import ntz_as_utc, ntz_ts, parse_date, utc_ts
-from ontime.operators import clean, incremental, marts, quality, reports
+from ontime.operators import clean, fingerprints, incremental, marts, quality, reports
 from ontime.operators.marts import CARRIER_MART
 from ontime.plans import jobs
 from ontime.plans.restore import replay_silver_files, restore_store
@@ -107,6 +107,12 @@ def header_layouts(spark, tables_dir):
     return layouts(_snap(spark, tables_dir).listed_csv())
 
 
+def find_resent_files(spark, tables_dir, min_share=0.5):
+    """Listed files whose lines an earlier file already holds."""
+    s = _snap(spark, tables_dir)
+    return fingerprints.find_resent_files(s.records(), s.listed_csv(), min_share)
+
+
 # listing and ledgers --------------------------------------------------------
 
 def list_source_files(spark, tables_dir):
@@ -298,7 +304,7 @@ def incremental_matches_full(spark, tables_dir, mart="carrier"):
     runs = [(r["file_name"], epoch + _dt.timedelta(microseconds=r["us"])) for r in order]
     store = _fresh_store(spark, "replay")
     store.init_layers()
-    replay_silver_files(store, s.bronze(), runs)
+    replay_silver_files(store, s.bronze(), runs, marts=(mart,))
     out = store.read_mart(mart)
     if out is None:
         schema = marts.monthly_carrier_performance(s.silver(), RUN_TS)

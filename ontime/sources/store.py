@@ -5,6 +5,8 @@ Layout under one root (any Hadoop-compatible URI)::
     <layer>/columns  every column the layer's rows have had, so reads merge no footers
     bronze/flights   raw text rows, partitioned by _source_file
     bronze/ledger    file_name, processed_at
+    bronze/compared  modification times up to which loaded files were compared with their source
+    bronze/edits     what each comparison found
     silver/flights   typed rows, partitioned by _source_file and flight_year
     silver/rejected  names of files that silver typing refused
     silver/sampled   files loaded as samples, which the ledger leaves out
@@ -28,7 +30,6 @@ from __future__ import annotations
 import datetime as _dt
 import posixpath
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -196,6 +197,24 @@ class Store:
         new = files.select("file_name").distinct().join(self.read_rejected(), "file_name", "left_anti")
         new.write.mode("append").parquet(self.path("silver", "rejected"))
 
+    # files edited after they were loaded ------------------------------------
+    def read_compared(self) -> DataFrame:
+        """``file_name`` and ``modified_at`` of the file versions compared so far."""
+        path, schema = self.path("bronze", "compared"), "file_name string, modified_at timestamp"
+        if not self.exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def record_compared(self, found: DataFrame) -> None:
+        if not found.isEmpty():
+            found.select("file_name", "modified_at").write.mode("append").parquet(self.path("bronze", "compared"))
+
+    def keep_findings(self, found: DataFrame, run_ts: _dt.datetime) -> DataFrame:
+        """Store what a comparison found, before anything is replaced, and read it back."""
+        path = self.path("bronze", "edits", f"{run_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+        found.write.parquet(path)
+        return self.spark.read.schema(found.schema).parquet(path)
+
     # layer data ---------------------------------------------------------
     def read_flights(self, layer: str) -> DataFrame | None:
         """A layer's rows, or None before anything was written."""
@@ -286,37 +305,36 @@ class Store:
         state = self._mart_state(mart)
         return list(state["parts"] or []) if state else []
 
-    def _parts_path(self, mart: str, version: str, table: str) -> str:
-        return self.path("gold", "parts", mart, version, table)
+    def _parts_path(self, mart: str, table: str, version: str = "") -> str:
+        return self.path("gold", "parts", mart, table, version and f"version={version}").rstrip("/")
 
     def write_part_loads(self, mart: str, loads: DataFrame) -> str:
         """Start a version with the loads (``file_name``, ``loaded_at``) it will cover."""
         version = f"v{uuid.uuid4().hex}"
-        loads.select("file_name", "loaded_at").coalesce(1).write.parquet(self._parts_path(mart, version, "loads"))
+        loads.select("file_name", "loaded_at").coalesce(1).write.parquet(self._parts_path(mart, "loads", version))
         return version
 
     def write_parts(self, mart: str, parts: DataFrame, version: str | None = None) -> str:
         """Store ``parts``; without a ``version`` they start one for the loads they hold."""
         name = version or f"v{uuid.uuid4().hex}"
         (parts.hint("rebalance", "flight_year").write.partitionBy("flight_year")
-         .parquet(self._parts_path(mart, name, "rows")))
+         .parquet(self._parts_path(mart, "rows", name)))
         if version is None:
             loads = self.read_parts(mart, [name]).select("file_name", "loaded_at").distinct()
-            loads.write.parquet(self._parts_path(mart, name, "loads"))
+            loads.write.parquet(self._parts_path(mart, "loads", name))
         return name
 
     def read_parts(self, mart: str, versions: list[str]) -> DataFrame:
         """All parts of the given versions, outdated ones included."""
-        reader = self.spark.read.schema(PART_SCHEMAS[mart])
-        found = [reader.parquet(self._parts_path(mart, v, "rows")) for v in versions]
-        return reduce(DataFrame.unionByName, found)
+        return (self.spark.read.schema(PART_SCHEMAS[mart]).option("basePath", self._parts_path(mart, "rows"))
+                .parquet(*[self._parts_path(mart, "rows", v) for v in versions]).drop("version"))
 
     def part_loads(self, mart: str, versions: list[str]) -> DataFrame:
         """The loads whose parts count: each file's latest, unless it was undone."""
         schema = "file_name string, loaded_at timestamp"
         if not versions:
             return self.spark.createDataFrame([], schema)
-        loads = self.spark.read.schema(schema).parquet(*[self._parts_path(mart, v, "loads") for v in versions])
+        loads = self.spark.read.schema(schema).parquet(*[self._parts_path(mart, "loads", v) for v in versions])
         return self._without_undone(loads, "file_name", "loaded_at").groupBy("file_name").agg(
             F.max("loaded_at").alias("loaded_at"))
 
