@@ -19,6 +19,7 @@ from ontime.functions.typing import (
     parse_double,
     utc_ts,
 )
+from ontime.operators.fingerprints import line_hashes
 from ontime.schemas import (
     CAUSE_COLUMNS,
     DATE_COLUMN,
@@ -90,8 +91,8 @@ def filter_source_files(df: DataFrame, files: DataFrame,
 def sample_rows_per_file(df: DataFrame, n: int = 500) -> DataFrame:
     """At most ``n`` rows of each file; ``n = 0`` keeps every row.
 
-    The choice is deterministic: rows are ranked by a hash of their content,
-    with the content itself breaking ties, so a rerun picks the same rows.
+    The choice is deterministic: rows are ranked by a 128-bit hash of their
+    content, so a rerun picks the same rows. No data column is sorted on.
 
     Rows are ranked within (file, input partition) first, which spreads a
     large file over many tasks, then per file over the survivors.
@@ -100,16 +101,14 @@ def sample_rows_per_file(df: DataFrame, n: int = 500) -> DataFrame:
         raise ValueError("n must be >= 0")
     if n == 0:
         return df
-    data_cols = list(df.columns)
-    order = [F.xxhash64(*[F.col(c) for c in data_cols])] + [
-        F.col(c).asc_nulls_first() for c in data_cols]
+    order = ["_line1", "_line2"]
     whole = Window.partitionBy(SOURCE_FILE).orderBy(*order)
     local = Window.partitionBy(SOURCE_FILE, "_part").orderBy(*order)
-    ranked = (df.withColumn("_part", F.spark_partition_id())
+    ranked = (df.select("*", *line_hashes(df)).withColumn("_part", F.spark_partition_id())
               .withColumn("_rank", F.row_number().over(local)).where(F.col("_rank") <= n))
     return (ranked.withColumn("_rank", F.row_number().over(whole))
             .where(F.col("_rank") <= n)
-            .drop("_part", "_rank"))
+            .drop("_part", "_rank", *order))
 
 
 # Columns silver typing checks, with the kind of check each needs.

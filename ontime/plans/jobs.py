@@ -338,6 +338,25 @@ def undo_silver_loads(store: Store, since: _dt.datetime, run_ts: _dt.datetime,
     store.record_undone(undone, run_ts)
 
 
+def rows_of_keys(store: Store, mart: str, keys: DataFrame, silver: DataFrame | None = None) -> DataFrame | None:
+    """Every silver row of the given mart keys, or None while silver is empty.
+
+    The stored parts name the files that hold a key. Only these, and files
+    loaded since, are opened, in the flight years among the keys.
+    """
+    spec, rows, versions = MARTS[mart], silver_rows(store, silver), store.part_versions(mart)
+    if rows is None:
+        return None
+    if versions:
+        near = F.col("flight_year").isin(_touched_years(keys))
+        holding = store.read_parts(mart, versions).where(near).join(keys, spec.keys, "left_semi").select("file_name")
+        since = store.silver_loads().join(store.part_loads(mart, versions), ["file_name", "loaded_at"], "left_anti")
+        # To plan a scan, the driver holds the name of every partition anyway.
+        names = [r["file_name"] for r in holding.union(since.select("file_name")).distinct().collect()]
+        rows = rows.where(near & F.col(SOURCE_FILE).isin(names))
+    return rows_for_keys(rows, keys, spec)
+
+
 def repair_mart(store: Store, mart: str, run_ts: _dt.datetime, silver: DataFrame | None = None) -> DataFrame:
     """Make the keys of a stored mart complete and unique again.
 
@@ -357,9 +376,9 @@ def repair_mart(store: Store, mart: str, run_ts: _dt.datetime, silver: DataFrame
      .option("partitionOverwriteMode", "dynamic").partitionBy("repaired_at")
      .parquet(store.path("gold", "quarantine", mart)))
     good = retain_untouched(keyed, repeated, spec.keys)
-    silver = silver_rows(store, silver)
-    if silver is not None:
-        good = good.unionByName(aggregate_mart(rows_for_keys(silver, repeated, spec), spec, run_ts))
+    history = rows_of_keys(store, mart, repeated, silver)
+    if history is not None:
+        good = good.unionByName(aggregate_mart(history, spec, run_ts))
     store.write_mart(mart, good, mark=_mark(store, mart))
     return store.read_mart(mart)
 

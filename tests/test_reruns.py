@@ -158,3 +158,18 @@ def test_undo_leaves_an_earlier_load_to_the_next_refresh(loaded):
     jobs.undo_silver_loads(store, hours[2], hours[3])
     jobs.refresh_mart(store, "carrier", hours[4])
     assert sorted(r["flight_month"] for r in store.read_mart("carrier").collect()) == [1, 2]
+
+
+def test_history_of_keys_opens_only_files_that_hold_them(spark, loaded):
+    store = loaded(a=f"{HEADER}\n{_line('2018-06-01')}{_line('2017-06-01')}", b=f"{HEADER}\n{_line('2018-07-01')}",
+                   c=f"{HEADER}\n{_line('2018-06-02')}")
+    jobs.refine_silver(store, T0)
+    jobs.build_mart(store, "carrier", T0)
+    # Reading a file with this text would fail.
+    for part in [*Path(store.root).glob("silver/flights/_source_file=b.csv/*/*.parquet"),
+                 *Path(store.root).glob("silver/flights/*/flight_year=2017/*.parquet")]:
+        part.with_name(f".{part.name}.crc").unlink()
+        part.write_text("not a table")
+    keys = spark.createDataFrame([(2018, 6, "AA")], "flight_year int, flight_month int, op_carrier string")
+    rows = jobs.rows_of_keys(store, "carrier", keys)
+    assert sorted(r["_source_file"] for r in rows.select("_source_file").collect()) == ["a.csv", "c.csv"]
