@@ -93,3 +93,15 @@ def test_resent_files_match_brute_force(spark, min_share):
             if shared and shared >= min_share * len(files[late]):
                 want.add((late, early, len(files[late]), shared, shared / len(files[late])))
     assert {tuple(r) for r in find_resent_files(rows, listing, min_share).collect()} == want
+
+
+def test_only_shared_lines_are_looked_up(spark):
+    """A list of all lines must never be collected on the driver to be sent out."""
+    rows = spark.range(50_000).selectExpr("concat('f', id % 9) AS _source_file", "cast(id AS string) AS v")
+    resent = rows.where("_source_file = 'f3'").selectExpr("'again' AS _source_file", "v")
+    listing = spark.createDataFrame([(f"f{i}", T0) for i in range(9)] + [("again", T0 + dt.timedelta(days=1))],
+                                    "file_name string, modified_at timestamp")
+    found = find_resent_files(rows.unionByName(resent), listing)
+    lines = [f for f in found.inputFiles() if "shared-lines" in f]
+    assert spark.read.parquet(*lines).count() == 2 * resent.count()
+    assert [tuple(r)[:2] + (r["share"],) for r in found.collect()] == [("again", "f3", 1.0)]
