@@ -2,7 +2,7 @@
 
 Exact formats (``BASE``) are always reported. Looser generators propose
 overlapping spans; boosted trees judge them by format and context, and a
-threshold per kind, calibrated on held-back candidates, selects what is
+threshold per kind, calibrated on candidates that the judging trees have not seen, selects what is
 added. Everything is DataFrame code.
 
 The trees learn from the texts themselves: candidates that agree with an exact
@@ -41,8 +41,6 @@ DATE = (r"^\(?(?:(?:19|20)[0-9]{2}([-./\x20]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12][
         r"|[0-3]?[0-9][-./\x20][0-3]?[0-9][-./\x20](?:19|20)[0-9]{2}(?![0-9]))")
 # The layout of exact numbers, such as a leading + or the count of digits, is no feature:
 # trees would learn that numbers in other layouts are none.
-# Candidates to learn from, at most about this many.
-MAX_TRAINING_SPANS = 20_000
 # Least share of right spans among those that a threshold lets through.
 PRECISION = 0.98
 FEATURES = ["letters", "checked", "glued", "named", "dated", *[f"is_{k}" for k in KINDS]]
@@ -95,28 +93,35 @@ def with_features(spans: DataFrame) -> DataFrame:
 
 
 def _accepted(candidates: DataFrame) -> DataFrame:
-    """Candidates that no exact span covers and that the trees let through."""
-    share = min(1.0, MAX_TRAINING_SPANS / max(1, candidates.count()))
-    draw = F.pmod(F.xxhash64("before", "value", "after"), F.lit(1_000_000))
-    certain = candidates.withColumn("label", F.when(F.col("exact"), 1.0).when(
+    """Candidates that no exact span covers and that the trees let through.
+
+    Every candidate whose label is certain teaches the trees and helps to set the
+    thresholds. Those with equal features are one row with their number as weight.
+    For the thresholds, each half is judged by trees that learned from the other.
+    """
+    half = F.pmod(F.xxhash64("before", "value", "after"), F.lit(2))
+    certain = (candidates.withColumn("label", F.when(F.col("exact"), 1.0).when(
         (F.col("glued") == 1) | (F.col("checked") == 0) | (F.col("dated") == 1), 0.0)).filter("label IS NOT NULL")
-    sample = certain.filter(draw < int(share * 1_000_000)).withColumn("held_back", draw % 4 == 0).cache()
+        .groupBy("kind", *FEATURES, "label", half.alias("half")).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .cache())
     fresh = candidates.filter(~F.col("exact"))
-    if sample.filter(~F.col("held_back")).select("label").distinct().count() < 2:
+    if certain.select("half", "label").distinct().count() < 4:
         return fresh.limit(0)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(maxIter=12, maxDepth=3, seed=7).fit(vectors.transform(sample.filter(~F.col("held_back"))))
+    learner = GBTClassifier(maxIter=12, maxDepth=3, seed=7, weightCol="weight")
 
-    def judged(spans: DataFrame) -> DataFrame:
-        return (trees.transform(vectors.transform(spans))
+    def judged(spans: DataFrame, lessons: DataFrame) -> DataFrame:
+        return (learner.fit(vectors.transform(lessons)).transform(vectors.transform(spans))
                 .withColumn("score", vector_to_array("probability")[1]))
 
-    steps = (judged(sample.filter("held_back")).withColumn("step", F.floor(20 * F.col("score")))
-             .groupBy("kind", "step").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")))
+    halves = [certain.filter(F.col("half") == i) for i in (0, 1)]
+    steps = (judged(halves[0], halves[1]).unionByName(judged(halves[1], halves[0]))
+             .withColumn("step", F.floor(20 * F.col("score"))).groupBy("kind", "step")
+             .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")))
     above = Window.partitionBy("kind").orderBy(F.desc("step"))
     thresholds = (steps.withColumn("precision", F.sum("right").over(above) / F.sum("n").over(above))
                   .filter(F.col("precision") >= PRECISION).groupBy("kind").agg((F.min("step") / 20).alias("least")))
-    return judged(fresh).join(F.broadcast(thresholds), "kind").filter(F.col("score") >= F.col("least"))
+    return judged(fresh, certain).join(F.broadcast(thresholds), "kind").filter(F.col("score") >= F.col("least"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

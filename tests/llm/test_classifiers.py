@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from ontime.llm.html_text import ContentModel, Counter, extract_text
-from ontime.llm.personal_data import find_personal_data
+from ontime.llm.personal_data import FEATURES, KINDS, _accepted, find_personal_data
 from ontime.llm.secret_scan import scan_secrets
 from ontime.llm.toxicity import drop_toxic, fold, score_toxicity
 
@@ -93,6 +93,18 @@ def test_phones_and_cards_in_other_layouts(spark):
     assert found == {i: [(kind, number)] if kind else [] for i, (kind, number) in enumerate(odd)}
 
 
+def test_rare_kinds_of_personal_data_are_learned_among_many_candidates(spark):
+    # Made-up candidates: every second one is right, only 40 of 400,000 are addresses, and one has no label yet.
+    i = F.col("id")
+    made = spark.range(400_001).select(
+        F.lit("").alias("before"), i.cast("string").alias("value"), F.lit("").alias("after"),
+        F.when(i % 10_000 < 2, "ip").otherwise("phone").alias("kind"), ((i % 2 == 0) & (i < 400_000)).alias("exact"),
+        (i % 2).cast("int").alias("glued"), F.lit(1).alias("checked"), *[F.lit(0).alias(f) for f in ("letters", "named", "dated")])
+    made = made.withColumns({f"is_{k}": (F.col("kind") == k).cast("int") for k in KINDS})
+    assert set(FEATURES) < set(made.columns)
+    assert [r["value"] for r in _accepted(made).filter("glued = 0").collect()] == ["400000"]
+
+
 def test_page_text(spark):
     body = "A paragraph of the article, long enough to look like one. " * 3
     page = (f"<html><head><title>T</title></head><body><nav><ul><li><a href=/x>Home</a></ul></nav><article><h1>H &amp; I</h1>"
