@@ -47,3 +47,14 @@ def test_per_file_sample_limits_rows_before_the_shuffle(spark, data_dir):
     plan = _plan(sample_rows_per_file(snap.bronze(), 500))
     below_exchange = plan.split("Exchange hashpartitioning(_source_file")[1]
     assert "WindowGroupLimit" in below_exchange
+
+
+def test_repeated_lines_are_sent_to_the_records(spark):
+    """The rows stay where they are while the stored list of repeated lines is short."""
+    rows = spark.range(20_000).selectExpr("concat('f', id % 9) AS _source_file", "cast(id % 19999 AS string) AS FL_DATE", *[
+        f"cast(NULL AS string) AS {c}" for c in ("OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME")])
+    found = reports.cross_file_duplicate_rows(rows)
+    stored = [f for f in found.inputFiles() if "repeated-lines" in f]
+    assert spark.read.parquet(*stored).count() == 1
+    assert "SortMergeJoin" not in _plan(found)
+    assert [(r["FL_DATE"], r["files"], r["copies"]) for r in found.collect()] == [("0", 2, 2)]
