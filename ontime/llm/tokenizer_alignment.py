@@ -3,16 +3,15 @@
 Tokens are compared by the bytes they stand for. Where both tokenizers end a
 token at the same byte, a group ends; two tokens whose bytes overlap are
 linked. All texts of a batch are aligned at once: their token lists are
-flattened, running sums give the byte at which each token ends, and a hash
-join on (text, end) brings the two sides together. How often each pair of ids
-is linked is counted per batch and summed up by Spark.
+flattened, running sums give the byte at which each token ends, and both sides
+mark their ends on one line of bytes. How often each pair of ids is linked is
+counted per batch and summed up by Spark.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -30,10 +29,12 @@ from ontime.llm.storage import stored
 # A text is cut at single blanks between other characters. Neither kind of
 # tokenizer joins anything across them, so each word is encoded once.
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-# Words whose ids a Python worker remembers before it starts afresh, and the
-# longest word, in characters, that it remembers.
+# A blank at an end of a text or beside other white space.
+_OTHER_BLANK = re.compile(r" (?:(?!\S)|(?<!\S ))")
+# Words, and characters in them, whose ids a Python worker remembers before it
+# starts afresh.
 REMEMBERED = 600_000
-LONGEST_REMEMBERED = 64
+REMEMBERED_CHARACTERS = 16 * REMEMBERED
 # Bytes of text, or rows, that are aligned at once.
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
@@ -51,26 +52,63 @@ def _byte_of_character() -> dict[str, int]:
 
 
 class Side:
-    """One tokenizer: the bytes of each id, and the ids of words seen before."""
+    """One tokenizer, and the bytes of each id."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], vocabulary: list[bytes]):
-        self.encode, self.vocabulary, self.known = encode, pa.array(vocabulary, pa.large_binary()), {}
+        self.encode, self.vocabulary = encode, pa.array(vocabulary, pa.large_binary())
+        self.sizes = np.array([len(token) for token in vocabulary], np.int64)
 
     def ids(self, words: list[str]) -> pa.ListArray:
-        """The ids of each of ``words``, which are distinct."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        self.known.update((word, array("i", ids).tobytes()) for word, ids in zip(new, self.encode(new)))
-        packed = [self.known[word] for word in words]
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del self.known[word]
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
-
-
-@lru_cache(maxsize=2)
+        lists = self.encode(words)
+        ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(lists), np.int32, ends[-1]))
+
+
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self):
+        super().__init__()
+        self.new = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
+
+
+def split_words(text: str) -> list[str]:
+    """``text`` cut at single blanks between other characters."""
+    if not text:
+        return []
+    return _BETWEEN_WORDS.split(text) if _OTHER_BLANK.search(text) else text.split(" ")
+
+
+class Encoder:
+    """Encodes texts in several tokenizers and remembers the ids of words seen before."""
+
+    def __init__(self, *sides: Side):
+        self.sides = sides
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers, self.characters = Numbers(), 0
+        self.known = [pa.array([], pa.list_(pa.int32()))] * len(self.sides)
+
+    def encode(self, texts: list[str]) -> list[pa.ListArray]:
+        """Ids of each text in each tokenizer."""
+        if len(self.numbers) > REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
+            self.forget()
+        split = [split_words(text) for text in texts]
+        last_word = np.cumsum([0, *map(len, split)])
+        words = pa.array(np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int32, last_word[-1]))
+        new, self.numbers.new = self.numbers.new, []
+        self.characters += sum(map(len, new))
+        self.known = [pa.concat_arrays([known, side.ids(new)]) for known, side in zip(self.known, self.sides)]
+        made = [known.take(words) for known in self.known]
+        return [pa.ListArray.from_arrays(ids.offsets.take(pa.array(last_word)), ids.values) for ids in made]
+
+
 def byte_level(tokenizer_json: str) -> Side:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -83,7 +121,6 @@ def byte_level(tokenizer_json: str) -> Side:
                 vocabulary)
 
 
-@lru_cache(maxsize=2)
 def pieces(model: bytes) -> Side:
     processor = SentencePieceProcessor(model_proto=model)
     names = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
@@ -92,17 +129,9 @@ def pieces(model: bytes) -> Side:
     return Side(lambda words: processor.encode(words, num_threads=1), vocabulary)
 
 
-def encode_texts(texts: list[str], sides: tuple[Side, ...]) -> list[pa.ListArray]:
-    """Ids of each text in each tokenizer."""
-    split = [_BETWEEN_WORDS.split(text) if text else [] for text in texts]
-    words = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
-    distinct = words.dictionary.to_pylist()
-    last_word = np.cumsum([0, *map(len, split)])
-    made = []
-    for side in sides:
-        ids = side.ids(distinct).take(words.indices)
-        made.append(pa.ListArray.from_arrays(ids.offsets.take(pa.array(last_word)), ids.values))
-    return made
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str, model: bytes) -> Encoder:
+    return Encoder(byte_level(tokenizer_json), pieces(model))
 
 
 def _joined(lists: pa.ListArray, vocabulary: pa.Array) -> list[bytes]:
@@ -113,15 +142,6 @@ def _joined(lists: pa.ListArray, vocabulary: pa.Array) -> list[bytes]:
     return [bytes(data[i:j]) for i, j in zip(ends, ends[1:])]
 
 
-def _token_ends(lists: pa.ListArray, vocabulary: pa.Array, name: str) -> pa.Table:
-    """Text, byte at which it ends, and number in the batch of each token."""
-    text, ids = pc.list_parent_indices(lists), pc.list_flatten(lists)
-    end = pc.cumulative_sum(pc.binary_length(vocabulary).take(ids)).to_numpy()
-    before = np.append(0, end)[lists.offsets.to_numpy()[:-1]]
-    return pa.table({"text": text, "end": pa.array(end - before[text.to_numpy()]),
-                     name: pa.array(np.arange(len(ids), dtype=np.int64))})
-
-
 @lru_cache(maxsize=1)
 def _labels(n_a: int, n_b: int) -> pa.Array:
     """Every id as text with each mark that can follow it, first those of one side, then the other."""
@@ -145,33 +165,32 @@ def _written(a: pa.ListArray, b: pa.ListArray, last_a: np.ndarray, last_b: np.nd
     return pa.LargeStringArray.from_buffers(len(a), pa.py_buffer(offsets), written.buffers()[2] or pa.py_buffer(b""))
 
 
-def align_batch(texts: list[str], first: Side, second: Side) -> pa.Table:
-    """Counts, groups and linked pairs of each text."""
-    lists = encode_texts(texts, (first, second))
+def align_batch(texts: list[str], tokens: Encoder) -> pa.Table:
+    """Counts, groups and linked pairs of each text in the encoder's two tokenizers."""
+    (first, second), lists = tokens.sides, tokens.encode(texts)
     whole = [(" " + text).encode() if text else b"" for text in texts]
     equal = pa.array([a == text and b == text for text, a, b in
                       zip(whole, *(_joined(ids, side.vocabulary) for ids, side in zip(lists, (first, second))))], pa.bool_())
     empty = pa.scalar([], pa.list_(pa.int32()))
     a, b = (pa.concat_arrays([pc.if_else(equal, ids, empty)]) for ids in lists)
-    ends = _token_ends(a, first.vocabulary, "a").join(
-        _token_ends(b, second.vocabulary, "b"), ["text", "end"], join_type="full outer", use_threads=False)
-    text, end = ends["text"].to_numpy(), ends["end"].to_numpy()
-    ends = ends.take(np.argsort(text * (end.max(initial=0) + 1) + end))
-    common = ends.filter(pc.and_(pc.is_valid(ends["a"]), pc.is_valid(ends["b"])))
+    ids_a, ids_b = pc.list_flatten(a).to_numpy(), pc.list_flatten(b).to_numpy()
+    # Both sides stand for the same bytes, so their ends can be marked on one line.
+    end_a, end_b = first.sizes[ids_a].cumsum(), second.sizes[ids_b].cumsum()
+    marks = np.zeros((2, end_a.max(initial=0) + 1), bool)
+    marks[0, end_a], marks[1, end_b] = True, True
+    is_a, is_b = marks[:, np.flatnonzero(marks[0] | marks[1])]
     # Up to each end, the bytes belong to the next token that ends on either side.
-    links = pa.table({"text": ends["text"],
-                      "a": pc.list_flatten(a).take(pc.fill_null_backward(ends["a"].combine_chunks())),
-                      "b": pc.list_flatten(b).take(pc.fill_null_backward(ends["b"].combine_chunks()))})
-    pairs = links.group_by(["text", "a", "b"], use_threads=False).aggregate([([], "count_all")])
-    pairs = pairs.take(np.argsort(pairs["text"].to_numpy(), kind="stable"))
-    per_text = lambda column: np.bincount(column.to_numpy(), minlength=len(texts)).astype(np.int64)
-    fields = [pairs[c].combine_chunks().cast(pa.int32()) for c in ("a", "b", "count_all")]
-    offsets = np.append(0, per_text(pairs["text"]).cumsum()).astype(np.int32)
+    token_a, token_b, common = is_a.cumsum() - is_a, is_b.cumsum() - is_b, is_a & is_b
+    text = pc.list_parent_indices(a).to_numpy()[token_a].astype(np.int64)
+    n_a, n_b = len(first.vocabulary), len(second.vocabulary)
+    pairs, times = np.unique((text * n_a + ids_a[token_a]) * n_b + ids_b[token_b], return_counts=True)
+    per_text = lambda column: np.bincount(column, minlength=len(texts)).astype(np.int64)
+    fields = [pa.array(field.astype(np.int32)) for field in (pairs // n_b % n_a, pairs % n_b, times)]
+    offsets = np.append(0, per_text(pairs // (n_a * n_b)).cumsum()).astype(np.int32)
     return pa.table({
         "n_a": pc.list_value_length(a).cast(pa.int64()), "n_b": pc.list_value_length(b).cast(pa.int64()),
-        "n_groups": per_text(common["text"]), "n_links": per_text(links["text"]),
-        "groups": _written(a, b, common["a"].to_numpy(), common["b"].to_numpy(), len(first.vocabulary),
-                           len(second.vocabulary)).cast(pa.string()),
+        "n_groups": per_text(text[common]), "n_links": per_text(text),
+        "groups": _written(a, b, token_a[common], token_b[common], n_a, n_b).cast(pa.string()),
         "pairs": pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["a", "b", "n"]))})
 
 
@@ -192,7 +211,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str) -> Dat
         files = sc.broadcast((one.read(), other.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = byte_level(files.value[0]), pieces(files.value[1])
+        tokens = encoder(*files.value)
         for batch in batches:
             texts = batch.column("text")
             sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -200,7 +219,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str) -> Dat
             while start < batch.num_rows:
                 full = sizes[start - 1] * (start > 0) + SLICE_BYTES
                 stop = min(start + SLICE_ROWS, max(start + 1, int(np.searchsorted(sizes, full, "right"))))
-                made = align_batch([t or "" for t in texts[start:stop].to_pylist()], *sides)
+                made = align_batch([t or "" for t in texts[start:stop].to_pylist()], tokens)
                 yield from made.add_column(0, "doc_id", batch.column("doc_id")[start:stop]).combine_chunks().to_batches()
                 start = stop
 

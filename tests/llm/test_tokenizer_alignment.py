@@ -2,13 +2,14 @@
 
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ontime.llm.tokenizer_alignment import align_tokens, rate_links
+from ontime.llm.tokenizer_alignment import Encoder, Side, align_tokens, rate_links, split_words
 
 TEXTS = ["", None, "a", " a", "a ", "  two  blanks   three ", "The cat's tail, 1234 times!", "Schiffe überfahren <|endoftext|> <s> x",
          "line\nbreak\n\n  and\ttab \n end", "日本語 テキスト", "emoji 🙂 é ﬁ", "▁ mark", "nbsp here   x", "\x00\x1c \x1f x",
@@ -71,3 +72,18 @@ def test_matches_plain_loops(spark, heavy_share):
     got = made.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(plain(rows), key=repr)
     assert rate_links(align_tokens(docs.limit(0), f"{folder()}/byte_bpe_50k.json", f"{folder()}/piece_bpe_32k.model")).count() == 0
+
+
+def test_each_word_is_encoded_once():
+    encoded = []
+    tokens = Encoder(Side(lambda words: encoded.extend(words) or [[len(word)] for word in words], []))
+    long = "w" * 100
+    first, second = tokens.encode([f"a {long}", "a"])[0], tokens.encode([f"{long} b a", ""])[0]
+    assert encoded == ["a", long, "b"]
+    assert first.to_pylist() == [[1, 100], [1]] and second.to_pylist() == [[100, 1, 1], []]
+
+
+def test_texts_are_cut_at_single_blanks_only():
+    rng = random.Random(7)
+    texts = [t for t in TEXTS if t] + ["".join(rng.choices("ab \n\u00a0", k=rng.randrange(1, 12))) for _ in range(2000)]
+    assert [split_words(t) for t in texts] == [re.split(r"(?<=\S) (?=\S)", t) for t in texts]
