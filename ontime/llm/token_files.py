@@ -11,9 +11,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ontime.llm.tokenizer_alignment import Numbers
 from ontime.session import new_run_folder
 
 ROW_GROUP_BYTES = 32 * 1024 * 1024
@@ -28,50 +29,88 @@ PAGE_BYTES = 256 * 1024
 # Dictionary pages suit a fixed vocabulary; delta pages suit sorted ids.
 ENCODINGS = {"dictionary": {"parquet.enable.dictionary": "true"},
              "delta": {"parquet.enable.dictionary": "false", "parquet.writer.version": "v2"}}
-# Words whose ids a Python worker remembers before it starts afresh, and the
-# longest word, in characters, that it remembers.
-REMEMBERED = 1_000_000
-LONGEST_REMEMBERED = 64
+# Words, and characters in them, whose ids a Python worker remembers before it
+# starts afresh.
+REMEMBERED = 600_000
+REMEMBERED_CHARACTERS = 16 * REMEMBERED
+# New words that are encoded as one line.
+WORDS_PER_LINE = 64
 ROWS_PER_BATCH = 256
 # An ASCII mark, apostrophes aside, right behind a letter or digit.
 _MARK_AFTER_WORD = re.compile(r"[!-&(-/:-@\[-`{-~](?<=[^\W_İ].)")
 
 
-@lru_cache(maxsize=2)
-def _loaded(tokenizer_json: str) -> tuple[Tokenizer, dict[str, bytes], list[str]]:
-    # Spark already runs one task per core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
-    return tokenizer, {}, sorted(added | {content.lower() for content in added})
-
+class WordEncoder:
+    """Encodes texts without special tokens and remembers the ids of words seen before.
 
-def encode_words(texts: list[str], tokenizer_json: str) -> list[bytes]:
-    """Ids of each text as packed 32-bit integers, without special tokens.
-
-    Only for tokenizers that lower all letters, drop white space and never look
+    Only for byte-level tokenizers that lower all letters, drop white space and never look
     across it, nor from a letter or digit to a mark: each distinct stretch is then
     encoded once, whatever its case and the marks behind it. Texts that quote an added
     token, such as ``<|endoftext|>``, are encoded whole: it has an id of its own there.
     """
-    tokenizer, known, added = _loaded(tokenizer_json)
-    if len(known) > REMEMBERED:
-        known.clear()
-    lowered = [text.lower() if text.isascii() else text for text in texts]
-    quoting = [i for i, text in enumerate(lowered) if any(token in text for token in added)]
-    for i in quoting:
-        lowered[i] = ""
-    split = [_MARK_AFTER_WORD.sub(r" \g<0>", text.replace("\n", " ")).split(" ") for text in lowered]
-    new = list(set().union(*split).difference(known))
-    made = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-    known.update((word, array("i", encoding.ids).tobytes()) for word, encoding in zip(new, made))
-    packed = [b"".join(map(known.__getitem__, words)) for words in split]
-    for i in quoting:
-        packed[i] = array("i", tokenizer.encode(texts[i], add_special_tokens=False).ids).tobytes()
-    for word in new:
-        if len(word) > LONGEST_REMEMBERED:
-            del known[word]
-    return packed
+
+    def __init__(self, tokenizer_json: str):
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        added = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        self.added = sorted(added | {content.lower() for content in added})
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers, self.characters = Numbers(), 0
+        self.known = pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """Ids of each text."""
+        if len(self.numbers) > REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
+            self.forget()
+        split = [self._stretches(text) for text in texts]
+        last_word = np.cumsum([0, *map(len, split)])
+        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int32, last_word[-1])
+        new, self.numbers.new = self.numbers.new, []
+        if new:
+            self.characters += sum(map(len, new))
+            self.known = pa.concat_arrays([self.known, self._encode_new(new)])
+        ids = self.known.take(pa.array(words))
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(last_word)), ids.values)
+
+    def _stretches(self, text: str) -> list[str]:
+        lowered = text.lower() if text.isascii() else text
+        if any(token in lowered for token in self.added):
+            return [text]
+        return _MARK_AFTER_WORD.sub(r" \g<0>", lowered.replace("\n", " ")).split(" ")
+
+    def _encode_new(self, words: list[str]) -> pa.ListArray:
+        """Ids of each word; those of letters alone are encoded a line at a time, which is faster."""
+        of_letters = np.fromiter(map(str.isalpha, words), bool, len(words))
+        order = np.argsort(~of_letters, kind="stable")
+        ordered, n_letters = [words[i] for i in order], int(of_letters.sum())
+        made = [self._line(ordered[i:min(i + WORDS_PER_LINE, n_letters)]) for i in range(0, n_letters, WORDS_PER_LINE)]
+        made.append(self._one_by_one(ordered[n_letters:]))
+        ids, sizes = map(np.concatenate, zip(*made))
+        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), ids).take(pa.array(np.argsort(order)))
+
+    def _line(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has. Every word ends in an id that closes a word. If there
+        are more of these than words, some letter was taken apart, and the words are encoded one by one."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+        sizes = np.diff(np.flatnonzero(self.closing[ids]), prepend=-1)
+        return (ids, sizes) if len(sizes) == len(words) else self._one_by_one(words)
+
+    def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = [made.ids for made in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int64)
+
+
+@lru_cache(maxsize=2)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of a Python worker, kept from task to task."""
+    return WordEncoder(tokenizer_json)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
@@ -85,15 +124,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    end = array("i", [end_id]).tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_BATCH):
                 part = batch.slice(start, ROWS_PER_BATCH)
-                ids = encode_words([t or "" for t in part.column("text").to_pylist()], tokenizer_json.value)
-                counts = np.array([len(packed) // 4 + 1 for packed in ids], np.int64)
-                values = np.frombuffer(b"".join(packed + end for packed in ids), np.int32)
+                ids = _encoder(tokenizer_json.value).encode([t or "" for t in part.column("text").to_pylist()])
+                ends = ids.offsets.to_numpy()
+                counts = np.diff(ends).astype(np.int64) + 1
+                values = np.insert(ids.values.to_numpy(), ends[1:], end_id)
                 lists = pa.ListArray.from_arrays(np.append(0, counts.cumsum()).astype(np.int32), values)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(counts), lists], ["doc_id", "n_tokens", "token_ids"])

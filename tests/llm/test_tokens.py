@@ -60,6 +60,30 @@ def test_token_files(spark, docs, tmp_path, encoding):
     assert [r.token_ids for r in token_files.read_token_ids(spark, path, [1]).collect()] == [[1]]
 
 
+class _Counting:
+    """A tokenizer that counts the lines it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.lines = tokenizer, 0
+
+    def encode_batch_fast(self, lines, **options):
+        self.lines += len(lines)
+        return self.tokenizer.encode_batch_fast(lines, **options)
+
+
+def test_new_words_are_encoded_many_at_a_time():
+    with open(_folder("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    tokenizer = encoder.tokenizer
+    encoder.tokenizer = _Counting(tokenizer)
+    # Made-up words; normalising takes one letter of the last text apart.
+    texts = [" ".join(a + b + c for b in "aeiouäé" for c in "lmnrst") for a in "bcdfghk"] + ["", "a\u0958b İx 12 dal"]
+    made = encoder.encode(texts).to_pylist()
+    assert made == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.tokenizer.lines < 100
+    assert encoder.encode(texts).to_pylist() == made
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     assert byte_bpe.round_trip(none, _folder("byte_bpe_50k.tiktoken")).count() == 0
