@@ -173,3 +173,18 @@ def test_history_of_keys_opens_only_files_that_hold_them(spark, loaded):
     keys = spark.createDataFrame([(2018, 6, "AA")], "flight_year int, flight_month int, op_carrier string")
     rows = jobs.rows_of_keys(store, "carrier", keys)
     assert sorted(r["_source_file"] for r in rows.select("_source_file").collect()) == ["a.csv", "c.csv"]
+
+
+def test_ledger_entries_of_a_load_are_one_file(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    names = [f"{i}.csv" for i in range(20)]
+    logged = store.record_processed("bronze", spark.createDataFrame([(n,) for n in names], "file_name string"), T0)
+    assert sorted(r.file_name for r in logged.collect()) == sorted(names)
+    assert len(list(Path(store.ledger_path("bronze")).glob("*.parquet"))) == 1
+
+
+def test_few_cached_rows_take_few_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    kept = jobs._kept(spark.range(1000).repartition(20 * cores))
+    assert kept.rdd.getNumPartitions() <= cores and kept.count() == 1000
+    kept.unpersist()
