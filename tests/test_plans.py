@@ -3,11 +3,16 @@ for rankings, partition pruning on store reads."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from ontime.operators import marts, reports
+from ontime.plans import jobs
 from ontime.plans.restore import restore_store
+from ontime.schemas import SOURCE_FILE, STANDARD_COLUMNS
 from ontime.sources.snapshot import Snapshot
 from ontime.sources.store import Store
 
@@ -58,3 +63,31 @@ def test_repeated_lines_are_sent_to_the_records(spark):
     assert spark.read.parquet(*stored).count() == 1
     assert "SortMergeJoin" not in _plan(found)
     assert [(r["FL_DATE"], r["files"], r["copies"]) for r in found.collect()] == [("0", 2, 2)]
+
+
+def test_silver_takes_no_shuffle_from_stored_bronze(spark, tmp_path, monkeypatch):
+    """The flights are made up for the test."""
+    flights = spark.range(12).select(
+        F.concat(F.lit("f"), F.col("id") % 3, F.lit(".csv")).alias(SOURCE_FILE),
+        *[F.lit("1.0").alias(c) if c != "FL_DATE" else F.concat(F.lit("201"), F.col("id") % 2, F.lit("-06-01")).alias(c)
+          for c in STANDARD_COLUMNS])
+    flights.write.parquet(str(tmp_path / "flight_records.parquet"))
+    log = [(layer, name) for layer, names in (("bronze", ("f0.csv", "f1.csv", "f2.csv")), ("silver", ("f0.csv", "f1.csv")))
+           for name in names]
+    (spark.createDataFrame(log, "layer string, file_name string")
+     .withColumn("processed_at", F.lit("2020-01-01").cast("timestamp_ntz")).write.parquet(str(tmp_path / "processed_log.parquet")))
+    rebalanced, write = [], Store.write_flights
+
+    def noted(self, layer, rows, partition_by, rebalance=False):
+        rebalanced.append((layer, rebalance))
+        write(self, layer, rows, partition_by, rebalance)
+
+    monkeypatch.setattr(Store, "write_flights", noted)
+    snap = Snapshot(spark, str(tmp_path))
+    store = restore_store(snap, Store(spark, str(tmp_path / "store")))
+    expected = snap.silver()
+    restored = store.read_flights("silver").select(*expected.columns)
+    assert sorted(map(str, restored.collect())) == sorted(map(str, expected.collect())) and restored.count() == 8
+    assert jobs.refine_silver(store, dt.datetime(2020, 7, 1, tzinfo=dt.timezone.utc)).logged == ["f2.csv"]
+    assert store.read_flights("silver").count() == 12
+    assert rebalanced == [("bronze", False), ("silver", False), ("silver", False)]
